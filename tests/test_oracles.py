@@ -7,7 +7,7 @@ import pytest
 
 from helpers import assert_same_rows, duck, scale_dir
 from sparkworks.plans import checks
-from sparkworks.plans import ratings
+from sparkworks.plans import ratings, reviews
 
 JOBS = {
     "load_ratings": ratings.load_ratings_job,
@@ -25,6 +25,20 @@ JOBS = {
     "popularity_mean_average_precision": ratings.popularity_mean_average_precision,
     "rating_holdout_splits": ratings.rating_holdout_splits,
     "rating_kfold_splits": ratings.rating_kfold_splits,
+    "parse_labeled_reviews": reviews.parse_labeled_reviews,
+    "frequent_words": reviews.frequent_words,
+    "clean_review_text": reviews.clean_review_text,
+    "mask_review_contacts": reviews.mask_review_contacts,
+    "review_content_tokens": reviews.review_content_tokens,
+    "review_term_frequencies": reviews.review_term_frequencies,
+    "review_tfidf": reviews.review_tfidf,
+    "review_tfidf_l2": reviews.review_tfidf_l2,
+    "load_lexicon": reviews.load_lexicon,
+    "review_lexicon_sentiment": reviews.review_lexicon_sentiment,
+    "lexicon_confusion_matrix": reviews.lexicon_confusion_matrix,
+    "lexicon_classifier_metrics": reviews.lexicon_classifier_metrics,
+    "sample_reviews": reviews.sample_reviews,
+    "split_reviews": reviews.split_reviews,
 }
 
 
