@@ -7,7 +7,7 @@ import pytest
 
 from helpers import assert_same_rows, duck, scale_dir
 from sparkworks.plans import checks
-from sparkworks.plans import ratings, reviews
+from sparkworks.plans import mail, patrons, ratings, reviews, social
 
 JOBS = {
     "load_ratings": ratings.load_ratings_job,
@@ -39,6 +39,23 @@ JOBS = {
     "lexicon_classifier_metrics": reviews.lexicon_classifier_metrics,
     "sample_reviews": reviews.sample_reviews,
     "split_reviews": reviews.split_reviews,
+    "parse_mail_vectors": mail.parse_mail_vectors,
+    "spam_nb_parameters": mail.spam_nb_parameters,
+    "spam_nb_scores": mail.spam_nb_scores,
+    "net_sales": patrons.net_sales,
+    "patrons_in_state": patrons.patrons_in_state,
+    "patron_state_report": patrons.patron_state_report,
+    "follow_triplets": social.follow_triplets,
+    "heavy_follows": social.heavy_follows,
+    "older_accounts": social.older_accounts,
+    "adult_subgraph_edges": social.adult_subgraph_edges,
+    "account_components": social.account_components,
+    "adult_components": social.adult_components,
+    "follower_weight_totals": social.follower_weight_totals,
+    "graph_vertices": social.graph_vertices,
+    "one_way_follows": social.one_way_follows,
+    "mutual_follows": social.mutual_follows,
+    "social_graph_report": social.social_graph_report,
 }
 
 
