@@ -45,15 +45,18 @@ def sort_by_count(counts: DataFrame) -> DataFrame:
 
 
 def sentiment_scores(docs: DataFrame, key: str, tokens: Column, signs: DataFrame,
-                     score_col: str = "score") -> DataFrame:
+                     score_col: str = "score", check_size: bool = True) -> DataFrame:
     """``(key, score)`` for every document: the sum of its tokens' signs, 0 without matches.
 
     ``signs`` is ``(word, sign)``. Only tokens that match a word travel through the
-    shuffle; documents without matches are filled in from the key column.
+    shuffle; documents without matches are filled in from the key column. Pass
+    ``check_size=False`` when ``signs`` was already bounded and hinted by the caller.
     """
     keys = docs.select(key)
     exploded = docs.select(key, F.explode(tokens).alias("word"))
-    lexicon = broadcast_if_small(signs.select("word", "sign"), MAX_LEXICON_BROADCAST)
+    lexicon = signs.select("word", "sign")
+    if check_size:
+        lexicon = broadcast_if_small(lexicon, MAX_LEXICON_BROADCAST)
     matched = exploded.join(lexicon, "word").groupBy(key).agg(F.sum("sign").alias("_s"))
     return keys.join(matched, key, "left").select(
         key, F.coalesce(F.col("_s"), F.lit(0)).cast("int").alias(score_col))

@@ -7,7 +7,8 @@ import pytest
 
 from helpers import assert_same_rows, duck, scale_dir
 from sparkworks.plans import checks
-from sparkworks.plans import mail, patrons, ratings, reviews, social
+from sparkworks.plans import mail, patrons, posts, ratings, reviews, social
+from sparkworks.streaming import posts as post_streams
 
 JOBS = {
     "load_ratings": ratings.load_ratings_job,
@@ -56,6 +57,13 @@ JOBS = {
     "one_way_follows": social.one_way_follows,
     "mutual_follows": social.mutual_follows,
     "social_graph_report": social.social_graph_report,
+    "post_tokens": posts.post_tokens,
+    "index_posts": posts.index_posts,
+    "account_sentiment_summary": posts.account_sentiment_summary,
+    "ingest_posts_stream": post_streams.ingest_posts_stream,
+    "post_keyword_filter": post_streams.post_keyword_filter,
+    "post_sentiment_stream": post_streams.post_sentiment_stream,
+    "post_window_stats": post_streams.post_window_stats,
 }
 
 
