@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sparkworks.operators.evaluation import map_for_shared_ranking, regression_metrics
 from sparkworks.operators.ratings import (film_stats, latest_per_pair, merge_latest_ratings,
                                           most_active, popularity_ranking)
-from sparkworks.operators.splits import k_fold, per_user_holdout, write_splits
+from sparkworks.operators.splits import k_fold, partition_profile, per_user_holdout, repartition_rows, write_splits
 from sparkworks.operators.tabular import rank_within_group
 from sparkworks.session import scratch_path
 from sparkworks.sources.ratings import RATING_COLUMNS, load_ratings, valid_ratings
@@ -217,3 +217,14 @@ def rating_kfold_splits(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
         "split", F.when(F.col("fold") == F.col("fold_set"), "test").otherwise("base"))
     write_splits(tagged, f"{path}/tsv", ["fold_set", "split"], ("user_id", "item_id"), cols)
     return table
+
+
+def rating_partition_profile(spark: SparkSession, data_dir: str, partitions: int = 16) -> DataFrame:
+    """Skew report: valid ratings hash-partitioned by film into ``partitions`` parts.
+
+    One row per partition (empty ones included) with its row count and smallest and
+    largest film id, which shows how much a heavy film loads a single task of any
+    job that shuffles ratings by film.
+    """
+    by_film = repartition_rows(clean_ratings(spark, data_dir), partitions, "item_id")
+    return partition_profile(by_film, "item_id", partitions)

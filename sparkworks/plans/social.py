@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkworks.operators.bags import intersection, reversed_pairs, subtract
-from sparkworks.operators.graph import (aggregate_neighbors, component_sizes, connected_components, degrees,
+from sparkworks.operators.graph import (aggregate_neighbors, balanced_vertices, component_sizes, connected_components, degrees,
                                         subgraph, triplets, vertex_ids)
 from sparkworks.sources.tables import read_table
 
@@ -123,3 +123,10 @@ def social_graph_report(spark: SparkSession, data_dir: str) -> DataFrame:
         (-F.col("_o.neg_id")).alias("oldest_follower_id"),
         F.col("_o.follower_age").alias("oldest_follower_age"),
         "mean_follower_age")
+
+
+def balanced_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts whose in-degree equals their out-degree, accounts without edges included."""
+    verts = accounts(spark, data_dir).select(F.col("account_id").alias("id"), "handle", "age")
+    balanced = balanced_vertices(verts, follows(spark, data_dir).select("src", "dst"))
+    return balanced.select(F.col("id").alias("account_id"), "handle", "age", "in_degree", "out_degree")

@@ -57,6 +57,7 @@ JOBS = {
     "one_way_follows": social.one_way_follows,
     "mutual_follows": social.mutual_follows,
     "social_graph_report": social.social_graph_report,
+    "balanced_accounts": social.balanced_accounts,
     "post_tokens": posts.post_tokens,
     "index_posts": posts.index_posts,
     "account_sentiment_summary": posts.account_sentiment_summary,
