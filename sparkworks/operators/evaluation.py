@@ -134,6 +134,39 @@ def map_for_user_rankings(actual: DataFrame, rankings: DataFrame, user: str = "u
     return ap.agg(F.count(F.lit(1)).alias("users"), F.avg("ap").alias("map"))
 
 
+def map_at_depths(actual: DataFrame, rankings: DataFrame, ks: list[int], user: str = "user_id",
+                  item: str = "item_id", shared: bool = False) -> DataFrame:
+    """``(k, users, map)`` for several depths in one pass over the hits.
+
+    ``rankings`` is ``(user, pos, item)``, or ``(pos, item)`` when ``shared`` (one
+    ranking for every user, bounded by ``max(ks)`` rows and broadcast). ``actual`` is
+    ``(user, item)`` with repeats counted in its size. The hit order within a user
+    is the same at every depth, so one window numbers the hits for all of them.
+    """
+    depth = max(ks)
+    act = actual.select(F.col(user), F.col(item).alias("item"))
+    pairs = act.distinct()
+    if shared:
+        ranked = broadcast_if_small(
+            rankings.where(F.col("pos") <= depth).select("pos", F.col(item).alias("item")), max_rows=max(depth, 1))
+        hits = pairs.join(ranked, "item").select(user, "pos")
+    else:
+        ranked = rankings.where(F.col("pos") <= depth).select(F.col(user), "pos", F.col(item).alias("item"))
+        hits = ranked.join(pairs, [user, "item"]).select(user, "pos")
+    order = Window.partitionBy(user).orderBy("pos")
+    numbered = hits.select(user, "pos", (F.row_number().over(order) / F.col("pos")).alias("_c"))
+    scores = numbered.groupBy(user).agg(*[
+        F.sum(F.when(F.col("pos") <= k, F.col("_c")).otherwise(0.0)).alias(f"_s{k}") for k in ks])
+    sizes = act.groupBy(user).agg(F.count(F.lit(1)).alias("_n"))
+    per_user = sizes.join(scores, user, "left")
+    aps = per_user.agg(F.count(F.lit(1)).alias("users"), *[
+        F.avg(F.coalesce(F.col(f"_s{k}"), F.lit(0.0)) / F.least(F.col("_n"), F.lit(k))).alias(f"_m{k}")
+        for k in ks])
+    return aps.select(F.explode(F.array(*[
+        F.struct(F.lit(k).alias("k"), F.col("users"), F.col(f"_m{k}").alias("map")) for k in ks])).alias("r")
+    ).select("r.k", "r.users", "r.map")
+
+
 def average_precision_at_k(actual: Column, predicted: Column, k: int) -> Column:
     """Average precision of one ranked list against an actual list, both array columns.
 

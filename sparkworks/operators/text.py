@@ -131,13 +131,13 @@ def corpus_lemmas(docs: DataFrame, tokens: str = "tokens", min_stem: int = 3) ->
     The first rule in ``INFLECTION_RULES`` order that yields an attested base wins.
     """
     vocab = docs.select(F.explode(tokens).alias("form")).distinct()
-    candidates = None
+    options = []
     for order, (suffix, repl) in enumerate(INFLECTION_RULES):
-        stem_len = F.length("form") - len(suffix)
-        cand = vocab.where(F.col("form").endswith(suffix) & (stem_len >= min_stem)).select(
-            "form", F.lit(order).alias("rule"),
-            F.concat(F.expr(f"substring(form, 1, length(form) - {len(suffix)})"), F.lit(repl)).alias("lemma"))
-        candidates = cand if candidates is None else candidates.unionByName(cand)
+        stem = F.expr(f"substring(form, 1, length(form) - {len(suffix)})")
+        fits = F.col("form").endswith(suffix) & (F.length("form") - len(suffix) >= min_stem)
+        options.append(F.when(fits, F.struct(F.lit(order).alias("rule"), F.concat(stem, F.lit(repl)).alias("lemma"))))
+    candidates = vocab.select("form", F.explode(F.array(*options)).alias("c")).where(F.col("c").isNotNull())
+    candidates = candidates.select("form", "c.rule", "c.lemma")
     attested = candidates.join(vocab.select(F.col("form").alias("lemma")), "lemma", "left_semi")
     best = attested.groupBy("form").agg(F.min(F.struct("rule", "lemma")).alias("_b"))
     return best.select("form", F.col("_b.lemma").alias("lemma")).where(F.col("form") != F.col("lemma"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkworks.operators.evaluation import map_for_shared_ranking, regression_metrics
+from sparkworks.operators.evaluation import map_at_depths, map_for_shared_ranking, regression_metrics
 from sparkworks.operators.ratings import (film_stats, latest_per_pair, merge_latest_ratings,
                                           most_active, popularity_ranking)
 from sparkworks.operators.splits import k_fold, partition_profile, per_user_holdout, repartition_rows, write_splits
@@ -167,14 +167,9 @@ def baseline_rating_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def popularity_map_at_k(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = (10, 2000)) -> DataFrame:
     """MAP at each k of the popularity ranking against every user's rated films."""
     ratings = clean_ratings(spark, data_dir)
-    actual = ratings.select("user_id", "item_id")
     ranking = popularity_ranking(ratings, k=max(ks))
-    parts = [map_for_shared_ranking(actual, ranking, k=k).select(F.lit(k).alias("k"), "users", "map")
-             for k in ks]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return map_at_depths(ratings.select("user_id", "item_id"), ranking, list(ks), shared=True).select(
+        F.col("k").cast("int").alias("k"), "users", "map")
 
 
 def popularity_mean_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,9 @@ def split_labeled_vectors(lines: DataFrame, n_features: int = MAIL_FEATURES) ->
     """``(line_no, line)`` rows to ``(line_no, label, features array<double>)`` and rejects.
 
     Spaces at both ends are ignored; a usable line has exactly ``n_features + 1``
-    decimal numbers and the first one is the label.
+    decimal numbers and the first one is the label. Casts are ``try_cast``: the
+    optimizer may evaluate them before the validity filter, and a rejected field
+    such as ``?`` must not fail the job.
     """
     fields = F.split(F.regexp_replace(F.col("line"), r"\A +| +\z", ""), ",", -1)
     staged = lines.select("line_no", "line", fields.alias("_f")).select(
@@ -23,8 +25,8 @@ def split_labeled_vectors(lines: DataFrame, n_features: int = MAIL_FEATURES) ->
     )
     parsed = staged.where("_ok").select(
         "line_no",
-        F.col("_f")[0].cast("double").alias("label"),
-        F.transform(F.slice("_f", 2, n_features), lambda x: x.cast("double")).alias("features"),
+        F.col("_f")[0].try_cast("double").alias("label"),
+        F.transform(F.slice("_f", 2, n_features), lambda x: x.try_cast("double")).alias("features"),
     )
     rejected = staged.where(~F.col("_ok")).select(
         "line_no", "line", F.lit("unusable line").alias("reason"))
