@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-NUMBER_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
+NUMBER_PATTERN = r"\A[+-]?[0-9]+(?:\.[0-9]+)?\z"
 MAIL_FEATURES = 57
 
 
@@ -13,16 +13,16 @@ def split_labeled_vectors(lines: DataFrame, n_features: int = MAIL_FEATURES) ->
     """``(line_no, line)`` rows to ``(line_no, label, features array<double>)`` and rejects.
 
     Spaces at both ends are ignored; a usable line has exactly ``n_features + 1``
-    decimal numbers and the first one is the label. Casts are ``try_cast``: the
+    decimal numbers and the first one is the label. The whole line is checked by one
+    anchored pattern, then split. Casts are ``try_cast``: the
     optimizer may evaluate them before the validity filter, and a rejected field
     such as ``?`` must not fail the job.
     """
+    number = NUMBER_PATTERN[2:-2]
+    line_pattern = r"\A *" + number + "(?:," + number + "){" + str(n_features) + r"} *\z"
     fields = F.split(F.regexp_replace(F.col("line"), r"\A +| +\z", ""), ",", -1)
-    staged = lines.select("line_no", "line", fields.alias("_f")).select(
-        "line_no", "line", "_f",
-        ((F.size("_f") == n_features + 1)
-         & F.forall("_f", lambda x: x.rlike(NUMBER_PATTERN))).alias("_ok"),
-    )
+    staged = lines.select("line_no", "line", F.col("line").rlike(line_pattern).alias("_ok")).select(
+        "line_no", "line", "_ok", F.when(F.col("_ok"), fields).alias("_f"))
     parsed = staged.where("_ok").select(
         "line_no",
         F.col("_f")[0].try_cast("double").alias("label"),
