@@ -79,7 +79,7 @@ def tf_idf(tf: DataFrame, key: str, n_docs: int) -> DataFrame:
     Document frequencies are one aggregate per term joined back on the term, so no
     vocabulary is collected to the driver.
     """
-    df_terms = tf.groupBy("term").agg(F.countDistinct(key).alias("df"))
+    df_terms = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     joined = tf.join(df_terms, "term")
     weight = F.col("tf") * F.log((F.lit(float(n_docs)) + 1.0) / (F.col("df") + 1.0))
     return joined.select(key, "term", "tf", "df", weight.alias("weight"))
