@@ -45,21 +45,25 @@ def sort_by_count(counts: DataFrame) -> DataFrame:
 
 
 def sentiment_scores(docs: DataFrame, key: str, tokens: Column, signs: DataFrame,
-                     score_col: str = "score", check_size: bool = True) -> DataFrame:
-    """``(key, score)`` for every document: the sum of its tokens' signs, 0 without matches.
-
-    ``signs`` is ``(word, sign)``. Only tokens that match a word travel through the
-    shuffle; documents without matches are filled in from the key column. Pass
-    ``check_size=False`` when ``signs`` was already bounded and hinted by the caller.
+                     score_col: str = "score", check_size: bool = True,
+                     keep: list[str] | None = None) -> DataFrame:
+    """``(key, *keep, score)`` for every document: the sum of its tokens' signs, 0 without matches.
+
+    ``signs`` is ``(word, sign)`` and is broadcast once its size is proven bounded
+    (pass ``check_size=False`` when the caller already did). Tokens are exploded with
+    ``explode_outer`` so documents without tokens keep a row, and the per-document sum
+    is combined map-side: a document's tokens sit in one partition, so the shuffle
+    carries one partial row per document rather than one per token. ``keep`` columns
+    are functionally dependent on the key and travel with it.
     """
-    keys = docs.select(key)
-    exploded = docs.select(key, F.explode(tokens).alias("word"))
+    cols = [key] + list(keep or [])
     lexicon = signs.select("word", "sign")
     if check_size:
         lexicon = broadcast_if_small(lexicon, MAX_LEXICON_BROADCAST)
-    matched = exploded.join(lexicon, "word").groupBy(key).agg(F.sum("sign").alias("_s"))
-    return keys.join(matched, key, "left").select(
-        key, F.coalesce(F.col("_s"), F.lit(0)).cast("int").alias(score_col))
+    exploded = docs.select(*cols, F.explode_outer(tokens).alias("word"))
+    matched = exploded.join(lexicon, "word", "left")
+    return matched.groupBy(*cols).agg(
+        F.coalesce(F.sum("sign"), F.lit(0)).cast("int").alias(score_col))
 
 
 def polarity(score: Column) -> Column:
@@ -97,19 +101,20 @@ def idf_weight(n_docs: int, df: Column) -> Column:
 
 
 def lemmatize(docs: DataFrame, key: str, tokens: str, lemmas: DataFrame,
-              out_col: str = "lemmas") -> DataFrame:
-    """Each document's tokens mapped through a ``(form, lemma)`` table, order kept.
+              out_col: str = "lemmas", keep: list[str] | None = None) -> DataFrame:
+    """``(key, *keep, out_col)``: each document's tokens mapped through ``(form, lemma)``.
 
-    Unknown forms stay unchanged. The dictionary join happens on exploded tokens and
-    the list is rebuilt in position order per document.
+    Unknown forms stay unchanged and order is kept. Tokens are exploded with their
+    positions (documents without tokens keep one row), joined with the dictionary,
+    and each list is rebuilt in position order by one grouping.
     """
-    exploded = docs.select(key, F.posexplode(tokens).alias("pos", "form"))
+    cols = [key] + list(keep or [])
+    exploded = docs.select(*cols, F.posexplode_outer(tokens).alias("pos", "form"))
     mapped = exploded.join(lemmas.select("form", "lemma"), "form", "left").select(
-        key, "pos", F.coalesce("lemma", "form").alias("lemma"))
-    rebuilt = mapped.groupBy(key).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("pos", "lemma"))), lambda s: s["lemma"]).alias(out_col))
-    return docs.join(rebuilt, key, "left").withColumn(
-        out_col, F.coalesce(F.col(out_col), F.array().cast("array<string>")))
+        *cols, "pos", F.coalesce("lemma", "form").alias("lemma"))
+    pairs = F.collect_list(F.when(F.col("pos").isNotNull(), F.struct("pos", "lemma")))
+    return mapped.groupBy(*cols).agg(
+        F.transform(F.array_sort(pairs), lambda s: s["lemma"]).alias(out_col))
 
 
 # English inflection rules: (suffix, replacement). A form is reduced only when the

@@ -43,8 +43,7 @@ def account_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account: distinct posts, total and mean lexicon score, signed post counts, followers."""
     unique = distinct_posts(posts(spark, data_dir)).select("post_id", "account_id", "text")
     signs = word_signs(read_table(spark, data_dir, "lexicon"))
-    scores = sentiment_scores(unique, "post_id", alpha_tokens(F.col("text")), signs)
-    scored = unique.select("post_id", "account_id").join(scores, "post_id")
+    scored = sentiment_scores(unique, "post_id", alpha_tokens(F.col("text")), signs, keep=["account_id"])
     per_account = scored.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("posts"),
         F.sum("score").cast("long").alias("total_score"),

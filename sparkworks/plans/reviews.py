@@ -105,8 +105,7 @@ def review_hashed_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's content tokens reduced to base forms attested in the corpus."""
     tokens = review_content_tokens(spark, data_dir)
-    return lemmatize(tokens, "line_no", "tokens", corpus_lemmas(tokens)).select(
-        "line_no", "label", "tokens", "lemmas")
+    return lemmatize(tokens, "line_no", "tokens", corpus_lemmas(tokens), keep=["label"])
 
 
 def load_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,9 +120,9 @@ def lexicon_signs(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_lexicon_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lexicon score of each parsed review, the label it predicts, and the review's label."""
     reviews = parsed_reviews(spark, data_dir)
-    scores = sentiment_scores(reviews, "line_no", alpha_tokens(F.col("text")), lexicon_signs(spark, data_dir))
-    return reviews.select("line_no", "label").join(scores, "line_no").select(
-        "line_no", "label", "score", (F.col("score") > 0).cast("int").alias("predicted"))
+    scores = sentiment_scores(reviews, "line_no", alpha_tokens(F.col("text")), lexicon_signs(spark, data_dir),
+                              keep=["label"])
+    return scores.select("line_no", "label", "score", (F.col("score") > 0).cast("int").alias("predicted"))
 
 
 def lexicon_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,8 +101,9 @@ def post_sentiment_stream(spark: SparkSession, data_dir: str, sink: str | None =
     fresh = posts.select("post_id", "account_id", "created_at", "text").dropDuplicates(["post_id"])
 
     def score(batch: DataFrame, batch_id: int) -> DataFrame:
-        scores = sentiment_scores(batch, "post_id", alpha_tokens(F.col("text")), signs, check_size=False)
-        return batch.join(scores, "post_id").select(
+        scores = sentiment_scores(batch, "post_id", alpha_tokens(F.col("text")), signs, check_size=False,
+                                  keep=["account_id", "created_at"])
+        return scores.select(
             "post_id", "account_id", "created_at", "score", polarity(F.col("score")).alias("polarity"))
 
     table = BatchTable(sink, SCORED_SCHEMA)
