@@ -149,7 +149,7 @@ def split_reviews(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) ->
 
 
 def _review_classifier(spark: SparkSession, data_dir: str, estimator, name: str,
-                       seed: int = SPLIT_SEED) -> DataFrame:
+                       seed: int = SPLIT_SEED, compact: bool = True) -> DataFrame:
     """Sample lines, parse, tokenise, split, TF-IDF, fit, and report test metrics.
 
     The sample is drawn on raw lines before parsing, so the regular-expression parse
@@ -160,7 +160,7 @@ def _review_classifier(spark: SparkSession, data_dir: str, estimator, name: str,
     split = train_test_split(docs, "line_no", SPLIT_WEIGHTS, seed).cache()
     train = split.where(F.col("part") == "train")
     test = split.where(F.col("part") == "test")
-    result = classify_texts(train, test, estimator)
+    result = classify_texts(train, test, estimator, compact=compact)
     result.confusion.write.mode("overwrite").parquet(scratch_path(spark, f"{name}_confusion"))
     counts = split.groupBy().agg(F.count_if(F.col("part") == "train").alias("train_rows"),
                                  F.count_if(F.col("part") == "test").alias("test_rows")).first()
@@ -182,7 +182,7 @@ def review_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_classifier_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review sentiment with multinomial Naive Bayes (smoothing 1.0)."""
     return _review_classifier(spark, data_dir, NaiveBayes(smoothing=1.0, modelType="multinomial"),
-                              "review_classifier_bayes")
+                              "review_classifier_bayes", compact=False)
 
 
 def review_classifier_svm(spark: SparkSession, data_dir: str) -> DataFrame:
