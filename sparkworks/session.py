@@ -16,11 +16,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Streaming state (one entry per distinct post) lives on local disk and in the
+# checkpoint instead of executor memory.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(master: str = "local[*]", app_name: str = "sparkworks",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session with the settings these jobs assume: UTC, AQE, no UI."""
+    """A session with the settings these jobs assume: UTC, AQE, RocksDB stream state, no UI."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -32,6 +35,7 @@ def build_session(master: str = "local[*]", app_name: str = "sparkworks",
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

@@ -111,3 +111,21 @@ def test_review_classifier_laws(spark, data_dir, job):
         assert out[col] is None or 0 <= out[col] <= 1
     recall1 = 1 - out["class0_fpr"]
     assert out["area_under_roc"] == pytest.approx((recall1 + out["class0_tpr"]) / 2)
+
+
+def test_whole_ranking_map_matches_library_evaluator(spark, data_dir):
+    from pyspark.ml.evaluation import RankingEvaluator
+    from pyspark.sql import Window
+    from sparkworks.operators.recommend import recommend_for_all
+    ours = recommender.als_mean_average_precision(spark, data_dir).first()
+    model = recommender._model(spark, data_dir, "all")
+    n_items = model.item_factors.count()
+    ranked = recommend_for_all(model, n_items, rescore=False)
+    w = Window.partitionBy("user_id").orderBy("rank")
+    lists = ranked.select("user_id", F.collect_list(F.col("item_id").cast("double")).over(w).alias("prediction"),
+                          "rank").where(F.col("rank") == n_items).select("user_id", "prediction")
+    actual = clean_ratings(spark, data_dir).groupBy("user_id").agg(
+        F.collect_set(F.col("item_id").cast("double")).alias("label"))
+    joined = lists.join(actual, "user_id")
+    library = RankingEvaluator(metricName="meanAveragePrecision").evaluate(joined)
+    assert ours["map"] == pytest.approx(library, abs=1e-9)
