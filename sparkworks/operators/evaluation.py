@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkworks.operators.index import with_group_index
 from sparkworks.operators.sizing import broadcast_if_small
 
 
@@ -87,9 +88,13 @@ def _ap_from_hits(hits: DataFrame, actual: DataFrame, users: DataFrame, user: st
     Adds ``hits so far / pos`` at each hit; divides by ``min(|actual|, k)``. An empty
     ``actual`` scores 1.0 (only reachable through ``users`` with no actual rows).
     """
-    order = Window.partitionBy(user).orderBy("pos")
-    scores = (hits.select(user, "pos", F.row_number().over(order).alias("_hit"))
-              .groupBy(user).agg(F.sum(F.col("_hit") / F.col("pos")).alias("_score")))
+    if k is not None:
+        order = Window.partitionBy(user).orderBy("pos")
+        numbered = hits.select(user, "pos", F.row_number().over(order).alias("_hit"))
+    else:
+        # Whole rankings: a user's hits are unbounded, so number them without a per-user window.
+        numbered = with_group_index(hits, [user], ["pos"], "_i").select(user, "pos", (F.col("_i") + 1).alias("_hit"))
+    scores = numbered.groupBy(user).agg(F.sum(F.col("_hit") / F.col("pos")).alias("_score"))
     sized = actual.select(user, "item").distinct() if distinct_actual else actual.select(user, "item")
     sizes = sized.groupBy(user).agg(F.count(F.lit(1)).alias("_n_actual"))
     n_actual = F.coalesce(F.col("_n_actual"), F.lit(0))

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkworks.operators.sizing import broadcast_if_small
 from sparkworks.session import checkpoint_root
 
 _POSITION_BITS = 33
@@ -53,3 +54,34 @@ def with_index(df: DataFrame, order: Sequence[str | Column], index_col: str = "i
     position = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), _POSITION_BITS)
     return indexed.select(*[F.col(c) for c in df.columns],
                           (F.col("_offset") + position).alias(index_col))
+
+
+def with_group_index(df: DataFrame, group: Sequence[str], order: Sequence[str | Column],
+                     index_col: str = "idx", partitions: int | None = None,
+                     max_broadcast_spans: int = 1_000_000) -> DataFrame:
+    """``df`` plus the 0-based position of each row within its group, in ``order``.
+
+    Unlike ``row_number()`` over ``Window.partitionBy(group)``, no group has to fit in
+    one task: rows are range-partitioned on (group, order), so a group holding a large
+    share of all rows spreads over many partitions. Each (partition, group) span
+    contributes one small row (its first position and size); a running sum over a
+    group's spans, at most one per partition, gives the span's offset.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    keys = [F.col(g) for g in group] + [_as_column(c) for c in order]
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    frozen = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    located = frozen.select("*", F.spark_partition_id().alias("_part"),
+                            F.monotonically_increasing_id().alias("_mono"))
+    spans = located.groupBy("_part", *group).agg(F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.select("_part", *group, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    spans = broadcast_if_small(spans.select(*[F.col(c).alias(f"_s_{c}") for c in spans.columns]),
+                               max_broadcast_spans)
+    on = located["_part"] == spans["_s__part"]
+    for g in group:
+        on = on & located[g].eqNullSafe(spans[f"_s_{g}"])
+    joined = located.join(spans, on)
+    position = F.col("_s__offset") + F.col("_mono") - F.col("_s__first")
+    return joined.select(*[located[c] for c in df.columns], position.alias(index_col))

@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkworks.functions.draws import keyed_draw
-from sparkworks.operators.index import with_index
-from sparkworks.operators.tabular import running_count
+from sparkworks.operators.index import with_group_index, with_index
 
 
 def sample_rows(df: DataFrame, key: str | Column, fraction: float = 0.2, seed: str | int = 0) -> DataFrame:
@@ -65,10 +64,12 @@ def per_user_holdout(df: DataFrame, user: str, order: Sequence[Column], start: i
                      max_test: int = 0, seq_col: str = "seq", split_col: str = "split") -> DataFrame:
     """Rows ``start..stop`` (1-based, inclusive) of each user go to ``test``, the rest to ``base``.
 
-    With ``max_test > 0`` only the first ``max_test`` candidates in (user, seq) order
-    are taken overall; later candidates go to ``base``.
+    Positions come from a grouped index, so a user with a large share of all rows is
+    numbered by many tasks. With ``max_test > 0`` only the first ``max_test``
+    candidates in (user, seq) order are taken overall; later candidates go to ``base``.
     """
-    numbered = running_count(df, user, order, seq_col)
+    numbered = with_group_index(df, [user], order, "_pos")
+    numbered = numbered.withColumn(seq_col, (F.col("_pos") + 1).cast("int")).drop("_pos")
     candidate = F.col(seq_col).between(start, stop)
     if max_test <= 0:
         return numbered.withColumn(split_col, F.when(candidate, "test").otherwise("base"))

@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkworks.operators.index import with_group_index
+
 
 def select_columns(df: DataFrame, *cols: str | Column) -> DataFrame:
     return df.select(*cols)
@@ -103,8 +105,13 @@ def rank_within_group(df: DataFrame, key: str | Sequence[str], order: Sequence[C
 
 
 def running_count(df: DataFrame, key: str, order: Sequence[Column], alias: str = "seq") -> DataFrame:
-    """1-based position of each row among the rows of its key."""
-    return rank_within_group(df, key, order, rank_col=alias)
+    """1-based position of each row among the rows of its key.
+
+    Computed with a grouped index, so a key holding a large share of all rows is
+    numbered by many tasks instead of one window partition.
+    """
+    indexed = with_group_index(df, [key], order, "_pos")
+    return indexed.withColumn(alias, (F.col("_pos") + 1).cast("int")).drop("_pos")
 
 
 def left_join_default(a: DataFrame, b: DataFrame, key: str | Sequence[str],

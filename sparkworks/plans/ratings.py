@@ -114,10 +114,11 @@ def ratings_of_user(spark: SparkSession, data_dir: str, user_id: int | None = No
         rows = ratings.join(chosen, "user_id")
     else:
         rows = ratings.where(F.col("user_id") == F.lit(user_id))
-    per_user = Window.partitionBy("user_id")
-    return rows.join(titles(spark, data_dir), "item_id", "left").select(
-        "user_id", "item_id", "rating", "rated_at", "title",
-        F.count(F.lit(1)).over(per_user).alias("n_user_ratings"))
+    # A combined aggregate joined back rather than a window over the user's rows; the
+    # rows belong to one user, so the count table has at most one row.
+    counts = F.broadcast(rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_user_ratings")))
+    return rows.join(titles(spark, data_dir), "item_id", "left").join(counts, "user_id").select(
+        "user_id", "item_id", "rating", "rated_at", "title", "n_user_ratings")
 
 
 def rated_items_per_user(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -400,3 +400,19 @@ def test_table_builders(spark):
     assert df.columns == ["id", "name"] and df.count() == 2
     assert tabular.top_k(df, [F.desc("id")], 1).first()["id"] == 2
     assert tabular.top_k_offset(df, [F.desc("id")], 1, 1).first()["id"] == 1
+
+
+def test_group_index_splits_a_hot_group(spark):
+    from sparkworks.operators.index import with_group_index
+    rng = random.Random(8)
+    rows = [(0, rng.random()) for _ in range(3000)] + [(g, rng.random()) for g in range(1, 200) for _ in range(3)]
+    rows += [(None, 0.5), (None, 0.25)]
+    df = spark.createDataFrame(rows, "g int, v double")
+    got = with_group_index(df, ["g"], ["v"], "i", partitions=8).collect()
+    assert len(got) == len(rows)
+    by_group: dict = {}
+    for r in got:
+        by_group.setdefault(r["g"], []).append((r["v"], r["i"]))
+    for members in by_group.values():
+        members.sort()
+        assert [i for _, i in members] == list(range(len(members)))
