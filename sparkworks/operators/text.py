@@ -14,7 +14,7 @@ from sparkworks.functions.text import whitespace_words
 from sparkworks.operators.index import with_index
 from sparkworks.operators.sizing import broadcast_if_small
 
-# The signed lexicon is fixed-size reference data; above this many words it is joined
+# The signed lexicon is fixed-size lookup data; above this many words it is joined
 # without a broadcast hint.
 MAX_LEXICON_BROADCAST = 2_000_000
 

@@ -4,6 +4,6 @@ WITH d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY post_id ORDE
 w AS (
   SELECT post_id, shares, (epoch_us(created_at) // 7200000000 + 1 + k) * 7200000000 AS end_us, epoch_us(created_at) AS t
   FROM d, (SELECT unnest(range(0, 3)) AS k))
-SELECT make_timestamp(end_us - 18000000000) AS window_start, make_timestamp(end_us) AS window_end,
+SELECT to_timestamp((end_us - 18000000000) / 1000000) AS window_start, to_timestamp(end_us / 1000000) AS window_end,
        count(*) AS posts, min(shares) AS min_shares, max(shares) AS max_shares
 FROM w WHERE end_us - 18000000000 <= t GROUP BY end_us
