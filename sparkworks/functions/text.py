@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Placeholders written in place of recognised spans (spelling as the original cleaner emits it).
+# Placeholders written in place of recognised spans; their spelling is part of the output format.
 EMOTICON_TOKEN = " normalizedemonicon "
 URL_TOKEN = " normalizedurl "
 EMAIL_TOKEN = " normalizedemailadress "
