@@ -26,7 +26,7 @@ from sparkworks.operators.text import MAX_LEXICON_BROADCAST, polarity, sentiment
 from sparkworks.session import scratch_path
 from sparkworks.sources.lexicon import word_signs
 from sparkworks.sources.tables import POSTS_SCHEMA, read_table
-from sparkworks.streaming.sinks import BatchTable, run_available
+from sparkworks.streaming.sinks import BatchTable, StreamJob
 from sparkworks.streaming.sources import post_stream
 
 POST_VALUE_COLUMNS = ["account_id", "created_at", "received_at", "lang", "text", "hashtags", "shares"]
@@ -52,9 +52,9 @@ def _locations(spark: SparkSession, name: str, sink: str | None, checkpoint: str
     return sink or f"{base}/table", checkpoint or f"{base}/checkpoint"
 
 
-def ingest_posts_stream(spark: SparkSession, data_dir: str, sink: str | None = None,
-                        checkpoint: str | None = None, file_glob: str = "posts.parquet",
-                        max_files_per_trigger: int = 1) -> DataFrame:
+def build_ingest(spark: SparkSession, data_dir: str, sink: str | None = None,
+                 checkpoint: str | None = None, file_glob: str = "posts.parquet",
+                 max_files_per_trigger: int = 1) -> StreamJob:
     """Upsert the feed into a table keyed by post_id: earliest delivery, delivery count.
 
     A streaming aggregation by post_id holds each post's earliest delivery and its
@@ -68,13 +68,18 @@ def ingest_posts_stream(spark: SparkSession, data_dir: str, sink: str | None = N
         F.count(F.lit(1)).alias("deliveries"))
     updates = state.select("post_id", *[F.col(f"_first.{c}").alias(c) for c in POST_VALUE_COLUMNS], "deliveries")
     table = BatchTable(sink, INGEST_SCHEMA)
-    run_available(updates.writeStream.outputMode("update").foreachBatch(table.writer()), checkpoint)
-    return table.read_latest(spark, ["post_id"])
+    return StreamJob(updates.writeStream.outputMode("update").foreachBatch(table.writer()), checkpoint,
+                     table, ["post_id"])
 
 
-def post_keyword_filter(spark: SparkSession, data_dir: str, keywords: Sequence[str] = TRACKED_KEYWORDS,
-                        sink: str | None = None, checkpoint: str | None = None,
-                        file_glob: str = "posts.parquet", max_files_per_trigger: int = 1) -> DataFrame:
+def ingest_posts_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Run the ingest over the posts present now; the table keyed by post_id."""
+    return build_ingest(spark, data_dir, **options).run_available().result(spark)
+
+
+def build_keyword_filter(spark: SparkSession, data_dir: str, keywords: Sequence[str] = TRACKED_KEYWORDS,
+                         sink: str | None = None, checkpoint: str | None = None,
+                         file_glob: str = "posts.parquet", max_files_per_trigger: int = 1) -> StreamJob:
     """Posts with a token equal to a tracked keyword (all posts when none are tracked)."""
     sink, checkpoint = _locations(spark, "post_keyword_filter", sink, checkpoint)
     posts = post_stream(spark, data_dir, file_glob, max_files_per_trigger)
@@ -83,20 +88,25 @@ def post_keyword_filter(spark: SparkSession, data_dir: str, keywords: Sequence[s
         posts = posts.where(F.arrays_overlap(alpha_tokens(F.col("text")), tracked))
     matches = posts.select("post_id", "account_id", "created_at", "text").dropDuplicates(["post_id"])
     table = BatchTable(sink, MATCH_SCHEMA)
-    run_available(matches.writeStream.outputMode("append").foreachBatch(table.writer()), checkpoint)
-    return table.read(spark)
+    return StreamJob(matches.writeStream.outputMode("append").foreachBatch(table.writer()), checkpoint, table)
+
 
+def post_keyword_filter(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Posts mentioning a tracked keyword, over the posts present now."""
+    return build_keyword_filter(spark, data_dir, **options).run_available().result(spark)
 
-def post_sentiment_stream(spark: SparkSession, data_dir: str, sink: str | None = None,
-                          checkpoint: str | None = None, file_glob: str = "posts.parquet",
-                          max_files_per_trigger: int = 1) -> DataFrame:
+
+def build_sentiment(spark: SparkSession, data_dir: str, sink: str | None = None,
+                    checkpoint: str | None = None, file_glob: str = "posts.parquet",
+                    max_files_per_trigger: int = 1) -> StreamJob:
     """Score each new post by the lexicon (positive minus negative tokens) and append it.
 
     The lexicon is loaded once, checked for size and cached as the signed word table;
     each micro-batch joins its new posts against it.
     """
     sink, checkpoint = _locations(spark, "post_sentiment", sink, checkpoint)
-    signs = broadcast_if_small(word_signs(read_table(spark, data_dir, "lexicon")).cache(), MAX_LEXICON_BROADCAST)
+    signs = word_signs(read_table(spark, data_dir, "lexicon")).cache()
+    signs = broadcast_if_small(signs, MAX_LEXICON_BROADCAST)
     posts = post_stream(spark, data_dir, file_glob, max_files_per_trigger)
     fresh = posts.select("post_id", "account_id", "created_at", "text").dropDuplicates(["post_id"])
 
@@ -107,14 +117,21 @@ def post_sentiment_stream(spark: SparkSession, data_dir: str, sink: str | None =
             "post_id", "account_id", "created_at", "score", polarity(F.col("score")).alias("polarity"))
 
     table = BatchTable(sink, SCORED_SCHEMA)
-    run_available(fresh.writeStream.outputMode("append").foreachBatch(table.writer(score)), checkpoint)
-    signs.unpersist()
-    return table.read(spark)
+    job = StreamJob(fresh.writeStream.outputMode("append").foreachBatch(table.writer(score)), checkpoint, table)
+    job.cached.append(signs)
+    return job
+
 
+def post_sentiment_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Lexicon score and polarity of every distinct post present now."""
+    job = build_sentiment(spark, data_dir, **options).run_available()
+    job.release()
+    return job.result(spark)
 
-def post_window_stats(spark: SparkSession, data_dir: str, length: str = "5 hours", slide: str = "2 hours",
-                      start: str = "1 hour", sink: str | None = None, checkpoint: str | None = None,
-                      file_glob: str = "posts.parquet", max_files_per_trigger: int = 1) -> DataFrame:
+
+def build_window_stats(spark: SparkSession, data_dir: str, length: str = "5 hours", slide: str = "2 hours",
+                       start: str = "1 hour", sink: str | None = None, checkpoint: str | None = None,
+                       file_glob: str = "posts.parquet", max_files_per_trigger: int = 1) -> StreamJob:
     """Posts per sliding event-time window, with the smallest and largest share count.
 
     Windows end on multiples of ``slide`` since the epoch (start offset = -length mod
@@ -129,13 +146,18 @@ def post_window_stats(spark: SparkSession, data_dir: str, length: str = "5 hours
     flat = windows.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                           "posts", "min_shares", "max_shares")
     table = BatchTable(sink, WINDOW_SCHEMA)
-    run_available(flat.writeStream.outputMode("update").foreachBatch(table.writer()), checkpoint)
-    return table.read_latest(spark, ["window_start", "window_end"])
+    return StreamJob(flat.writeStream.outputMode("update").foreachBatch(table.writer()), checkpoint, table,
+                     ["window_start", "window_end"])
+
+
+def post_window_stats(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Sliding-window post counts and share extremes over the posts present now."""
+    return build_window_stats(spark, data_dir, **options).run_available().result(spark)
 
 
-def post_batch_counts(spark: SparkSession, data_dir: str, sink: str | None = None,
-                      checkpoint: str | None = None, file_glob: str = "posts.parquet",
-                      max_files_per_trigger: int = 1) -> DataFrame:
+def build_batch_counts(spark: SparkSession, data_dir: str, sink: str | None = None,
+                       checkpoint: str | None = None, file_glob: str = "posts.parquet",
+                       max_files_per_trigger: int = 1) -> StreamJob:
     """Rows in each micro-batch of the post stream: ``(batch_id, posts)``."""
     sink, checkpoint = _locations(spark, "post_batch_counts", sink, checkpoint)
     posts = post_stream(spark, data_dir, file_glob, max_files_per_trigger)
@@ -144,5 +166,10 @@ def post_batch_counts(spark: SparkSession, data_dir: str, sink: str | None = Non
         return batch.agg(F.count(F.lit(1)).alias("posts"))
 
     table = BatchTable(sink, BATCH_COUNT_SCHEMA)
-    run_available(posts.writeStream.foreachBatch(table.writer(count)), checkpoint)
-    return table.read_all(spark).select("batch_id", "posts")
+    return StreamJob(posts.writeStream.foreachBatch(table.writer(count)), checkpoint, table)
+
+
+def post_batch_counts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The throughput log ``(batch_id, posts)`` after processing the posts present now."""
+    job = build_batch_counts(spark, data_dir, **options).run_available()
+    return job.table.read_all(spark).select("batch_id", "posts")

@@ -57,10 +57,46 @@ class BatchTable:
             *self.schema.fieldNames())
 
 
+class StreamJob:
+    """A configured stream writer, its checkpoint and its sink table.
+
+    ``run_available`` processes everything present and stops (a scheduled,
+    incremental run); ``start`` keeps the query running with a processing-time
+    trigger. Both resume from the same checkpoint, so the two modes can alternate.
+    """
+
+    def __init__(self, writer, checkpoint: str, table: BatchTable, keys: Sequence[str] | None = None):
+        self.writer = writer.option("checkpointLocation", checkpoint)
+        self.checkpoint = checkpoint
+        self.table = table
+        self.keys = list(keys) if keys else None
+        self.cached: list[DataFrame] = []
+
+    def release(self) -> None:
+        """Unpersist lookup data cached for the job's lifetime."""
+        for df in self.cached:
+            df.unpersist()
+        self.cached.clear()
+
+    def run_available(self, timeout_s: float | None = None) -> "StreamJob":
+        query = self.writer.trigger(availableNow=True).start()
+        query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
+        if query.exception() is not None:
+            raise RuntimeError(str(query.exception()))
+        return self
+
+    def start(self, processing_time: str = "10 seconds"):
+        """Start the query continuously; returns the running ``StreamingQuery``."""
+        return self.writer.trigger(processingTime=processing_time).start()
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        """The sink table: newest version per key for upserted tables, else all rows."""
+        return self.table.read_latest(spark, self.keys) if self.keys else self.table.read(spark)
+
+
 def run_available(query_writer, checkpoint: str, timeout_s: float | None = None) -> None:
     """Start a writer with ``availableNow`` and wait until all present input is processed."""
     query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-

@@ -61,3 +61,15 @@ def test_batch_counts_log_every_batch(spark, feed):
     assert [b for b, _ in rows] == [0, 1, 2]
     total = sum(pq.read_metadata(feed / f"posts-{i}.parquet").num_rows for i in (1, 2, 3))
     assert sum(n for _, n in rows) == total
+
+
+def test_continuous_run_reaches_the_same_result(spark, feed):
+    state = Path(tempfile.mkdtemp(prefix="stream-cont-"))
+    job = streams.build_ingest(spark, str(feed), sink=str(state / "table"), checkpoint=str(state / "ckpt"),
+                               file_glob="posts-*.parquet")
+    query = job.start("1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(job.result(spark), duck(scale_dir("sf0.01")), checks.statement("ingest_posts_stream"))
