@@ -129,3 +129,47 @@ def test_whole_ranking_map_matches_library_evaluator(spark, data_dir):
     joined = lists.join(actual, "user_id")
     library = RankingEvaluator(metricName="meanAveragePrecision").evaluate(joined)
     assert ours["map"] == pytest.approx(library, abs=1e-9)
+
+
+def _planted_reviews(spark, n=600, seed=3):
+    # Reviews made up for the test: label 1 texts lean on "superb", label 0 on "dreadful".
+    import random
+    rng = random.Random(seed)
+    filler = ["plot", "actor", "scene", "camera", "music", "story", "ending", "cast"]
+    rows = []
+    for i in range(n):
+        label = int(rng.random() < 0.5)
+        words = [rng.choice(filler) for _ in range(12)]
+        cue = "superb" if label else "dreadful"
+        if rng.random() < 0.85:
+            words.insert(rng.randrange(len(words)), cue)
+        rows.append((i, label, words))
+    return spark.createDataFrame(rows, "line_no long, label int, tokens array<string>")
+
+
+@pytest.mark.parametrize("make", ["lr", "nb", "svm"])
+def test_text_classifiers_learn_a_planted_signal(spark, make):
+    from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes
+    from sparkworks.operators.classify import classify_texts
+    from sparkworks.operators.splits import train_test_split
+    docs = train_test_split(_planted_reviews(spark), "line_no", (0.6, 0.4), 11)
+    estimator = {"lr": LogisticRegression(maxIter=100, fitIntercept=False),
+                 "nb": NaiveBayes(smoothing=1.0), "svm": LinearSVC(maxIter=100)}[make]
+    result = classify_texts(docs.where("part = 'train'"), docs.where("part = 'test'"), estimator,
+                            compact=make != "nb")
+    m = result.metrics.first()
+    majority = max(m["tp"] + m["fn"], m["tn"] + m["fp"]) / m["rows"]
+    assert m["accuracy"] > majority + 0.2
+
+
+def test_regression_metrics_match_library_evaluator(spark):
+    import random
+    from pyspark.ml.evaluation import RegressionEvaluator
+    from sparkworks.operators.evaluation import regression_metrics
+    rng = random.Random(6)
+    rows = [(float(rng.randint(1, 5)), rng.uniform(0, 6)) for _ in range(400)]
+    scored = spark.createDataFrame(rows, "rating double, prediction double")
+    ours = regression_metrics(scored).first()
+    for metric in ("mse", "rmse", "mae"):
+        ev = RegressionEvaluator(labelCol="rating", predictionCol="prediction", metricName=metric)
+        assert ours[metric] == pytest.approx(ev.evaluate(scored), rel=1e-9)
