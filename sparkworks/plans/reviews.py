@@ -149,14 +149,18 @@ def split_reviews(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) ->
 
 
 def _review_classifier(spark: SparkSession, data_dir: str, estimator, name: str,
-                       seed: int = SPLIT_SEED, compact: bool = True) -> DataFrame:
+                       seed: int = SPLIT_SEED, compact: bool = True, clean: bool = False) -> DataFrame:
     """Sample lines, parse, tokenise, split, TF-IDF, fit, and report test metrics.
 
     The sample is drawn on raw lines before parsing, so the regular-expression parse
-    only runs on the sampled fifth. The confusion matrix is written beside the run.
+    only runs on the sampled fifth. With ``clean`` the text is normalised before
+    tokenising. The confusion matrix is written beside the run.
     """
     sampled = sample_rows(review_lines(spark, data_dir), "line_no", SAMPLE_FRACTION, seed)
-    docs = review_tokens(parse_labeled_lines(sampled))
+    parsed = parse_labeled_lines(sampled)
+    if clean:
+        parsed = parsed.withColumn("text", clean_text(F.col("text")))
+    docs = review_tokens(parsed)
     split = train_test_split(docs, "line_no", SPLIT_WEIGHTS, seed).cache()
     train = split.where(F.col("part") == "train")
     test = split.where(F.col("part") == "test")
@@ -169,6 +173,7 @@ def _review_classifier(spark: SparkSession, data_dir: str, estimator, name: str,
         F.lit(counts["test_rows"]).cast("long").alias("test_rows"),
         "accuracy", "class0_tpr", "class0_fpr", "area_under_pr", "area_under_roc")
     out = spark.createDataFrame(metrics.collect(), metrics.schema)
+    result.release()
     split.unpersist()
     return out
 
