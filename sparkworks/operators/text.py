@@ -96,10 +96,6 @@ def l2_normalize(weights: DataFrame, key: str, weight: str = "weight") -> DataFr
                           .otherwise(F.col(weight)).alias(weight))
 
 
-def idf_weight(n_docs: int, df: Column) -> Column:
-    return F.log(F.lit(float(n_docs) + 1.0) / (df + 1.0))
-
-
 def lemmatize(docs: DataFrame, key: str, tokens: str, lemmas: DataFrame,
               out_col: str = "lemmas", keep: list[str] | None = None) -> DataFrame:
     """``(key, *keep, out_col)``: each document's tokens mapped through ``(form, lemma)``.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkworks.operators.evaluation import map_at_depths, map_for_shared_ranking, regression_metrics
-from sparkworks.operators.ratings import (film_stats, latest_per_pair, merge_latest_ratings,
+from sparkworks.operators.ratings import (film_stats, merge_latest_ratings,
                                           most_active, popularity_ranking)
 from sparkworks.operators.splits import k_fold, partition_profile, per_user_holdout, repartition_rows, write_splits
 from sparkworks.operators.tabular import rank_within_group
@@ -52,10 +52,6 @@ def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def latest_ratings_lazy(ratings: DataFrame) -> DataFrame:
-    return latest_per_pair(valid_ratings(ratings))
-
-
 def user_top_rated(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each user's ``k`` best-rated films (later first on ties, then by id), with titles."""
     order = [F.desc("rating"), F.desc("rated_at"), F.asc("item_id")]
