@@ -28,6 +28,7 @@ from sparkworks.sources.lexicon import word_signs
 from sparkworks.sources.tables import POSTS_SCHEMA, read_table
 from sparkworks.streaming.sinks import BatchTable, StreamJob
 from sparkworks.streaming.sources import post_stream
+from sparkworks.streaming.windows import sliding_window_stats
 
 POST_VALUE_COLUMNS = ["account_id", "created_at", "received_at", "lang", "text", "hashtags", "shares"]
 
@@ -130,21 +131,19 @@ def post_sentiment_stream(spark: SparkSession, data_dir: str, **options) -> Data
 
 
 def build_window_stats(spark: SparkSession, data_dir: str, length: str = "5 hours", slide: str = "2 hours",
-                       start: str = "1 hour", sink: str | None = None, checkpoint: str | None = None,
+                       sink: str | None = None, checkpoint: str | None = None,
                        file_glob: str = "posts.parquet", max_files_per_trigger: int = 1) -> StreamJob:
     """Posts per sliding event-time window, with the smallest and largest share count.
 
-    Windows end on multiples of ``slide`` since the epoch (start offset = -length mod
-    slide). Each post counts once; windows are updated whenever posts arrive, however
+    Windows end on multiples of ``slide`` since the epoch. Each post counts once; windows are updated whenever posts arrive, however
     late, and the table keeps each window's latest totals.
     """
     sink, checkpoint = _locations(spark, "post_window_stats", sink, checkpoint)
     posts = post_stream(spark, data_dir, file_glob, max_files_per_trigger)
     fresh = posts.select("post_id", "created_at", "shares").dropDuplicates(["post_id"])
-    windows = fresh.groupBy(F.window("created_at", length, slide, start).alias("w")).agg(
-        F.count(F.lit(1)).alias("posts"), F.min("shares").alias("min_shares"), F.max("shares").alias("max_shares"))
-    flat = windows.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                          "posts", "min_shares", "max_shares")
+    stats = sliding_window_stats(fresh, "created_at", "shares", length, slide)
+    flat = stats.select("window_start", "window_end", F.col("n").alias("posts"),
+                        F.col("min_value").alias("min_shares"), F.col("max_value").alias("max_shares"))
     table = BatchTable(sink, WINDOW_SCHEMA)
     return StreamJob(flat.writeStream.outputMode("update").foreachBatch(table.writer()), checkpoint, table,
                      ["window_start", "window_end"])

@@ -73,3 +73,39 @@ def test_continuous_run_reaches_the_same_result(spark, feed):
     finally:
         query.stop()
     assert_same_rows(job.result(spark), duck(scale_dir("sf0.01")), checks.statement("ingest_posts_stream"))
+
+
+def test_integer_stream_windows(spark):
+    import datetime as dt
+    import pyarrow as pa
+    from pyspark.sql import types as T
+    from sparkworks.streaming.sinks import BatchTable, StreamJob
+    from sparkworks.streaming.sources import stream_source
+    from sparkworks.streaming.windows import sliding_window_stats, with_empty_windows
+    folder = Path(tempfile.mkdtemp(prefix="ints-"))
+    epoch = dt.datetime(1970, 1, 1)
+    for b in range(10):
+        values = list(range(100 * b + 1, 100 * b + 101))
+        table = pa.table({"ts": pa.array([epoch + dt.timedelta(seconds=b)] * 100, pa.timestamp("us", tz="UTC")),
+                          "value": pa.array(values, pa.int32())})
+        pq.write_table(table, folder / f"batch-{b:02d}.parquet")
+    schema = T.StructType([T.StructField("ts", T.TimestampType()), T.StructField("value", T.IntegerType())])
+    stream = stream_source(spark, str(folder), schema, "batch-*.parquet", 1)
+    stats = sliding_window_stats(stream, "ts", "value", "5 seconds", "2 seconds")
+    out_schema = T.StructType([T.StructField("window_start", T.TimestampType()),
+                               T.StructField("window_end", T.TimestampType()),
+                               T.StructField("n", T.LongType()), T.StructField("min_value", T.IntegerType()),
+                               T.StructField("max_value", T.IntegerType())])
+    state = Path(tempfile.mkdtemp(prefix="ints-state-"))
+    table = BatchTable(str(state / "t"), out_schema)
+    job = StreamJob(stats.writeStream.outputMode("update").foreachBatch(table.writer()), str(state / "c"), table,
+                    ["window_start", "window_end"])
+    result = job.run_available().result(spark)
+    got = {int((r["window_end"] - epoch).total_seconds()): (r["n"], r["min_value"], r["max_value"])
+           for r in result.collect()}
+    assert got == {2: (200, 1, 200), 4: (400, 1, 400), 6: (500, 101, 600), 8: (500, 301, 800),
+                   10: (500, 501, 1000), 12: (300, 701, 1000), 14: (100, 901, 1000)}
+    sparse = result.where("n != 400")
+    filled = {int((r["window_end"] - epoch).total_seconds()): r["n"]
+              for r in with_empty_windows(sparse, "2 seconds").collect()}
+    assert filled[4] == 0 and len(filled) == 7
