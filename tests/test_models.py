@@ -173,3 +173,14 @@ def test_regression_metrics_match_library_evaluator(spark):
     for metric in ("mse", "rmse", "mae"):
         ev = RegressionEvaluator(labelCol="rating", predictionCol="prediction", metricName=metric)
         assert ours[metric] == pytest.approx(ev.evaluate(scored), rel=1e-9)
+
+
+def test_l2_scaled_text_features(spark):
+    from pyspark.ml.classification import LogisticRegression
+    from sparkworks.operators.classify import classify_texts
+    from sparkworks.operators.splits import train_test_split
+    docs = train_test_split(_planted_reviews(spark, seed=9), "line_no", (0.6, 0.4), 11)
+    result = classify_texts(docs.where("part = 'train'"), docs.where("part = 'test'"),
+                            LogisticRegression(maxIter=100, fitIntercept=False), l2=True)
+    assert result.metrics.first()["accuracy"] > 0.7
+    result.release()
