@@ -14,10 +14,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkworks.operators.sizing import broadcast_if_small
 from sparkworks.session import checkpoint_root
 
 _POSITION_BITS = 33
@@ -27,6 +27,20 @@ def _as_column(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _frozen(df: DataFrame, partitions: int, keys: list[Column]) -> DataFrame:
+    """Range-partitioned, sorted and checkpointed rows of ``df``.
+
+    The input is persisted while the range bounds are sampled and the checkpoint is
+    written, so upstream work runs once; it is released as soon as the checkpoint
+    holds the rows.
+    """
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return source.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    finally:
+        source.unpersist()
+
+
 def with_index(df: DataFrame, order: Sequence[str | Column], index_col: str = "idx",
                partitions: int | None = None) -> DataFrame:
     """``df`` plus ``index_col``: the 0-based position of each row in ``order``.
@@ -39,9 +53,7 @@ def with_index(df: DataFrame, order: Sequence[str | Column], index_col: str = "i
     checkpoint_root(spark)
     order_cols = [_as_column(c) for c in order]
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    frozen = (df.repartitionByRange(n, *order_cols)
-              .sortWithinPartitions(*order_cols)
-              .checkpoint(eager=True))
+    frozen = _frozen(df, n, order_cols)
     located = frozen.select(
         "*",
         F.spark_partition_id().alias("_part"),
@@ -57,28 +69,29 @@ def with_index(df: DataFrame, order: Sequence[str | Column], index_col: str = "i
 
 
 def with_group_index(df: DataFrame, group: Sequence[str], order: Sequence[str | Column],
-                     index_col: str = "idx", partitions: int | None = None,
-                     max_broadcast_spans: int = 1_000_000) -> DataFrame:
+                     index_col: str = "idx", partitions: int | None = None) -> DataFrame:
     """``df`` plus the 0-based position of each row within its group, in ``order``.
 
     Unlike ``row_number()`` over ``Window.partitionBy(group)``, no group has to fit in
     one task: rows are range-partitioned on (group, order), so a group holding a large
     share of all rows spreads over many partitions. Each (partition, group) span
     contributes one small row (its first position and size); a running sum over a
-    group's spans, at most one per partition, gives the span's offset.
+    group's spans, at most one per partition, gives the span's offset. The span table
+    is the output of an aggregation, so adaptive execution knows its real size and
+    broadcasts it when small; otherwise both sides are shuffled on (partition, group),
+    which spreads a hot group because its rows carry different partition ids.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     keys = [F.col(g) for g in group] + [_as_column(c) for c in order]
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    frozen = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    frozen = _frozen(df, n, keys)
     located = frozen.select("*", F.spark_partition_id().alias("_part"),
                             F.monotonically_increasing_id().alias("_mono"))
     spans = located.groupBy("_part", *group).agg(F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.select("_part", *group, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    spans = broadcast_if_small(spans.select(*[F.col(c).alias(f"_s_{c}") for c in spans.columns]),
-                               max_broadcast_spans)
+    spans = spans.select(*[F.col(c).alias(f"_s_{c}") for c in spans.columns])
     on = located["_part"] == spans["_s__part"]
     for g in group:
         on = on & located[g].eqNullSafe(spans[f"_s_{g}"])

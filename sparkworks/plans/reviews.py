@@ -157,7 +157,10 @@ def _review_classifier(spark: SparkSession, data_dir: str, estimator, name: str,
     only runs on the sampled fifth. With ``clean`` the text is normalised before
     tokenising. The confusion matrix is written beside the run.
     """
-    sampled = sample_rows(review_lines(spark, data_dir), "line_no", SAMPLE_FRACTION, seed)
+    # Lines are read as stored: the sampled fifth is light to parse, and the iterative
+    # fit runs one task per partition in every iteration.
+    stored = read_table(spark, data_dir, "review_lines").select("line_no", "line")
+    sampled = sample_rows(stored, "line_no", SAMPLE_FRACTION, seed)
     parsed = parse_labeled_lines(sampled)
     if clean:
         parsed = parsed.withColumn("text", clean_text(F.col("text")))
