@@ -13,7 +13,7 @@ sys.path.insert(0, str(Path(__file__).resolve().parent))
 def spark():
     from sparkworks.session import build_session
     checkpoints = tempfile.mkdtemp(prefix="sparkworks-test-")
-    session = build_session("local[4]", "sparkworks-tests", 4,
+    session = build_session("local[*]", "sparkworks-tests", 8,
                             extra={"spark.checkpoint.dir": checkpoints})
     yield session
     session.stop()
