@@ -1,0 +1,27 @@
+-- Each review's content tokens mapped to base forms that the corpus itself attests.
+WITH p AS (
+  SELECT line_no, id, CAST(label_text AS INTEGER) AS label, text FROM (
+    SELECT line_no, CASE WHEN starts_with(f1, '"') THEN regexp_replace(substr(f1, 2, length(f1) - 2), '\\(["\\])', '\1', 'g') ELSE f1 END AS id, CASE WHEN starts_with(f2, '"') THEN regexp_replace(substr(f2, 2, length(f2) - 2), '\\(["\\])', '\1', 'g') ELSE f2 END AS label_text, CASE WHEN starts_with(f3, '"') THEN regexp_replace(substr(f3, 2, length(f3) - 2), '\\(["\\])', '\1', 'g') ELSE f3 END AS text FROM (
+      SELECT line_no, regexp_extract(line, '^("(?:[^"\\]|\\[\s\S])*"|[^\t"]*)\t("(?:[^"\\]|\\[\s\S])*"|[^\t"]*)\t("(?:[^"\\]|\\[\s\S])*"|[^\t"]*)$', 1) AS f1, regexp_extract(line, '^("(?:[^"\\]|\\[\s\S])*"|[^\t"]*)\t("(?:[^"\\]|\\[\s\S])*"|[^\t"]*)\t("(?:[^"\\]|\\[\s\S])*"|[^\t"]*)$', 2) AS f2,
+             regexp_extract(line, '^("(?:[^"\\]|\\[\s\S])*"|[^\t"]*)\t("(?:[^"\\]|\\[\s\S])*"|[^\t"]*)\t("(?:[^"\\]|\\[\s\S])*"|[^\t"]*)$', 3) AS f3
+      FROM review_lines WHERE regexp_matches(line, '^("(?:[^"\\]|\\[\s\S])*"|[^\t"]*)\t("(?:[^"\\]|\\[\s\S])*"|[^\t"]*)\t("(?:[^"\\]|\\[\s\S])*"|[^\t"]*)$')))
+  WHERE regexp_full_match(label_text, '[+-]?[0-9]+') AND TRY_CAST(label_text AS INTEGER) IS NOT NULL),
+t AS (SELECT line_no, label, list_transform(list_filter(regexp_extract_all(text, '[\p{L}\p{Nd}]+'), lambda t: regexp_full_match(t, '\p{L}+') AND length(t) >= 3), lambda t: lower(t)) AS tokens FROM p),
+vocab AS (SELECT DISTINCT unnest(tokens) AS form FROM t),
+cand AS (
+  SELECT form, 0 AS rule, substr(form, 1, length(form) - 3) || 'y' AS lemma FROM vocab WHERE suffix(form, 'ies') AND length(form) - 3 >= 3
+  UNION ALL SELECT form, 1 AS rule, substr(form, 1, length(form) - 2) || '' AS lemma FROM vocab WHERE suffix(form, 'es') AND length(form) - 2 >= 3
+  UNION ALL SELECT form, 2 AS rule, substr(form, 1, length(form) - 1) || '' AS lemma FROM vocab WHERE suffix(form, 's') AND length(form) - 1 >= 3
+  UNION ALL SELECT form, 3 AS rule, substr(form, 1, length(form) - 3) || 'y' AS lemma FROM vocab WHERE suffix(form, 'ied') AND length(form) - 3 >= 3
+  UNION ALL SELECT form, 4 AS rule, substr(form, 1, length(form) - 2) || '' AS lemma FROM vocab WHERE suffix(form, 'ed') AND length(form) - 2 >= 3
+  UNION ALL SELECT form, 5 AS rule, substr(form, 1, length(form) - 2) || 'e' AS lemma FROM vocab WHERE suffix(form, 'ed') AND length(form) - 2 >= 3
+  UNION ALL SELECT form, 6 AS rule, substr(form, 1, length(form) - 3) || '' AS lemma FROM vocab WHERE suffix(form, 'ing') AND length(form) - 3 >= 3
+  UNION ALL SELECT form, 7 AS rule, substr(form, 1, length(form) - 3) || 'e' AS lemma FROM vocab WHERE suffix(form, 'ing') AND length(form) - 3 >= 3
+  UNION ALL SELECT form, 8 AS rule, substr(form, 1, length(form) - 2) || '' AS lemma FROM vocab WHERE suffix(form, 'er') AND length(form) - 2 >= 3
+  UNION ALL SELECT form, 9 AS rule, substr(form, 1, length(form) - 3) || '' AS lemma FROM vocab WHERE suffix(form, 'est') AND length(form) - 3 >= 3),
+best AS (
+  SELECT form, arg_min(lemma, rule) AS lemma FROM cand WHERE lemma IN (SELECT form FROM vocab) GROUP BY form),
+pos AS (SELECT line_no, label, unnest(tokens) AS form, unnest(range(len(tokens))) AS i FROM t),
+mapped AS (SELECT pos.line_no, pos.label, pos.i, coalesce(best.lemma, pos.form) AS lemma FROM pos LEFT JOIN best USING (form))
+SELECT t.line_no, t.label, coalesce(list(m.lemma ORDER BY m.i) FILTER (WHERE m.lemma IS NOT NULL), []) AS lemmas
+FROM t LEFT JOIN mapped m USING (line_no) GROUP BY t.line_no, t.label
