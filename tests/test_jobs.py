@@ -46,3 +46,9 @@ def test_load_ratings_writes_clean_rows_only(spark, data_dir):
     clean = ratings.load_ratings_job(spark, data_dir)
     assert clean.where(~F.col("rating").between(1, 5)).count() == 0
     assert clean.count() == clean.distinct().count()
+
+
+def test_job_table_lists_every_plan_function():
+    from sparkworks.jobs import JOBS
+    assert len(JOBS) == len(set(JOBS.values())) >= 70
+    assert all(callable(f) for f in JOBS.values())
