@@ -14,7 +14,7 @@ def spark():
     from sparkworks.session import build_session
     checkpoints = tempfile.mkdtemp(prefix="sparkworks-test-")
     session = build_session("local[*]", "sparkworks-tests", 8,
-                            extra={"spark.checkpoint.dir": checkpoints})
+                            extra={"spark.checkpoint.dir": checkpoints, "spark.driver.memory": "8g"})
     yield session
     session.stop()
 
