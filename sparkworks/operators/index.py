@@ -32,13 +32,15 @@ def _frozen(df: DataFrame, partitions: int, keys: list[Column]) -> DataFrame:
 
     The input is persisted while the range bounds are sampled and the checkpoint is
     written, so upstream work runs once; it is released as soon as the checkpoint
-    holds the rows.
+    holds the rows. An input the caller cached stays cached.
     """
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    owned = not df.is_cached
+    source = df.persist(StorageLevel.MEMORY_AND_DISK) if owned else df
     try:
         return source.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
     finally:
-        source.unpersist()
+        if owned:
+            source.unpersist()
 
 
 def with_index(df: DataFrame, order: Sequence[str | Column], index_col: str = "idx",

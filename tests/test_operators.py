@@ -416,3 +416,11 @@ def test_group_index_splits_a_hot_group(spark):
     for members in by_group.values():
         members.sort()
         assert [i for _, i in members] == list(range(len(members)))
+
+
+def test_index_keeps_a_callers_cache(spark):
+    df = spark.range(0, 50).withColumnRenamed("id", "v").cache()
+    df.count()
+    assert with_index(df, ["v"]).count() == 50
+    assert df.is_cached
+    df.unpersist()
