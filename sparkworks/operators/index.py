@@ -51,6 +51,15 @@ def with_index(df: DataFrame, order: Sequence[str | Column], index_col: str = "i
     order column are interchangeable. The call runs two small jobs (range sampling
     and the checkpoint) and returns a lazily indexed DataFrame.
     """
+    return with_index_and_count(df, order, index_col, partitions)[0]
+
+
+def with_index_and_count(df: DataFrame, order: Sequence[str | Column], index_col: str = "idx",
+                         partitions: int | None = None) -> tuple[DataFrame, int]:
+    """``with_index`` plus the row count, read from the checkpointed rows.
+
+    The count scans the checkpoint, so the input's upstream work is not repeated.
+    """
     spark = df.sparkSession
     checkpoint_root(spark)
     order_cols = [_as_column(c) for c in order]
@@ -63,11 +72,13 @@ def with_index(df: DataFrame, order: Sequence[str | Column], index_col: str = "i
     )
     sizes = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
-    indexed = located.join(F.broadcast(offsets), "_part")
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"),
+                           "_n").cache()
+    total = offsets.agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0]
+    indexed = located.join(F.broadcast(offsets.drop("_n")), "_part")
     position = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), _POSITION_BITS)
     return indexed.select(*[F.col(c) for c in df.columns],
-                          (F.col("_offset") + position).alias(index_col))
+                          (F.col("_offset") + position).alias(index_col)), int(total)
 
 
 def with_group_index(df: DataFrame, group: Sequence[str], order: Sequence[str | Column],

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkworks.functions.draws import keyed_draw
-from sparkworks.operators.index import with_group_index, with_index
+from sparkworks.operators.index import with_group_index, with_index, with_index_and_count
 
 
 def sample_rows(df: DataFrame, key: str | Column, fraction: float = 0.2, seed: str | int = 0) -> DataFrame:
@@ -54,8 +54,7 @@ def random_split(df: DataFrame, key: str | Column, weights: Sequence[float] = (0
 
 def k_fold(df: DataFrame, order: Sequence[str | Column], k: int = 5, fold_col: str = "fold") -> DataFrame:
     """Fold ``i`` (1-based) is the ``i``-th contiguous block of ``order``: ``floor(idx * k / N) + 1``."""
-    total = df.count()
-    indexed = with_index(df, order, "_idx")
+    indexed, total = with_index_and_count(df, order, "_idx")
     fold = (F.floor(F.col("_idx") * F.lit(k) / F.lit(max(total, 1))) + 1).cast("int")
     return indexed.withColumn(fold_col, fold).drop("_idx")
 
