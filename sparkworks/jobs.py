@@ -49,6 +49,7 @@ JOBS: dict[str, Job] = {
     "review_classifier": reviews.review_classifier,
     "review_classifier_bayes": reviews.review_classifier_bayes,
     "review_classifier_svm": reviews.review_classifier_svm,
+    "lexicon_coverage": reviews.lexicon_coverage,
     # mail
     "parse_mail_vectors": mail.parse_mail_vectors,
     "spam_nb_parameters": mail.spam_nb_parameters,

@@ -16,7 +16,8 @@ from sparkworks.functions.text import (URL_PATTERN, EMAIL_PATTERN, alpha_tokens,
 from sparkworks.operators.classify import classify_texts, hashed_term_counts
 from sparkworks.operators.evaluation import binary_metrics, confusion_matrix
 from sparkworks.operators.splits import sample_rows, train_test_split
-from sparkworks.operators.text import (corpus_lemmas, frequent_words as keep_frequent, l2_normalize, lemmatize,
+from sparkworks.operators.sizing import broadcast_if_small
+from sparkworks.operators.text import (MAX_LEXICON_BROADCAST, corpus_lemmas, frequent_words as keep_frequent, l2_normalize, lemmatize,
                                        rank_by_count, sentiment_scores, term_frequencies, tf_idf, word_count)
 from sparkworks.session import scratch_path
 from sparkworks.sources.lexicon import load_lexicon as lexicon_pairs
@@ -197,3 +198,20 @@ def review_classifier_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_classifier_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review sentiment with a linear support vector machine (hinge loss, 100 iterations)."""
     return _review_classifier(spark, data_dir, LinearSVC(maxIter=100), "review_classifier_svm")
+
+
+def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per text source (parsed reviews, distinct posts): tokens, tokens the lexicon scores
+    positive or negative, and the matched share; a check of a lexicon before scoring."""
+    from sparkworks.plans.posts import distinct_posts, posts as post_rows
+    signs = broadcast_if_small(lexicon_signs(spark, data_dir), MAX_LEXICON_BROADCAST)
+    sources = parsed_reviews(spark, data_dir).select(F.lit("review").alias("source"), "text").unionByName(
+        distinct_posts(post_rows(spark, data_dir)).select(F.lit("post").alias("source"), "text"))
+    tokens = sources.select("source", F.explode(alpha_tokens(F.col("text"))).alias("word"))
+    counted = tokens.join(signs, "word", "left").groupBy("source").agg(
+        F.count(F.lit(1)).alias("tokens"),
+        F.count_if(F.col("sign") == 1).alias("positive_tokens"),
+        F.count_if(F.col("sign") == -1).alias("negative_tokens"))
+    return counted.select("source", "tokens", "positive_tokens", "negative_tokens",
+                          F.when(F.col("tokens") > 0, (F.col("positive_tokens") + F.col("negative_tokens"))
+                                 / F.col("tokens")).alias("coverage"))

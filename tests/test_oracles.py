@@ -39,6 +39,7 @@ JOBS = {
     "review_lexicon_sentiment": reviews.review_lexicon_sentiment,
     "lexicon_confusion_matrix": reviews.lexicon_confusion_matrix,
     "lexicon_classifier_metrics": reviews.lexicon_classifier_metrics,
+    "lexicon_coverage": reviews.lexicon_coverage,
     "sample_reviews": reviews.sample_reviews,
     "split_reviews": reviews.split_reviews,
     "parse_mail_vectors": mail.parse_mail_vectors,
