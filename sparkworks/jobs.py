@@ -50,6 +50,7 @@ JOBS: dict[str, Job] = {
     "review_classifier_bayes": reviews.review_classifier_bayes,
     "review_classifier_svm": reviews.review_classifier_svm,
     "lexicon_coverage": reviews.lexicon_coverage,
+    "review_classifier_cleaned": reviews.review_classifier_cleaned,
     # mail
     "parse_mail_vectors": mail.parse_mail_vectors,
     "spam_nb_parameters": mail.spam_nb_parameters,

@@ -215,3 +215,10 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("source", "tokens", "positive_tokens", "negative_tokens",
                           F.when(F.col("tokens") > 0, (F.col("positive_tokens") + F.col("negative_tokens"))
                                  / F.col("tokens")).alias("coverage"))
+
+
+def review_classifier_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logistic-regression review job on normalised text (placeholders for emoticons,
+    URLs, e-mails, currency and numbers), to measure what cleaning changes."""
+    return _review_classifier(spark, data_dir, LogisticRegression(maxIter=100, fitIntercept=False, regParam=0.0),
+                              "review_classifier_cleaned", clean=True)

@@ -102,7 +102,7 @@ def test_spam_job(spark, data_dir):
 
 
 @pytest.mark.parametrize("job", [reviews.review_classifier, reviews.review_classifier_bayes,
-                                 reviews.review_classifier_svm])
+                                 reviews.review_classifier_svm, reviews.review_classifier_cleaned])
 def test_review_classifier_laws(spark, data_dir, job):
     out = job(spark, data_dir).first()
     base = reviews.review_classifier(spark, data_dir).first()
