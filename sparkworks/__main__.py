@@ -14,6 +14,15 @@ from sparkworks.jobs import JOBS
 from sparkworks.session import build_session
 
 
+def run(spark, job: str, data_dir: str, out: str | None = None, show: int = 20) -> None:
+    """Run ``job`` over ``data_dir``; write Parquet to ``out`` or print ``show`` rows."""
+    result = JOBS[job](spark, data_dir)
+    if out:
+        result.write.mode("overwrite").parquet(out)
+    else:
+        result.show(show, truncate=80)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="sparkworks", description="Run a named job over a folder of tables.")
     parser.add_argument("job", choices=sorted(JOBS))
@@ -23,12 +32,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default="local[*]")
     args = parser.parse_args(argv)
     spark = build_session(args.master, f"sparkworks-{args.job}")
-    result = JOBS[args.job](spark, args.data_dir)
-    if args.out:
-        result.write.mode("overwrite").parquet(args.out)
-    else:
-        result.show(args.show, truncate=80)
-    spark.stop()
+    try:
+        run(spark, args.job, args.data_dir, args.out, args.show)
+    finally:
+        spark.stop()
 
 
 if __name__ == "__main__":

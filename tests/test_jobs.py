@@ -52,3 +52,11 @@ def test_job_table_lists_every_plan_function():
     from sparkworks.jobs import JOBS
     assert len(JOBS) == len(set(JOBS.values())) >= 70
     assert all(callable(f) for f in JOBS.values())
+
+
+def test_command_line_runner_writes_parquet(spark, data_dir):
+    import tempfile
+    from sparkworks.__main__ import run
+    out = tempfile.mkdtemp(prefix="cli-") + "/net_sales"
+    run(spark, "net_sales", data_dir, out=out)
+    assert spark.read.parquet(out).count() == spark.read.parquet(f"{data_dir}/patrons.parquet").count()
