@@ -106,8 +106,8 @@ def build_sentiment(spark: SparkSession, data_dir: str, sink: str | None = None,
     each micro-batch joins its new posts against it.
     """
     sink, checkpoint = _locations(spark, "post_sentiment", sink, checkpoint)
-    signs = word_signs(read_table(spark, data_dir, "lexicon")).cache()
-    signs = broadcast_if_small(signs, MAX_LEXICON_BROADCAST)
+    cached_signs = word_signs(read_table(spark, data_dir, "lexicon")).cache()
+    signs = broadcast_if_small(cached_signs, MAX_LEXICON_BROADCAST)
     posts = post_stream(spark, data_dir, file_glob, max_files_per_trigger)
     fresh = posts.select("post_id", "account_id", "created_at", "text").dropDuplicates(["post_id"])
 
@@ -119,7 +119,7 @@ def build_sentiment(spark: SparkSession, data_dir: str, sink: str | None = None,
 
     table = BatchTable(sink, SCORED_SCHEMA)
     job = StreamJob(fresh.writeStream.outputMode("append").foreachBatch(table.writer(score)), checkpoint, table)
-    job.cached.append(signs)
+    job.cached.append(cached_signs)
     return job
 
 

@@ -109,3 +109,11 @@ def test_integer_stream_windows(spark):
     filled = {int((r["window_end"] - epoch).total_seconds()): r["n"]
               for r in with_empty_windows(sparse, "2 seconds").collect()}
     assert filled[4] == 0 and len(filled) == 7
+
+
+def test_sentiment_job_releases_its_lexicon(spark, feed):
+    job = streams.build_sentiment(spark, str(feed), file_glob="posts-*.parquet")
+    cached = job.cached[0]
+    assert cached.is_cached
+    job.run_available().release()
+    assert not cached.is_cached
