@@ -60,3 +60,46 @@ def test_command_line_runner_writes_parquet(spark, data_dir):
     out = tempfile.mkdtemp(prefix="cli-") + "/net_sales"
     run(spark, "net_sales", data_dir, out=out)
     assert spark.read.parquet(out).count() == spark.read.parquet(f"{data_dir}/patrons.parquet").count()
+
+
+@pytest.fixture(scope="module")
+def tiny_graph(spark):
+    """A folder with small accounts and follows tables holding the graph's edge cases."""
+    import datetime as dt
+    import tempfile
+    folder = tempfile.mkdtemp(prefix="graph-")
+    t = dt.datetime(2024, 1, 1)
+    # Handles and ages made up for the test: 10 and 11 tie as oldest followers of 12,
+    # 13 is isolated, 14 follows itself, 99 has no account row.
+    accounts = [(10, "a", 40, t), (11, "b", 40, t), (12, "c", 30, t), (13, "d", 31, t), (14, "e", None, t)]
+    follows = [(10, 12, 3, t), (11, 12, 9, t), (11, 12, 9, t), (14, 14, None, t), (12, 99, 6, t), (12, 10, 2, t)]
+    spark.createDataFrame(accounts, "account_id long, handle string, age int, joined_at timestamp").write.parquet(
+        f"{folder}/accounts.parquet")
+    spark.createDataFrame(follows, "src long, dst long, weight int, followed_at timestamp").write.parquet(
+        f"{folder}/follows.parquet")
+    return folder
+
+
+def test_graph_jobs_on_edge_cases(spark, tiny_graph):
+    from sparkworks.plans import social
+    older = {r["account_id"] for r in social.older_accounts(spark, tiny_graph).collect()}
+    assert older == {10, 11, 13}
+    adult_edges = sorted((r["src"], r["dst"]) for r in social.adult_subgraph_edges(spark, tiny_graph).collect())
+    assert adult_edges == [(10, 12), (11, 12), (11, 12), (12, 10)]
+    report = {r["account_id"]: r for r in social.social_graph_report(spark, tiny_graph).collect()}
+    assert report[12]["oldest_follower_id"] == 10 and report[12]["oldest_follower_age"] == 40
+    assert report[12]["mean_follower_age"] == 40.0 and report[12]["in_degree"] == 3
+    assert report[13]["balanced"] and report[13]["oldest_follower_id"] is None
+    assert report[14]["in_degree"] == 1 and report[14]["out_degree"] == 1 and report[14]["mean_follower_age"] is None
+    triplets = social.follow_triplets(spark, tiny_graph).collect()
+    assert len(triplets) == 6
+    unknown = [r for r in triplets if r["dst"] == 99][0]
+    assert unknown["dst_handle"] is None and unknown["src_handle"] == "c"
+    comps = {r["id"]: (r["component"], r["size"]) for r in social.account_components(spark, tiny_graph).collect()}
+    assert comps == {10: (10, 4), 11: (10, 4), 12: (10, 4), 99: (10, 4), 13: (13, 1), 14: (14, 1)}
+    adult = {r["account_id"]: r["component"] for r in social.adult_components(spark, tiny_graph).collect()}
+    assert adult == {10: 10, 11: 10, 12: 10, 13: 13}
+    mutual = sorted((r["src"], r["dst"]) for r in social.mutual_follows(spark, tiny_graph).collect())
+    assert mutual == [(10, 12), (12, 10), (14, 14)]
+    one_way = sorted((r["src"], r["dst"]) for r in social.one_way_follows(spark, tiny_graph).collect())
+    assert one_way == [(11, 12), (11, 12), (12, 99)]
