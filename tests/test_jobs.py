@@ -103,3 +103,22 @@ def test_graph_jobs_on_edge_cases(spark, tiny_graph):
     assert mutual == [(10, 12), (12, 10), (14, 14)]
     one_way = sorted((r["src"], r["dst"]) for r in social.one_way_follows(spark, tiny_graph).collect())
     assert one_way == [(11, 12), (11, 12), (12, 99)]
+
+
+ALL_PAIR_SCORING = {"recommend_for_all", "movie_recommender", "als_mean_average_precision"}
+
+
+def test_plans_have_no_cross_joins_or_python_udfs(spark):
+    import contextlib
+    import io
+    from sparkworks.jobs import JOBS
+    data_dir = scale_dir("sf0.001")
+    for name, job in JOBS.items():
+        buffer = io.StringIO()
+        with contextlib.redirect_stdout(buffer):
+            job(spark, data_dir).explain(mode="formatted")
+        plan = buffer.getvalue()
+        for banned in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin"):
+            assert banned not in plan, f"{name}: {banned}"
+        if name not in ALL_PAIR_SCORING:
+            assert "CartesianProduct" not in plan, name
