@@ -28,6 +28,7 @@ JOBS: dict[str, Job] = {
     "popularity_mean_average_precision": ratings.popularity_mean_average_precision,
     "rating_holdout_splits": ratings.rating_holdout_splits,
     "rating_kfold_splits": ratings.rating_kfold_splits,
+    "rating_holdout_splits_second": ratings.rating_holdout_splits_second,
     "rating_partition_profile": ratings.rating_partition_profile,
     # reviews and lexicon
     "parse_labeled_reviews": reviews.parse_labeled_reviews,

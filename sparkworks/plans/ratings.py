@@ -220,3 +220,8 @@ def rating_partition_profile(spark: SparkSession, data_dir: str, partitions: int
     """
     by_film = repartition_rows(clean_ratings(spark, data_dir), partitions, "item_id")
     return partition_profile(by_film, "item_id", partitions)
+
+
+def rating_holdout_splits_second(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second per-user holdout: each rater's ratings 11 to 20 in time go to test."""
+    return rating_holdout_splits(spark, data_dir, start=11, stop=20)

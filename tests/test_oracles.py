@@ -26,6 +26,7 @@ JOBS = {
     "popularity_mean_average_precision": ratings.popularity_mean_average_precision,
     "rating_holdout_splits": ratings.rating_holdout_splits,
     "rating_kfold_splits": ratings.rating_kfold_splits,
+    "rating_holdout_splits_second": ratings.rating_holdout_splits_second,
     "parse_labeled_reviews": reviews.parse_labeled_reviews,
     "frequent_words": reviews.frequent_words,
     "clean_review_text": reviews.clean_review_text,
