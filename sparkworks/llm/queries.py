@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkworks.llm import packing, quality, sharding, simhash, token_files, vector_search
+from sparkworks.llm import (
+    decontamination, line_dedup, packing, quality, sharding, simhash, token_files, vector_search)
 from sparkworks.session import scratch_path
 from sparkworks.sources.tables import read_table
 
@@ -70,3 +71,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = quality.quality_scores(docs, trusted)
     return scores.select(F.col("id").alias("doc_id"), _held_out("id").alias("held_out"), "score",
                          (F.col("score") >= ACCEPTED_SCORE).cast("int").alias("predicted"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every overlap of a document with a benchmark item."""
+    found = decontamination.benchmark_overlaps(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.withColumnsRenamed({"id": "doc_id", "item": "item_id"})
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, each group of like lines kept once."""
+    return line_dedup.drop_repeated_lines(read_table(spark, data_dir, "documents")).select("doc_id", "text")
