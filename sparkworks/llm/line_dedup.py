@@ -91,8 +91,9 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     repeated = repeated_lines(docs, id_col, text_col, min_similarity).select(
         F.col("id").alias(id_col), F.struct("places").alias("__repeated"))
-    lines = F.split(F.col(text_col), "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__repeated.places"))
-    text = F.when(F.col("__repeated").isNull(), F.col(text_col)).otherwise(
-        F.array_join(F.transform(left, lambda k: F.get(lines, k)), "\n"))
+    standing = lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__repeated.places"))
+    # An array of one text, so that it is split once and not for every line.
+    rebuilt = F.transform(F.array(F.split(F.col(text_col), "\n")), lambda lines: F.array_join(
+        F.transform(standing(lines), lambda k: F.get(lines, k)), "\n"))
+    text = F.when(F.col("__repeated").isNull(), F.col(text_col)).otherwise(F.get(rebuilt, F.lit(0)))
     return docs.join(repeated, id_col, "left").withColumn(text_col, text).select(*docs.columns)
