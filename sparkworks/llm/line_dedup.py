@@ -3,10 +3,10 @@
 A line is compared by its character shingles: the 20 characters from the start of each word, in lower
 case. Two lines are alike if their sets of shingles have a Jaccard similarity of 0.8 or more.
 
-* Signature: the four smallest shingle hashes of a line (bottom-k MinHash).
-* Bands: every pair out of the four. Lines as alike as 0.8 share a pair in 97 of 100 cases, at 0.9 nearly
-  always. In each band a line is compared with the first and with the one before it, ordered by
-  signature, so work grows with the lines and not with the square of a band.
+* Signature: the five smallest shingle hashes of a line (bottom-k MinHash).
+* Bands: every pair out of the five. Lines as alike as 0.8 share a pair in 99 of 100 cases, at 0.9 nearly
+  always. In each band a line is compared with the first and with the three before it, ordered by
+  signature, so small bands are compared in full and work never grows with the square of a band.
 * Verification: exact Jaccard similarity of the whole sets.
 * Components of verified links keep their first line, by document id and place.
 
@@ -25,7 +25,8 @@ from sparkworks.operators.sizing import broadcast_if_small
 
 SHINGLE_CHARACTERS = 20
 MIN_SIMILARITY = 0.8
-SIGNATURE = 4
+SIGNATURE = 5
+NEIGHBOURS = 3  # lines before it in a band that a line is compared with, besides the first
 
 
 def _shingles(line: Column) -> Column:
@@ -57,8 +58,11 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     band = Window.partitionBy("band").orderBy("order", "line")
     banded = distinct.select("line", F.xxhash64("signature").alias("order"), F.explode(_bands("signature")).alias("band"))
-    near = banded.select("line", F.first("line").over(band).alias("first"), F.lag("line").over(band).alias("previous"))
-    neighbours = near.select("line", F.explode(F.array_distinct(F.array("first", "previous"))).alias("other"))
+    near = {"first": F.first("line").over(band)} | {
+        f"before{k}": F.lag("line", k).over(band) for k in range(1, NEIGHBOURS + 1)}
+    neighbours = banded.select("line", *[c.alias(n) for n, c in near.items()]).where(
+        (F.col("first") != F.col("line")) | F.col("before1").isNotNull()).select(
+        "line", F.explode(F.array_distinct(F.array(*near))).alias("other"))
     pairs = stored(neighbours.where(F.col("line") != F.col("other")).select(
         F.greatest("line", "other").alias("src"), F.least("line", "other").alias("dst")).distinct(), "line-pairs")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkworks.llm import (
-    decontamination, line_dedup, packing, quality, sharding, simhash, token_files, vector_search)
+    decontamination, html_text, line_dedup, packing, quality, sharding, simhash, token_files, vector_search)
 from sparkworks.session import scratch_path
 from sparkworks.sources.tables import read_table
 
@@ -82,3 +82,9 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, each group of like lines kept once."""
     return line_dedup.drop_repeated_lines(read_table(spark, data_dir, "documents")).select("doc_id", "text")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    return html_text.main_text(read_table(spark, data_dir, "pages")).withColumn(
+        "n_chars", F.char_length("text").cast("long"))
