@@ -64,11 +64,15 @@ def _held_out(doc_id: str) -> F.Column:
     return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
 
 
+def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids of the documents labelled good, without the held-out part."""
+    labels = read_table(spark, data_dir, "labels")
+    return labels.where((F.col("quality") == 1) & ~_held_out("doc_id")).select("doc_id")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document, learnt from the labelled good ones outside the held-out part."""
-    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-    trusted = labels.where((F.col("quality") == 1) & ~_held_out("doc_id"))
-    scores = quality.quality_scores(docs, trusted)
+    scores = quality.quality_scores(read_table(spark, data_dir, "documents"), trusted_documents(spark, data_dir))
     return scores.select(F.col("id").alias("doc_id"), _held_out("id").alias("held_out"), "score",
                          (F.col("score") >= ACCEPTED_SCORE).cast("int").alias("predicted"))
 
