@@ -27,7 +27,8 @@ from sparkworks.llm.storage import stored
 
 SAMPLE_ROWS = 20_000  # positives, and as many unlabelled texts, that a model is fitted on
 BINS = 12
-_STEPS, _RATE, _DECAY = 1_500, 0.05, 1e-3
+_STEPS, _RATE, _DECAY = 400, 0.1, 1e-3
+_CERTAIN = 1 - 1e-6
 
 _KINDS = {"upper": range(65, 91), "lower": range(97, 123), "digit": range(48, 58), "space": (32, 9, 13), "line": (10,),
           "stop": b".,;:", "call": b"!?", "quote": b"'\"()-", "beyond_ascii": range(128, 256)}
@@ -74,7 +75,7 @@ class QualityModel:
 def _binned(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
     places = np.stack([np.searchsorted(e, f, side="right") for e, f in zip(edges, features.T)], axis=1)
     width = edges.shape[1] + 1
-    onehot = np.zeros((len(features), edges.shape[0] * width + 1))
+    onehot = np.zeros((len(features), edges.shape[0] * width + 1), dtype=np.float32)
     np.put_along_axis(onehot, places + width * np.arange(edges.shape[0]), 1.0, axis=1)
     onehot[:, -1] = 1.0
     return onehot
@@ -82,16 +83,17 @@ def _binned(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
 
 def _descend(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
     """Weights of least non-negative risk under the logistic loss."""
-    weights, mean, square = np.zeros(positive.shape[1]), 0.0, 0.0
+    weights, mean, square = np.zeros(positive.shape[1], dtype=np.float32), 0.0, 0.0
     chance = lambda x: 1 / (1 + np.exp(-(x @ weights)))
     for step in range(1, _STEPS + 1):
         p, u = chance(positive), chance(unlabelled)
-        as_negative = -np.log1p(-np.minimum(u, 1 - 1e-9)).mean() + prior * np.log1p(-np.minimum(p, 1 - 1e-9)).mean()
+        as_negative = -np.log1p(-np.minimum(u, _CERTAIN)).mean() + prior * np.log1p(-np.minimum(p, _CERTAIN)).mean()
         negative = unlabelled.T @ u / len(u) - prior * positive.T @ p / len(p)
         gradient = prior * positive.T @ (p - 1) / len(p) + negative if as_negative >= 0 else -negative
         gradient += _DECAY * weights
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient ** 2
-        weights -= _RATE * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
+        change = _RATE * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
+        weights -= change.astype(np.float32)
     return weights
 
 
