@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 
 from sparkworks.session import checkpoint_root
 
-MAX_COMPONENT_ROUNDS = 200
-
 
 def vertex_ids(vertices: DataFrame, edges: DataFrame, id_col: str = "id") -> DataFrame:
     """Every id of the vertex table or at either end of an edge, once: ``(id)``."""
@@ -137,8 +135,7 @@ def _converged(e: DataFrame) -> bool:
     return chained == 0
 
 
-def connected_components(ids: DataFrame, edges: DataFrame, id_col: str = "id",
-                         max_rounds: int = MAX_COMPONENT_ROUNDS) -> DataFrame:
+def connected_components(ids: DataFrame, edges: DataFrame, id_col: str = "id") -> DataFrame:
     """``(id, component)``: the smallest id of each vertex's weakly connected component.
 
     ``ids`` lists every vertex (isolated ones become their own component); edges may
@@ -146,12 +143,8 @@ def connected_components(ids: DataFrame, edges: DataFrame, id_col: str = "id",
     """
     checkpoint_root(edges.sparkSession)
     e = _undirected(edges).checkpoint(eager=True)
-    rounds = 0
     while not _converged(e):
-        if rounds >= max_rounds:
-            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
         e = _small_star(_large_star(e)).checkpoint(eager=True)
-        rounds += 1
     parents = e.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
     every = ids.select(F.col(id_col).alias("id")).union(
         edges.select(F.col("src").alias("id"))).union(edges.select(F.col("dst").alias("id"))).distinct()

@@ -1,8 +1,8 @@
-"""Relational building blocks: projections, filters, grouped statistics and rankings."""
+"""Relational steps that several jobs share."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,15 +10,6 @@ from pyspark.sql import functions as F
 from sparkworks.operators.index import with_group_index
 
 
-def select_columns(df: DataFrame, *cols: str | Column) -> DataFrame:
-    return df.select(*cols)
-
-
-def computed_column(df: DataFrame, expr: Column, alias: str) -> DataFrame:
-    """Only the computed column."""
-    return df.select(expr.alias(alias))
-
-
 def append_column(df: DataFrame, expr: Column, alias: str) -> DataFrame:
     """All columns plus a computed one."""
     return df.select("*", expr.alias(alias))
@@ -29,68 +20,6 @@ def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
     return df.where(F.col(column) == F.lit(value))
 
 
-def filter_compare(df: DataFrame, predicate: Column) -> DataFrame:
-    return df.where(predicate)
-
-
-def key_lookup(df: DataFrame, key: str, value) -> DataFrame:
-    """All rows of one key; the equality reaches the Parquet scan as a pushed filter."""
-    return df.where(F.col(key) == F.lit(value))
-
-
-def row_count(df: DataFrame, alias: str = "n") -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias(alias))
-
-
-def group_count(df: DataFrame, key: str | Column, alias: str = "n") -> DataFrame:
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias(alias))
-
-
-def group_max(df: DataFrame, key: str | Column, column: str, alias: str | None = None) -> DataFrame:
-    return df.groupBy(key).agg(F.max(column).alias(alias or f"max_{column}"))
-
-
-def group_stddev(df: DataFrame, key: str | Column, column: str, alias: str | None = None) -> DataFrame:
-    """Population standard deviation per group (divided by the count)."""
-    return df.groupBy(key).agg(F.stddev_pop(column).alias(alias or f"stddev_{column}"))
-
-
-def group_by_expr(df: DataFrame, key_expr: Column, key_alias: str, value: str,
-                  values_alias: str = "values") -> DataFrame:
-    """Members per computed key, as a sorted list, with the group size."""
-    return df.groupBy(key_expr.alias(key_alias)).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sort_array(F.collect_list(value)).alias(values_alias))
-
-
-def global_min_max(df: DataFrame, column: str) -> DataFrame:
-    """Smallest and largest value; null for empty input instead of an error."""
-    return df.agg(F.min(column).alias(f"min_{column}"), F.max(column).alias(f"max_{column}"))
-
-
-def global_mean(df: DataFrame, column: str) -> DataFrame:
-    return df.agg(F.sum(column).alias(f"sum_{column}"), F.avg(column).alias(f"mean_{column}"))
-
-
-def top_k(df: DataFrame, order: Sequence[Column], k: int = 10, rank_col: str = "rank") -> DataFrame:
-    """The first ``k`` rows in ``order`` with a 1-based rank (planned as a bounded top-k)."""
-    top = df.orderBy(*order).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias(rank_col), "*")
-
-
-def top_k_offset(df: DataFrame, order: Sequence[Column], k: int = 10, skip: int = 1) -> DataFrame:
-    """Rows ranked ``skip + 1`` to ``skip + k``."""
-    return df.orderBy(*order).offset(skip).limit(k)
-
-
-def limit_rows(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
-    return df.orderBy(*order).limit(n)
-
-
-def sort_by_keys(df: DataFrame, *keys: str) -> DataFrame:
-    return df.orderBy(*keys)
-
-
 def rank_within_group(df: DataFrame, key: str | Sequence[str], order: Sequence[Column],
                       k: int | None = None, rank_col: str = "rank") -> DataFrame:
     """1-based rank of each row inside its group; with ``k``, only ranks up to ``k``.
@@ -102,36 +31,3 @@ def rank_within_group(df: DataFrame, key: str | Sequence[str], order: Sequence[C
     w = Window.partitionBy(*keys).orderBy(*order)
     ranked = df.withColumn(rank_col, F.row_number().over(w).cast("int"))
     return ranked.where(F.col(rank_col) <= k) if k is not None else ranked
-
-
-def running_count(df: DataFrame, key: str, order: Sequence[Column], alias: str = "seq") -> DataFrame:
-    """1-based position of each row among the rows of its key.
-
-    Computed with a grouped index, so a key holding a large share of all rows is
-    numbered by many tasks instead of one window partition.
-    """
-    indexed = with_group_index(df, [key], order, "_pos")
-    return indexed.withColumn(alias, (F.col("_pos") + 1).cast("int")).drop("_pos")
-
-
-def left_join_default(a: DataFrame, b: DataFrame, key: str | Sequence[str],
-                      defaults: dict[str, object]) -> DataFrame:
-    """Every row of ``a`` with ``b``'s columns, unmatched ones filled with defaults."""
-    joined = a.join(b, key, "left")
-    return joined.select(*[
-        F.coalesce(F.col(c), F.lit(defaults[c])).alias(c) if c in defaults else F.col(c)
-        for c in joined.columns])
-
-
-def lookup_titles(df: DataFrame, titles: DataFrame, key: str = "item_id",
-                  title_col: str = "title") -> DataFrame:
-    """Adds a title from a dimension table; a missing id gives a null title."""
-    return df.join(titles.select(key, title_col), key, "left")
-
-
-def apply_agg(df: DataFrame, key: str | Sequence[str], aggs: Sequence[Column]) -> DataFrame:
-    return df.groupBy(key).agg(*aggs)
-
-
-def stats_by(df: DataFrame, key: str, funcs: dict[str, Callable[[Column], Column]], column: str) -> DataFrame:
-    return df.groupBy(key).agg(*[f(F.col(column)).alias(name) for name, f in funcs.items()])

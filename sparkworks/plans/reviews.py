@@ -23,7 +23,7 @@ from sparkworks.session import scratch_path
 from sparkworks.sources.lexicon import load_lexicon as lexicon_pairs
 from sparkworks.sources.lexicon import word_signs
 from sparkworks.sources.reviews import parse_labeled_lines, parse_labeled_reviews as parse_with_quarantine
-from sparkworks.sources.tables import read_table, spread_for_cpu
+from sparkworks.sources.tables import read_table
 
 SAMPLE_FRACTION = 0.2
 SPLIT_WEIGHTS = (0.6, 0.4)
@@ -31,8 +31,8 @@ SPLIT_SEED = 11
 
 
 def review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw dump as ``(line_no, line)``, spread over the cores for the text work."""
-    return spread_for_cpu(read_table(spark, data_dir, "review_lines").select("line_no", "line"))
+    """The raw dump as ``(line_no, line)``."""
+    return read_table(spark, data_dir, "review_lines").select("line_no", "line")
 
 
 def parsed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,12 +22,14 @@ ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSta
 
 
 def build_session(master: str = "local[*]", app_name: str = "sparkworks",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session with the settings these jobs assume: UTC, AQE, RocksDB stream state, no UI."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """A session with the settings these jobs assume: UTC, AQE, RocksDB stream state, no UI.
+
+    Without ``shuffle_partitions`` the cluster's own setting holds.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -37,6 +39,8 @@ def build_session(master: str = "local[*]", app_name: str = "sparkworks",
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -60,7 +64,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             f"set {_CHECKPOINT_KEY} to a folder shared by all executors; "
             "checkpoints and job tables are written there")
     folder = tempfile.mkdtemp(prefix="sparkworks-")
-    spark.conf.set(_CHECKPOINT_KEY, folder)
     sc.setCheckpointDir(folder)
     return folder
 

@@ -14,19 +14,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# One field: a quoted run (escapes allowed inside) or an unquoted run without tab or quote.
-FIELD_PATTERN = r'"(?:[^"\\]++|\\[\s\S])*+"|[^\t"]*+'
+# One field: a quoted run or an unquoted one without tab or bare quote; either may hold escapes.
+FIELD_PATTERN = r'"(?:[^"\\]++|\\[\s\S])*+"|(?:[^\t"\\]++|\\["\\]?+)*+'
 LINE_PATTERN = r"\A(" + FIELD_PATTERN + r")\t(" + FIELD_PATTERN + r")\t(" + FIELD_PATTERN + r")\z"
 HEAD_PATTERN = r"\A(" + FIELD_PATTERN + r")\t(" + FIELD_PATTERN + r")\t"
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
 def _unquote(name: str) -> F.Column:
-    """Remove enclosing quotes and resolve escaped quotes and backslashes of a quoted field."""
+    """Remove enclosing quotes and resolve escaped quotes and backslashes."""
     field = F.col(name)
-    inner = F.expr(f"substring({name}, 2, length({name}) - 2)")
-    resolved = F.regexp_replace(inner, r'\\(["\\])', "$1")
-    return F.when(field.startswith('"'), resolved).otherwise(field)
+    inner = F.when(field.startswith('"'), F.expr(f"substring({name}, 2, length({name}) - 2)")).otherwise(field)
+    return F.regexp_replace(inner, r'\\(["\\])', "$1")
 
 
 def split_labeled_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -52,6 +51,9 @@ def split_labeled_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(F.col("_ok") & F.col("_label").rlike(INTEGER_PATTERN),
                F.expr("try_cast(_label AS INT)")).alias("label"),
     )
+    # Filters on the label stop at the generator; below it they would parse each line again.
+    record = F.inline(F.array(F.struct("line_no", "line", "id", "text", "label")))
+    staged = staged.select(record)
     parsed = staged.where(F.col("label").isNotNull()).select("line_no", "id", "label", "text")
     rejected = staged.where(F.col("label").isNull()).select(
         "line_no", "line", F.lit("malformed line").alias("reason"))

@@ -38,15 +38,3 @@ RATINGS_SCHEMA = T.StructType([
     T.StructField("rating", T.DoubleType()),
     T.StructField("rated_at", T.TimestampType()),
 ])
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over the session's parallelism when the scan yields fewer partitions.
-
-    Regular-expression work on long texts is CPU-bound per row. A small table stored
-    as one row group scans as a single partition, so the work would run in one task;
-    a large table already has more partitions than cores and is returned unchanged,
-    with no shuffle added.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -27,7 +27,7 @@ from sparkworks.session import scratch_path
 from sparkworks.sources.lexicon import word_signs
 from sparkworks.sources.tables import POSTS_SCHEMA, read_table
 from sparkworks.streaming.sinks import BatchTable, StreamJob
-from sparkworks.streaming.sources import post_stream
+from sparkworks.streaming.sources import FILES_PER_BATCH, post_stream
 from sparkworks.streaming.windows import sliding_window_stats
 
 POST_VALUE_COLUMNS = ["account_id", "created_at", "received_at", "lang", "text", "hashtags", "shares"]
@@ -54,8 +54,8 @@ def _locations(spark: SparkSession, name: str, sink: str | None, checkpoint: str
 
 
 def build_ingest(spark: SparkSession, data_dir: str, sink: str | None = None,
-                 checkpoint: str | None = None, file_glob: str = "posts.parquet",
-                 max_files_per_trigger: int = 1) -> StreamJob:
+                 checkpoint: str | None = None, file_glob: str | None = None,
+                 max_files_per_trigger: int = FILES_PER_BATCH) -> StreamJob:
     """Upsert the feed into a table keyed by post_id: earliest delivery, delivery count.
 
     A streaming aggregation by post_id holds each post's earliest delivery and its
@@ -80,7 +80,7 @@ def ingest_posts_stream(spark: SparkSession, data_dir: str, **options) -> DataFr
 
 def build_keyword_filter(spark: SparkSession, data_dir: str, keywords: Sequence[str] = TRACKED_KEYWORDS,
                          sink: str | None = None, checkpoint: str | None = None,
-                         file_glob: str = "posts.parquet", max_files_per_trigger: int = 1) -> StreamJob:
+                         file_glob: str | None = None, max_files_per_trigger: int = FILES_PER_BATCH) -> StreamJob:
     """Posts with a token equal to a tracked keyword (all posts when none are tracked)."""
     sink, checkpoint = _locations(spark, "post_keyword_filter", sink, checkpoint)
     posts = post_stream(spark, data_dir, file_glob, max_files_per_trigger)
@@ -98,8 +98,8 @@ def post_keyword_filter(spark: SparkSession, data_dir: str, **options) -> DataFr
 
 
 def build_sentiment(spark: SparkSession, data_dir: str, sink: str | None = None,
-                    checkpoint: str | None = None, file_glob: str = "posts.parquet",
-                    max_files_per_trigger: int = 1) -> StreamJob:
+                    checkpoint: str | None = None, file_glob: str | None = None,
+                    max_files_per_trigger: int = FILES_PER_BATCH) -> StreamJob:
     """Score each new post by the lexicon (positive minus negative tokens) and append it.
 
     The lexicon is loaded once, checked for size and cached as the signed word table;
@@ -132,7 +132,7 @@ def post_sentiment_stream(spark: SparkSession, data_dir: str, **options) -> Data
 
 def build_window_stats(spark: SparkSession, data_dir: str, length: str = "5 hours", slide: str = "2 hours",
                        sink: str | None = None, checkpoint: str | None = None,
-                       file_glob: str = "posts.parquet", max_files_per_trigger: int = 1) -> StreamJob:
+                       file_glob: str | None = None, max_files_per_trigger: int = FILES_PER_BATCH) -> StreamJob:
     """Posts per sliding event-time window, with the smallest and largest share count.
 
     Windows end on multiples of ``slide`` since the epoch. Each post counts once; windows are updated whenever posts arrive, however
@@ -155,8 +155,8 @@ def post_window_stats(spark: SparkSession, data_dir: str, **options) -> DataFram
 
 
 def build_batch_counts(spark: SparkSession, data_dir: str, sink: str | None = None,
-                       checkpoint: str | None = None, file_glob: str = "posts.parquet",
-                       max_files_per_trigger: int = 1) -> StreamJob:
+                       checkpoint: str | None = None, file_glob: str | None = None,
+                       max_files_per_trigger: int = FILES_PER_BATCH) -> StreamJob:
     """Rows in each micro-batch of the post stream: ``(batch_id, posts)``."""
     sink, checkpoint = _locations(spark, "post_batch_counts", sink, checkpoint)
     posts = post_stream(spark, data_dir, file_glob, max_files_per_trigger)

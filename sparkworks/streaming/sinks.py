@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 
-
 class BatchTable:
     """A table made of per-batch folders under ``path``."""
 
@@ -41,7 +40,9 @@ class BatchTable:
         full = T.StructType(list(self.schema.fields) + [T.StructField("batch_id", T.LongType())])
         try:
             return spark.read.schema(full).parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return spark.createDataFrame([], full)
 
     def read(self, spark: SparkSession) -> DataFrame:

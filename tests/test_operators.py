@@ -19,32 +19,20 @@ from sparkworks.operators.text import corpus_lemmas, lemmatize, sentiment_scores
 from sparkworks.sources.lexicon import load_lexicon, word_signs
 from sparkworks.sources.mail import parse_labeled_vectors
 from sparkworks.sources.reviews import parse_labeled_lines
-from sparkworks.sources.text import sequence_source, table_from_schema, table_from_tuples, values_source
+from sparkworks.sources.text import sequence_source, table_from_tuples, values_source
 
 
 def letters(spark, text):
     return values_source(spark, list(text), T.StringType(), 3)
 
 
-def test_customer_ledger_stats(spark):
-    schema = "id int, name string, sales double, discount double, state string"
-    rows = [(1, "a", 120000.0, 0.0, "AZ"), (2, "b", 410500.0, 500.0, "CA"), (3, "c", 410500.0, 200.0, "CA"),
-            (4, "d", 410500.0, 0.0, "CA"), (5, "e", 500.0, 0.0, "MA")]
-    df = table_from_schema(spark, rows, T._parse_datatype_string(schema))
+def test_ledger_net_sales_and_state_filter(spark):
+    rows = [(11, 90.5, 10.0, "TX"), (12, 300.0, 0.0, "NY"), (13, 75.0, 25.0, "NY"), (14, 42.0, 50.0, "NY"),
+            (15, None, 5.0, "TX"), (16, 1.0, 0.0, "ny")]
+    df = spark.createDataFrame(rows, "id int, sales double, discount double, state string")
     net = {r["id"]: r["net"] for r in tabular.append_column(df, F.col("sales") - F.col("discount"), "net").collect()}
-    assert net[2] == 410000 and net[3] == 410300
-    stats = df.groupBy("state").agg(F.count(F.lit(1)).alias("n"), F.max("discount").alias("mx"),
-                                    F.stddev_pop("discount").alias("sd"))
-    got = {r["state"]: r for r in stats.collect()}
-    assert got["CA"]["n"] == 3 and got["CA"]["mx"] == 500
-    assert got["CA"]["sd"] == pytest.approx(205.480467, abs=1e-6)
-    assert got["AZ"]["sd"] == 0 and got["MA"]["n"] == 1
-    assert tabular.filter_equals(df, "state", "CA").count() == 3
-
-
-def test_population_deviation_of_equal_values_is_zero(spark):
-    df = spark.createDataFrame([("x", 0.1), ("x", 0.1), ("x", 0.1)], "k string, v double")
-    assert tabular.group_stddev(df, "k", "v").first()[1] == 0.0
+    assert net == {11: 80.5, 12: 300.0, 13: 50.0, 14: -8.0, 15: None, 16: 1.0}
+    assert {r["id"] for r in tabular.filter_equals(df, "state", "NY").collect()} == {12, 13, 14}
 
 
 def test_bag_algebra(spark):
@@ -71,9 +59,6 @@ def test_numbers_and_groups(spark):
     below = numbers.where(F.col("value") < 34)
     assert below.count() == 33
     assert bags.subtract(numbers, below).count() == 67
-    parity = tabular.group_by_expr(numbers, F.when(F.col("value") % 2 == 0, "even").otherwise("odd"), "parity",
-                                   "value")
-    assert sorted(r["n"] for r in parity.collect()) == [50, 50]
     profile = splits.partition_profile(numbers, "value", 6).collect()
     assert sum(r["n"] for r in profile) == 100 and len(profile) == 6
 
@@ -128,8 +113,8 @@ def test_per_user_holdout_with_cap(spark):
     assert capped.count() == 45
 
 
-SOCIAL_VERTICES = [(1, "a", 28), (2, "b", 27), (3, "c", 65), (4, "d", 42), (5, "e", 55), (6, "f", 50)]
-SOCIAL_EDGES = [(2, 1, 7), (2, 4, 2), (3, 2, 4), (3, 6, 3), (4, 1, 1), (5, 2, 2), (5, 3, 8), (5, 6, 3)]
+SOCIAL_VERTICES = [(10, "p", 19), (20, "q", 33), (30, "r", 71), (40, "s", 46), (50, "t", 30), (60, "u", 38), (70, "v", 25)]
+SOCIAL_EDGES = [(10, 20, 6), (20, 30, 5), (30, 20, 9), (40, 50, 2), (50, 40, 12), (60, 20, 1), (70, 10, 3), (40, 70, 4)]
 
 
 @pytest.fixture(scope="module")
@@ -142,26 +127,28 @@ def social(spark):
 def test_social_degrees_and_followers(spark, social):
     v, e = social
     deg = {r["id"]: (r["in_degree"], r["out_degree"]) for r in graph.with_degrees(v, e).collect()}
-    assert deg == {1: (2, 0), 2: (2, 2), 3: (1, 2), 4: (1, 1), 5: (0, 3), 6: (2, 0)}
+    assert deg == {10: (1, 1), 20: (3, 1), 30: (1, 1), 40: (1, 2), 50: (1, 1), 60: (0, 1), 70: (1, 1)}
     balanced = sorted(r["id"] for r in graph.balanced_vertices(v, e).collect())
-    assert balanced == [2, 4]
+    assert balanced == [10, 30, 50, 70]
     heavy = {(r["src"], r["dst"]) for r in graph.filter_triplets(v, e, ["age"], F.col("weight") > 5).collect()}
-    assert heavy == {(2, 1), (5, 3)}
+    assert heavy == {(10, 20), (30, 20), (50, 40)}
     ages = v.select(F.col("id").alias("src"), F.col("age").alias("a"))
     agg = graph.aggregate_neighbors(e.join(ages, "src"), F.struct("a", (-F.col("src")).alias("n")),
                                     [F.max("msg").alias("oldest")])
     oldest = {r["id"]: -r["oldest"]["n"] for r in agg.collect()}
-    assert oldest == {1: 4, 2: 3, 3: 5, 4: 2, 6: 3}
+    assert oldest == {10: 70, 20: 30, 30: 20, 40: 50, 50: 40, 70: 40}
     mean = graph.aggregate_neighbors(e.join(ages, "src"), F.col("a"), [F.avg("msg").alias("m")])
-    assert {r["id"]: r["m"] for r in mean.collect()} == {1: 34.5, 2: 60.0, 3: 55.0, 4: 27.0, 6: 60.0}
+    assert {r["id"]: r["m"] for r in mean.collect()} == {
+        10: 25.0, 20: 128 / 3, 30: 33.0, 40: 30.0, 50: 46.0, 70: 46.0}
 
 
 def test_social_subgraph_components(spark, social):
     v, e = social
     kept, edges = graph.subgraph(v, e, F.col("age") >= 30)
-    assert {(r["src"], r["dst"]) for r in edges.collect()} == {(3, 6), (5, 3), (5, 6)}
+    assert {(r["src"], r["dst"]) for r in edges.collect()} == {
+        (20, 30), (30, 20), (40, 50), (50, 40), (60, 20)}
     comps = {r["id"]: r["component"] for r in graph.connected_components(kept.select("id"), edges).collect()}
-    assert comps == {3: 3, 4: 4, 5: 3, 6: 3}
+    assert comps == {20: 20, 30: 20, 60: 20, 40: 40, 50: 40}
 
 
 def _union_find(ids, edges):
@@ -398,8 +385,6 @@ def test_latest_rating_merge_is_order_free_and_idempotent(spark):
 def test_table_builders(spark):
     df = table_from_tuples(spark, [(1, "x"), (2, None)], ["id", "name"])
     assert df.columns == ["id", "name"] and df.count() == 2
-    assert tabular.top_k(df, [F.desc("id")], 1).first()["id"] == 2
-    assert tabular.top_k_offset(df, [F.desc("id")], 1, 1).first()["id"] == 1
 
 
 def test_group_index_splits_a_hot_group(spark):
@@ -424,3 +409,12 @@ def test_index_keeps_a_callers_cache(spark):
     assert with_index(df, ["v"]).count() == 50
     assert df.is_cached
     df.unpersist()
+
+
+def test_escapes_in_quoted_and_unquoted_fields(spark):
+    # Made up for the test: stray and escaped quotes inside review lines.
+    lines = [r'a_1	1	say \"yes\" or \no', r'"b_9"	0	"tab	inside \"x\""', r'c_2	1	bare " quote', r'd_2	x	text']
+    rows = [(n, line.replace(r"\t", "\t")) for n, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, "line_no long, line string")
+    got = {r["line_no"]: (r["id"], r["label"], r["text"]) for r in parse_labeled_lines(df).collect()}
+    assert got == {0: ("a_1", 1, 'say "yes" or \\no'), 1: ("b_9", 0, 'tab\tinside "x"')}

@@ -117,3 +117,18 @@ def test_sentiment_job_releases_its_lexicon(spark, feed):
     assert cached.is_cached
     job.run_available().release()
     assert not cached.is_cached
+
+
+@pytest.mark.parametrize("job", ["ingest_posts_stream", "post_keyword_filter", "post_sentiment_stream", "post_window_stats"])
+def test_posts_in_part_files_give_the_rows_of_one_file(spark, sf001, tmp_path, job):
+    posts, lexicon = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("posts", "lexicon"))
+    for parts in (1, 3):
+        lexicon.write.parquet(f"{tmp_path}/{parts}/lexicon.parquet")
+        posts.repartition(parts).write.parquet(f"{tmp_path}/{parts}/posts.parquet")
+    whole, split = (getattr(streams, job)(spark, f"{tmp_path}/{parts}") for parts in (1, 3))
+    assert whole.count() > 0 and split.exceptAll(whole).isEmpty() and whole.exceptAll(split).isEmpty()
+
+
+def test_a_missing_post_table_is_an_error(spark, tmp_path):
+    with pytest.raises(Exception, match="FileNotFound"):
+        streams.post_keyword_filter(spark, str(tmp_path))
