@@ -40,8 +40,7 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents in shards of at most 64 MB of text, and where each document lies."""
     path = scratch_path(spark, "shards")
     directory = sharding.write_shards(read_table(spark, data_dir, "documents"), path)
-    rows = spark.read.option("recursiveFileLookup", "false").parquet(path).select("doc_id", F.col("shard").cast("string"))
-    return rows.join(F.broadcast(directory), "shard").select("doc_id", "shard", "depth", "shard_bytes", "shard_rows")
+    return spark.read.parquet(path).join(F.broadcast(directory), "shard").select("doc_id", "shard", "depth", "shard_bytes", "shard_rows")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,18 +63,19 @@ def shard_directory(rows: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
-    """Write ``docs`` to ``path``, one folder ``shard=<bits>`` for each shard, and return the directory.
+    """Write ``docs`` to ``path``, one folder ``shard=b<bits>`` for each shard, and return the directory.
 
     The hash covers id and text, so rows that repeat an id spread as well; exact copies of a row stay
-    together. Size is that of the text in bytes, 0 if null. The folder of a shard without bits is
-    ``shard=all``. A column of ``docs`` named ``shard`` is left out.
+    together. Size is that of the text in bytes, 0 if null. The letter
+    before the bits keeps readers from taking them for a number. A column of ``docs`` named ``shard`` is left out.
     """
     hashed = F.xxhash64(F.col(id_col), F.col(text_col))
     size = F.coalesce(F.octet_length(F.col(text_col)), F.lit(0)).cast("long")
     rows = stored(docs.select(hashed.alias("hash"), size.alias("bytes")), "shard-rows")
     directory = shard_directory(rows, max_bytes)
-    names = directory.withColumn("name", F.when(F.col("depth") == 0, "all").otherwise(F.expr(
-        f"substring(lpad(bin(prefix), {HASH_BITS}, '0'), {HASH_BITS} + 1 - depth)")))
+    bits = F.when(F.col("depth") == 0, "").otherwise(F.expr(
+        f"substring(lpad(bin(prefix), {HASH_BITS}, '0'), {HASH_BITS} + 1 - depth)"))
+    names = directory.withColumn("name", F.concat(F.lit("b"), bits))
     kept = [c for c in docs.columns if c.lower() != "shard"]
     dealt = docs.select(F.struct(*kept).alias("row"), hashed.alias("hash"), F.lit(None).cast("string").alias("shard"))
     for (depth,) in names.select("depth").distinct().collect():  # at most one for each bit

@@ -137,7 +137,7 @@ def test_simhash_groups_equal_all_pairs(spark, docs, empty):
 def test_shards_fit_their_limit(spark, docs, empty, tmp_path):
     limit = 20_000
     directory = {r["shard"]: r for r in sharding.write_shards(docs, f"{tmp_path}/s", max_bytes=limit).collect()}
-    rows = spark.read.schema(f"{SCHEMA}, shard string").parquet(f"{tmp_path}/s").collect()
+    rows = spark.read.parquet(f"{tmp_path}/s").collect()  # as users read it, with the folder names' inferred type
     assert sorted(r["doc_id"] for r in rows) == sorted(r["doc_id"] for r in docs.collect())
     sizes = {}
     for r in rows:
