@@ -30,6 +30,7 @@ JOBS: dict[str, Job] = {
     "rating_kfold_splits": ratings.rating_kfold_splits,
     "rating_holdout_splits_second": ratings.rating_holdout_splits_second,
     "rating_partition_profile": ratings.rating_partition_profile,
+    "genre_taste_by_occupation": ratings.genre_taste_by_occupation,
     # reviews and lexicon
     "parse_labeled_reviews": reviews.parse_labeled_reviews,
     "frequent_words": reviews.frequent_words,
@@ -74,15 +75,19 @@ JOBS: dict[str, Job] = {
     "mutual_follows": social.mutual_follows,
     "social_graph_report": social.social_graph_report,
     "balanced_accounts": social.balanced_accounts,
+    "account_influence": social.account_influence,
+    "follow_suggestions": social.follow_suggestions,
     # post feed
     "post_tokens": posts.post_tokens,
     "index_posts": posts.index_posts,
     "account_sentiment_summary": posts.account_sentiment_summary,
+    "hashtag_trends": posts.hashtag_trends,
     "ingest_posts_stream": post_streams.ingest_posts_stream,
     "post_keyword_filter": post_streams.post_keyword_filter,
     "post_sentiment_stream": post_streams.post_sentiment_stream,
     "post_window_stats": post_streams.post_window_stats,
     "post_batch_counts": post_streams.post_batch_counts,
+    "post_feed_monitor": post_streams.post_feed_monitor,
     # recommendations
     "als_factors": recommender.als_factors,
     "predict_ratings": recommender.predict_ratings,
@@ -92,4 +97,6 @@ JOBS: dict[str, Job] = {
     "recommend_for_all": recommender.recommend_for_all,
     "movie_recommender": recommender.movie_recommender,
     "als_mean_average_precision": recommender.als_mean_average_precision,
+    "rating_kfold_error": recommender.rating_kfold_error,
+    "recommender_holdout_ranking": recommender.recommender_holdout_ranking,
 }

@@ -156,3 +156,34 @@ def component_sizes(components: DataFrame, id_col: str = "id") -> DataFrame:
     """Components with the number of vertices in each: ``(id, component, size)``."""
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return components.join(sizes, "component").select(id_col, "component", "size")
+
+
+def influence(ids: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+    """``(id, followers, influence)``: being followed counts more when the follower is influential.
+
+    Influences sum to 1. Each vertex passes ``damping`` of its own on, in equal parts to those it follows, or
+    to everybody if it follows nobody; the rest is shared out evenly. Parallel edges count once, self-loops not
+    at all. No value is further than ``tolerance`` from the exact one, as a part of it: once no vertex changes
+    by more than that part of the smallest influence possible, what further steps could add is smaller still.
+    """
+    checkpoint_root(edges.sparkSession)
+    links = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    every = vertex_ids(ids, edges).where(F.col("id").isNotNull())
+    degree = degrees(links)
+    vertices = every.join(degree, "id", "left").select(
+        "id", F.coalesce("in_degree", F.lit(0)).cast("long").alias("followers"),
+        F.coalesce("out_degree", F.lit(0)).alias("following")).checkpoint()
+    n = max(1, vertices.count())
+    ranks = vertices.withColumn("influence", F.lit(1.0 / n))
+    of_idle = F.sum(F.when(F.col("following") == 0, F.col("influence")).otherwise(0.0))
+    idle = ranks.agg(of_idle).first()[0] or 0.0
+    while True:
+        passed = ranks.where(F.col("following") > 0).select(
+            F.col("id").alias("src"), (F.col("influence") / F.col("following")).alias("part"))
+        received = links.join(passed, "src").groupBy(F.col("dst").alias("id")).agg(F.sum("part").alias("received"))
+        value = F.lit((1 - damping + damping * idle) / n) + damping * F.coalesce("received", F.lit(0.0))
+        ranks = ranks.join(received, "id", "left").select(
+            "id", "followers", "following", value.alias("influence"), F.abs(value - F.col("influence")).alias("change")).checkpoint()
+        idle, change = ranks.agg(of_idle, F.max("change")).first()
+        if (change or 0.0) <= tolerance * (1 - damping) / n:
+            return ranks.select("id", "followers", "influence")

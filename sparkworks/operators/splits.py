@@ -98,6 +98,20 @@ def write_splits(df: DataFrame, path: str, split_col: str | Sequence[str] = "spl
      .option("sep", "\t").csv(path))
 
 
+def hash_partition_profile(df: DataFrame, key: str, partitions: int) -> DataFrame:
+    """How rows would spread if hash-partitioned on ``key``: ``(partition_id, n, min, max)``, empty parts included.
+
+    Rows are counted by key first and the counts then dealt to partitions as a shuffle would deal the rows, so
+    the heavy partition that the report may show never arises.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    profile = counts.groupBy(F.pmod(F.hash(key), F.lit(partitions)).alias("partition_id")).agg(
+        F.sum("rows").alias("n"), F.min(key).alias("min"), F.max(key).alias("max"))
+    parts = df.sparkSession.range(partitions).select(F.col("id").cast("int").alias("partition_id"))
+    return parts.join(profile, "partition_id", "left").select(
+        "partition_id", F.coalesce("n", F.lit(0)).alias("n"), "min", "max")
+
+
 def partition_profile(df: DataFrame, column: str, partitions: int | None = None) -> DataFrame:
     """How rows spread over partitions: ``(partition_id, n, min, max)`` per partition.
 

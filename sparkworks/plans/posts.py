@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sparkworks.functions.text import alpha_tokens
 from sparkworks.operators.index import with_index
+from sparkworks.operators.tabular import rank_within_group
 from sparkworks.operators.text import sentiment_scores
 from sparkworks.sources.lexicon import word_signs
 from sparkworks.sources.tables import read_table
@@ -61,3 +62,16 @@ def account_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("positive_posts", F.lit(0)).cast("long").alias("positive_posts"),
         F.coalesce("negative_posts", F.lit(0)).cast("long").alias("negative_posts"),
         F.coalesce("followers", F.lit(0)).cast("long").alias("followers"))
+
+
+def hashtag_trends(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Each UTC day's ``k`` most used hashtags, with the mean lexicon score of the posts that list them."""
+    tags = F.array_distinct(F.transform(F.filter("hashtags", lambda t: t != ""), F.lower))
+    unique = distinct_posts(posts(spark, data_dir)).select("post_id", "created_at", "text", tags.alias("tags")).where(F.size("tags") > 0)
+    signs = word_signs(read_table(spark, data_dir, "lexicon"))
+    scored = sentiment_scores(unique, "post_id", alpha_tokens(F.col("text")), signs, keep=["created_at", "tags"])
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("created_at") / 86400).cast("int"))
+    used = scored.select(day.alias("day"), F.explode("tags").alias("hashtag"), "score").groupBy("day", "hashtag").agg(
+        F.count(F.lit(1)).alias("posts"), F.avg("score").alias("mean_score"))
+    return rank_within_group(used, "day", [F.desc("posts"), F.asc("hashtag")], k=k).select(
+        "day", "rank", "hashtag", "posts", "mean_score")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from sparkworks.operators.evaluation import map_at_depths, map_for_shared_ranking, regression_metrics
 from sparkworks.operators.ratings import (film_stats, merge_latest_ratings,
                                           most_active, popularity_ranking)
-from sparkworks.operators.splits import k_fold, partition_profile, per_user_holdout, repartition_rows, write_splits
+from sparkworks.operators.sizing import broadcast_if_small
+from sparkworks.operators.splits import hash_partition_profile, k_fold, per_user_holdout, write_splits
 from sparkworks.operators.tabular import rank_within_group
 from sparkworks.session import scratch_path
 from sparkworks.sources.ratings import RATING_COLUMNS, load_ratings, valid_ratings
@@ -102,6 +103,25 @@ def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def genre_taste_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each occupation rates each genre, beside the mean of all raters for that genre.
+
+    Each rater's latest rating of a film counts, once in each of the film's genres. Ratings are summed by
+    rater and genre before they meet the occupations.
+    """
+    latest, _ = merge_latest_ratings(None, None, ratings_table(spark, data_dir))
+    genres = movies_table(spark, data_dir).select(
+        "item_id", F.explode(F.array_distinct(F.array_compact("genres"))).alias("genre"))
+    per_rater = latest.select("user_id", "item_id", "rating").join(broadcast_if_small(genres), "item_id").groupBy(
+        "user_id", "genre").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+    raters = read_table(spark, data_dir, "raters").select("user_id", F.lower(F.trim("occupation")).alias("occupation"))
+    taste = per_rater.join(raters, "user_id").groupBy("occupation", "genre").agg(
+        F.count(F.lit(1)).alias("n_raters"), F.sum("n").alias("n_ratings"), F.sum("total").alias("total"))
+    genre = Window.partitionBy("genre")  # one row for each occupation
+    return taste.select("occupation", "genre", "n_raters", "n_ratings", (F.col("total") / F.col("n_ratings")).alias("mean_rating"),
+                        (F.sum("total").over(genre) / F.sum("n_ratings").over(genre)).alias("genre_mean"))
+
+
 def ratings_of_user(spark: SparkSession, data_dir: str, user_id: int | None = None) -> DataFrame:
     """Every valid rating of one user with titles; default user: the most active one."""
     ratings = clean_ratings(spark, data_dir)
@@ -218,8 +238,7 @@ def rating_partition_profile(spark: SparkSession, data_dir: str, partitions: int
     largest film id, which shows how much a heavy film loads a single task of any
     job that shuffles ratings by film.
     """
-    by_film = repartition_rows(clean_ratings(spark, data_dir), partitions, "item_id")
-    return partition_profile(by_film, "item_id", partitions)
+    return hash_partition_profile(clean_ratings(spark, data_dir), "item_id", partitions)
 
 
 def rating_holdout_splits_second(spark: SparkSession, data_dir: str) -> DataFrame:

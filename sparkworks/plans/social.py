@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from sparkworks.operators.bags import intersection, reversed_pairs, subtract
 from sparkworks.operators.graph import (aggregate_neighbors, balanced_vertices, component_sizes, connected_components, degrees,
-                                        subgraph, triplets, vertex_ids)
+                                        influence, subgraph, triplets, vertex_ids)
+from sparkworks.operators.tabular import rank_within_group
 from sparkworks.sources.tables import read_table
 
 EDGE_COLUMNS = ["src", "dst", "weight", "followed_at"]
@@ -130,3 +131,28 @@ def balanced_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     verts = accounts(spark, data_dir).select(F.col("account_id").alias("id"), "handle", "age")
     balanced = balanced_vertices(verts, follows(spark, data_dir).select("src", "dst"))
     return balanced.select(F.col("id").alias("account_id"), "handle", "age", "in_degree", "out_degree")
+
+
+def account_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Influence of every id in the follow graph: followers count by their own influence."""
+    handles = accounts(spark, data_dir).select(F.col("account_id").alias("id"), "handle")
+    scores = influence(handles.select("id"), follows(spark, data_dir))
+    return scores.join(handles, "id", "left").select("id", "handle", "followers", "influence")
+
+
+def follow_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` accounts that each account doesn't follow yet, but most of those it follows do.
+
+    Pairs are counted where they arise, so the shuffle carries one partial count for each pair and task.
+    """
+    known = accounts(spark, data_dir).select("account_id").distinct()
+    links = follows(spark, data_dir).select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
+    own = links.select(F.col("src").alias("account_id"), F.col("dst").alias("between")).join(known, "account_id", "left_semi")
+    theirs = links.select(F.col("src").alias("between"), F.col("dst").alias("suggested_id")).join(
+        known.withColumnRenamed("account_id", "suggested_id"), "suggested_id", "left_semi")
+    shared = own.join(theirs, "between").where(F.col("account_id") != F.col("suggested_id")).groupBy(
+        "account_id", "suggested_id").agg(F.count(F.lit(1)).alias("via"))
+    followed = links.select(F.col("src").alias("account_id"), F.col("dst").alias("suggested_id"))
+    fresh = shared.join(followed, ["account_id", "suggested_id"], "left_anti")
+    return rank_within_group(fresh, "account_id", [F.desc("via"), F.asc("suggested_id")], k=k).select(
+        "account_id", "rank", "suggested_id", "via")

@@ -28,7 +28,7 @@ from sparkworks.sources.lexicon import word_signs
 from sparkworks.sources.tables import POSTS_SCHEMA, read_table
 from sparkworks.streaming.sinks import BatchTable, StreamJob
 from sparkworks.streaming.sources import FILES_PER_BATCH, post_stream
-from sparkworks.streaming.windows import sliding_window_stats
+from sparkworks.streaming.windows import sliding_window_stats, with_empty_windows
 
 POST_VALUE_COLUMNS = ["account_id", "created_at", "received_at", "lang", "text", "hashtags", "shares"]
 
@@ -41,6 +41,11 @@ WINDOW_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
     T.StructField("posts", T.LongType()), T.StructField("min_shares", T.IntegerType()),
     T.StructField("max_shares", T.IntegerType())])
+ARRIVAL_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
+    T.StructField("deliveries", T.LongType()), T.StructField("min_shares", T.IntegerType()),
+    T.StructField("max_shares", T.IntegerType())])
+FIRST_SCHEMA = T.StructType([POSTS_SCHEMA["post_id"], POSTS_SCHEMA["received_at"]])
 BATCH_COUNT_SCHEMA = T.StructType([T.StructField("posts", T.LongType())])
 
 TRACKED_KEYWORDS = ("great", "awful")
@@ -172,3 +177,38 @@ def post_batch_counts(spark: SparkSession, data_dir: str, **options) -> DataFram
     """The throughput log ``(batch_id, posts)`` after processing the posts present now."""
     job = build_batch_counts(spark, data_dir, **options).run_available()
     return job.table.read_all(spark).select("batch_id", "posts")
+
+
+def build_feed_monitor(spark: SparkSession, data_dir: str, length: str = "5 hours", slide: str = "2 hours",
+                       sink: str | None = None, checkpoint: str | None = None, file_glob: str | None = None,
+                       max_files_per_trigger: int = FILES_PER_BATCH) -> tuple[StreamJob, BatchTable]:
+    """Deliveries per sliding window of arrival time, and each post's first arrival, as every batch has them.
+
+    The parts of all batches add up to the same totals however the feed is cut, so the stream needs no state.
+    """
+    sink, checkpoint = _locations(spark, "post_feed_monitor", sink, checkpoint)
+    arrivals, firsts = BatchTable(f"{sink}/arrivals", ARRIVAL_SCHEMA), BatchTable(f"{sink}/firsts", FIRST_SCHEMA)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        stats = sliding_window_stats(batch, "received_at", "shares", length, slide)
+        arrivals.write_batch(stats.withColumnsRenamed(
+            {"n": "deliveries", "min_value": "min_shares", "max_value": "max_shares"}), batch_id)
+        firsts.write_batch(batch.groupBy("post_id").agg(F.min("received_at").alias("received_at")), batch_id)
+
+    posts = post_stream(spark, data_dir, file_glob, max_files_per_trigger).select("post_id", "received_at", "shares")
+    return StreamJob(posts.writeStream.foreachBatch(write), checkpoint, arrivals), firsts
+
+
+def post_feed_monitor(spark: SparkSession, data_dir: str, length: str = "5 hours", slide: str = "2 hours",
+                      **options) -> DataFrame:
+    """Deliveries and new posts per window of arrival time, silent windows included, over the posts present now."""
+    job, firsts = build_feed_monitor(spark, data_dir, length, slide, **options)
+    arrivals = job.run_available().result(spark).groupBy("window_start", "window_end").agg(
+        F.sum("deliveries").alias("deliveries"), F.min("min_shares").alias("min_shares"), F.max("max_shares").alias("max_shares"))
+    new = firsts.read(spark).groupBy("post_id").agg(F.min("received_at").alias("received_at"))
+    new = sliding_window_stats(new, "received_at", "post_id", length, slide).select("window_end", F.col("n").alias("new_posts"))
+    windows = with_empty_windows(arrivals, slide, "deliveries").join(new, "window_end", "left").select(
+        "window_start", "window_end", "deliveries", F.coalesce("new_posts", F.lit(0)).alias("new_posts"), "min_shares", "max_shares")
+    path = scratch_path(spark, "post_feed_windows")
+    windows.write.parquet(path)
+    return spark.read.parquet(path)

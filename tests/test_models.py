@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from helpers import scale_dir
-from sparkworks.plans import mail, recommender, reviews
+from sparkworks.operators.recommend import factor_table
+from sparkworks.plans import mail, ratings, recommender, reviews
 from sparkworks.plans.ratings import clean_ratings
 
 
@@ -184,3 +187,37 @@ def test_l2_scaled_text_features(spark):
                             LogisticRegression(maxIter=100, fitIntercept=False), l2=True)
     assert result.metrics.first()["accuracy"] > 0.7
     result.release()
+
+
+def test_fold_errors_cover_all_ratings(spark, data_dir):
+    folds = recommender.rating_kfold_error(spark, data_dir).collect()
+    assert [r["fold"] for r in folds] == [1, 2, 3, 4, 5]
+    assert sum(r["test_rows"] for r in folds) == ratings.clean_ratings(spark, data_dir).count()
+    for r in folds:
+        assert r["predicted_rows"] <= r["test_rows"] and r["mae"] <= r["rmse"]
+        assert r["rmse"] ** 2 == pytest.approx(r["mse"])
+
+
+def test_held_out_rankings_match_plain_lists(spark, data_dir):
+    got = {(r["ranking"], r["k"]): r for r in recommender.recommender_holdout_ranking(spark, data_dir).collect()}
+    rows = ratings.holdout_splits(ratings.clean_ratings(spark, data_dir)).collect()
+    factors = {(r["side"], r["id"]): np.array(r["factors"], float) for r in
+               factor_table(recommender._model(spark, data_dir, "base")).collect()}
+    base, test, counts = {}, {}, Counter()
+    for r in rows:
+        (base if r["split"] == "base" else test).setdefault(r["user_id"], set()).add(r["item_id"])
+        counts[r["item_id"]] += r["split"] == "base"
+    films = [f for f, n in counts.items() if n]
+    score = {"popularity": lambda u, f: counts[f],
+             "model": lambda u, f: np.float32(factors["user", u] @ factors["item", f])}
+    for (name, k), result in got.items():
+        precisions = []
+        for user, seen in base.items():
+            candidates = [f for f in films if f not in seen]
+            if not (actual := test.get(user, set()) & set(candidates)):
+                continue
+            ranked = sorted(candidates, key=lambda f: (-score[name](user, f), f))[:k]
+            places = [n for n, f in enumerate(ranked, 1) if f in actual]
+            precisions.append(sum(hit / n for hit, n in enumerate(places, 1)) / min(len(actual), k))
+        assert result["users"] == len(precisions)
+        assert result["map"] == pytest.approx(np.mean(precisions), rel=1e-4)

@@ -418,3 +418,41 @@ def test_escapes_in_quoted_and_unquoted_fields(spark):
     df = spark.createDataFrame(rows, "line_no long, line string")
     got = {r["line_no"]: (r["id"], r["label"], r["text"]) for r in parse_labeled_lines(df).collect()}
     assert got == {0: ("a_1", 1, 'say "yes" or \\no'), 1: ("b_9", 0, 'tab\tinside "x"')}
+
+
+def test_influence_of_a_small_graph(spark):
+    # Made up for the test: 2 and 3 follow 1, once twice over; 1 follows 2; 4 follows only itself.
+    edges = spark.createDataFrame([(2, 1), (3, 1), (3, 1), (1, 2), (4, 4)], "src long, dst long")
+    ids = spark.createDataFrame([(1,), (4,), (5,)], "id long")
+    got = {r["id"]: r for r in graph.influence(ids, edges, tolerance=1e-6).collect()}
+    assert {i: r["followers"] for i, r in got.items()} == {1: 2, 2: 1, 3: 0, 4: 0, 5: 0}
+    value = {i: r["influence"] for i, r in got.items()}
+    assert sum(value.values()) == pytest.approx(1)
+    # 3, 4 and 5 have no followers: x = 0.03 + 0.17 * 2x.
+    least = 0.03 / 0.66
+    assert [value[3], value[4], value[5]] == pytest.approx([least] * 3, rel=1e-5)
+    assert value[1] == pytest.approx(least + 0.85 * (value[2] + value[3]), rel=1e-5)
+    assert value[2] == pytest.approx(least + 0.85 * value[1], rel=1e-5)
+    assert graph.influence(ids.limit(0), edges.limit(0)).collect() == []
+
+
+def test_profile_of_hash_partitions_is_that_of_a_shuffle(spark):
+    rows = spark.range(1000).selectExpr("if(id % 3 = 0, 7, id) AS key")
+    shuffled = splits.partition_profile(splits.repartition_rows(rows, 6, "key"), "key", 6)
+    assert sorted(map(tuple, splits.hash_partition_profile(rows, "key", 6).collect())) == sorted(map(tuple, shuffled.collect()))
+
+
+def test_ranking_positions_without_films(spark):
+    from sparkworks.operators.recommend import _better_in_block, positions_without
+    import numpy as np
+    import pandas as pd
+    films = pd.DataFrame({"item_id": [30, 10, 20, 40], "factors": [np.array([v, 0], np.float32) for v in (2, 1, 2, 3)]})
+    users = pd.DataFrame({"user_id": [1], "factors": [np.array([1, 1], np.float32)],
+                          "items": [np.array([10, 20, 30, 50])], "scores": [np.array([1, 2, 2, 2], np.float32)]})
+    # 40 is best; 20, 30 and 50 tie, so the smaller id goes first; 50 stands in another block.
+    better = _better_in_block(users, films)
+    assert dict(zip(better["item_id"], better["better"])) == {10: 3, 20: 1, 30: 2, 50: 3}
+    assert _better_in_block(users, films[:0]).empty
+    positions = spark.createDataFrame([(1, 10, 2), (1, 20, 5), (1, 30, 7), (2, 10, 4)], "user_id long, item_id long, pos long")
+    out = spark.createDataFrame([(1, 10), (1, 20), (1, 20)], "user_id long, item_id long")
+    assert sorted(map(tuple, positions_without(positions, out).collect())) == [(1, 30, 5), (2, 10, 4)]

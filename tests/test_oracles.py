@@ -22,6 +22,7 @@ JOBS = {
     "rating_overview": ratings.rating_overview,
     "movies_by_decade": ratings.movies_by_decade,
     "baseline_rating_error": ratings.baseline_rating_error,
+    "genre_taste_by_occupation": ratings.genre_taste_by_occupation,
     "popularity_map_at_k": ratings.popularity_map_at_k,
     "popularity_mean_average_precision": ratings.popularity_mean_average_precision,
     "rating_holdout_splits": ratings.rating_holdout_splits,
@@ -62,13 +63,16 @@ JOBS = {
     "mutual_follows": social.mutual_follows,
     "social_graph_report": social.social_graph_report,
     "balanced_accounts": social.balanced_accounts,
+    "follow_suggestions": social.follow_suggestions,
     "post_tokens": posts.post_tokens,
     "index_posts": posts.index_posts,
     "account_sentiment_summary": posts.account_sentiment_summary,
+    "hashtag_trends": posts.hashtag_trends,
     "ingest_posts_stream": post_streams.ingest_posts_stream,
     "post_keyword_filter": post_streams.post_keyword_filter,
     "post_sentiment_stream": post_streams.post_sentiment_stream,
     "post_window_stats": post_streams.post_window_stats,
+    "post_feed_monitor": post_streams.post_feed_monitor,
 }
 
 

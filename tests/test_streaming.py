@@ -18,6 +18,7 @@ JOBS = {
     "post_keyword_filter": streams.post_keyword_filter,
     "post_sentiment_stream": streams.post_sentiment_stream,
     "post_window_stats": streams.post_window_stats,
+    "post_feed_monitor": streams.post_feed_monitor,
 }
 
 
