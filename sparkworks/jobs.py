@@ -53,6 +53,7 @@ JOBS: dict[str, Job] = {
     "review_classifier_svm": reviews.review_classifier_svm,
     "lexicon_coverage": reviews.lexicon_coverage,
     "review_classifier_cleaned": reviews.review_classifier_cleaned,
+    "review_model_selection": reviews.review_model_selection,
     # mail
     "parse_mail_vectors": mail.parse_mail_vectors,
     "spam_nb_parameters": mail.spam_nb_parameters,
@@ -88,6 +89,7 @@ JOBS: dict[str, Job] = {
     "post_window_stats": post_streams.post_window_stats,
     "post_batch_counts": post_streams.post_batch_counts,
     "post_feed_monitor": post_streams.post_feed_monitor,
+    "classify_posts_stream": post_streams.classify_posts_stream,
     # recommendations
     "als_factors": recommender.als_factors,
     "predict_ratings": recommender.predict_ratings,

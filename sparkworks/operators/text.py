@@ -100,45 +100,15 @@ def lemmatize(docs: DataFrame, key: str, tokens: str, lemmas: DataFrame,
               out_col: str = "lemmas", keep: list[str] | None = None) -> DataFrame:
     """``(key, *keep, out_col)``: each document's tokens mapped through ``(form, lemma)``.
 
-    Unknown forms stay unchanged and order is kept. Tokens are exploded with their
+    Unknown forms stay unchanged and order is kept. A form is listed once at most. Tokens are exploded with their
     positions (documents without tokens keep one row), joined with the dictionary,
     and each list is rebuilt in position order by one grouping.
     """
     cols = [key] + list(keep or [])
     exploded = docs.select(*cols, F.posexplode_outer(tokens).alias("pos", "form"))
-    mapped = exploded.join(lemmas.select("form", "lemma"), "form", "left").select(
+    known = broadcast_if_small(lemmas.select("form", "lemma"), MAX_LEXICON_BROADCAST)
+    mapped = exploded.join(known, "form", "left").select(
         *cols, "pos", F.coalesce("lemma", "form").alias("lemma"))
     pairs = F.collect_list(F.when(F.col("pos").isNotNull(), F.struct("pos", "lemma")))
     return mapped.groupBy(*cols).agg(
         F.transform(F.array_sort(pairs), lambda s: s["lemma"]).alias(out_col))
-
-
-# English inflection rules: (suffix, replacement). A form is reduced only when the
-# reduced word is itself attested in the corpus vocabulary.
-INFLECTION_RULES = [
-    ("ies", "y"), ("es", ""), ("s", ""),
-    ("ied", "y"), ("ed", ""), ("ed", "e"),
-    ("ing", ""), ("ing", "e"),
-    ("er", ""), ("est", ""),
-]
-
-
-def corpus_lemmas(docs: DataFrame, tokens: str = "tokens", min_stem: int = 3) -> DataFrame:
-    """A ``(form, lemma)`` table learned from the corpus itself.
-
-    For every distinct token, candidate base forms are produced by stripping a
-    regular English inflection; a candidate is accepted when it occurs in the corpus
-    as a token in its own right, so "films" becomes "film" only if "film" is used.
-    The first rule in ``INFLECTION_RULES`` order that yields an attested base wins.
-    """
-    vocab = docs.select(F.explode(tokens).alias("form")).distinct()
-    options = []
-    for order, (suffix, repl) in enumerate(INFLECTION_RULES):
-        stem = F.expr(f"substring(form, 1, length(form) - {len(suffix)})")
-        fits = F.col("form").endswith(suffix) & (F.length("form") - len(suffix) >= min_stem)
-        options.append(F.when(fits, F.struct(F.lit(order).alias("rule"), F.concat(stem, F.lit(repl)).alias("lemma"))))
-    candidates = vocab.select("form", F.explode(F.array(*options)).alias("c")).where(F.col("c").isNotNull())
-    candidates = candidates.select("form", "c.rule", "c.lemma")
-    attested = candidates.join(vocab.select(F.col("form").alias("lemma")), "lemma", "left_semi")
-    best = attested.groupBy("form").agg(F.min(F.struct("rule", "lemma")).alias("_b"))
-    return best.select("form", F.col("_b.lemma").alias("lemma")).where(F.col("form") != F.col("lemma"))

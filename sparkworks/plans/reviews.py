@@ -7,17 +7,21 @@ masking text, tokens, term weights, lexicon scores and the sentiment classifiers
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from multiprocessing.pool import ThreadPool
+
 from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkworks.functions.text import (URL_PATTERN, EMAIL_PATTERN, alpha_tokens, clean_text,
-                                       content_tokens, count_matches, normalize_emails, normalize_urls)
-from sparkworks.operators.classify import classify_texts, hashed_term_counts
+from sparkworks.functions.text import (URL_PATTERN, EMAIL_PATTERN, alpha_tokens, clean_text, content_tokens,
+                                       count_matches, letter_digit_runs, normalize_emails, normalize_urls)
+from sparkworks.functions.english import STOP_WORDS, dictionary_forms
+from sparkworks.operators.classify import classify_texts, fit_text_classifier, hashed_term_counts
 from sparkworks.operators.evaluation import binary_metrics, confusion_matrix
 from sparkworks.operators.splits import sample_rows, train_test_split
 from sparkworks.operators.sizing import broadcast_if_small
-from sparkworks.operators.text import (MAX_LEXICON_BROADCAST, corpus_lemmas, frequent_words as keep_frequent, l2_normalize, lemmatize,
+from sparkworks.operators.text import (MAX_LEXICON_BROADCAST, frequent_words as keep_frequent, l2_normalize, lemmatize,
                                        rank_by_count, sentiment_scores, term_frequencies, tf_idf, word_count)
 from sparkworks.session import scratch_path
 from sparkworks.sources.lexicon import load_lexicon as lexicon_pairs
@@ -28,6 +32,8 @@ from sparkworks.sources.tables import read_table
 SAMPLE_FRACTION = 0.2
 SPLIT_WEIGHTS = (0.6, 0.4)
 SPLIT_SEED = 11
+# Hashed width of the model that classifies other texts: all of it is exchanged in each step of the fit.
+SERVED_FEATURES = 1 << 18
 
 
 def review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,10 +110,26 @@ def review_hashed_features(spark: SparkSession, data_dir: str) -> DataFrame:
         "line_no", "label", F.size("tokens").alias("n_tokens"), "features")
 
 
-def review_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each review's content tokens reduced to base forms attested in the corpus."""
-    tokens = review_content_tokens(spark, data_dir)
-    return lemmatize(tokens, "line_no", "tokens", corpus_lemmas(tokens), keep=["label"])
+def lemma_table(spark: SparkSession) -> DataFrame:
+    """``(form, lemma)`` of common English words."""
+    return spark.createDataFrame(list(dictionary_forms().items()), "form string, lemma string")
+
+
+def content_lemmas(reviews: DataFrame, lemmas: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
+    """``(line_no, label, lemmas)``: dictionary forms of each text's words, without short and function words.
+
+    Words that ``lemmas`` doesn't know stay as they are, in lower case.
+    """
+    words = reviews.select("line_no", "label", F.transform(letter_digit_runs(F.col("text")), F.lower).alias("words"))
+    stops = F.lit(list(stop_words))
+    return lemmatize(words, "line_no", "words", lemmas, keep=["label"]).withColumn("lemmas", F.filter(
+        "lemmas", lambda w: w.rlike(r"\A\p{L}+\z") & (F.length(w) > 2) & ~F.array_contains(stops, w)))
+
+
+def review_lemmas(spark: SparkSession, data_dir: str, lemmas: DataFrame | None = None,
+                  stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
+    """Each review as the dictionary forms of its content words."""
+    return content_lemmas(parsed_reviews(spark, data_dir), lemmas or lemma_table(spark), stop_words)
 
 
 def load_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,14 +200,13 @@ def _review_classifier(spark: SparkSession, data_dir: str, estimator, name: str,
         F.lit(counts["test_rows"]).cast("long").alias("test_rows"),
         "accuracy", "class0_tpr", "class0_fpr", "area_under_pr", "area_under_roc")
     out = spark.createDataFrame(metrics.collect(), metrics.schema)
-    result.release()
     split.unpersist()
     return out
 
 
 def review_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review sentiment with logistic regression (no intercept, at most 100 iterations)."""
-    return _review_classifier(spark, data_dir, LogisticRegression(maxIter=100, fitIntercept=False, regParam=0.0),
+    return _review_classifier(spark, data_dir, review_regression(),
                               "review_classifier")
 
 
@@ -200,6 +221,59 @@ def review_classifier_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     return _review_classifier(spark, data_dir, LinearSVC(maxIter=100), "review_classifier_svm")
 
 
+def review_regression() -> LogisticRegression:
+    """The logistic regression that all review classifiers use."""
+    return LogisticRegression(maxIter=100, fitIntercept=False, regParam=0.0, family="binomial")
+
+
+def review_model_selection(spark: SparkSession, data_dir: str, output: str | None = None,
+                           lemmas: DataFrame | None = None, stop_words: Sequence[str] = STOP_WORDS,
+                           seed: int = SPLIT_SEED, folds: int = 3) -> DataFrame:
+    """Choose how to prepare texts for the review classifier, by cross-validation on the training part.
+
+    Candidates are plain tokens and dictionary forms without stop words, each with weights as they are or
+    scaled to unit length. Test rows only measure the outcome. The chosen model is saved as ``model`` and its
+    confusion matrix on the test part as ``confusion`` in the new folder ``output``.
+    """
+    output = output or scratch_path(spark, "review_model_selection")
+    texts = parsed_reviews(spark, data_dir)
+    prepared = review_tokens(texts).join(
+        content_lemmas(texts, lemmas or lemma_table(spark), stop_words).drop("label"), "line_no")
+    split = train_test_split(prepared, "line_no", SPLIT_WEIGHTS, seed)
+    names = [str(k) for k in range(folds)]
+    split = train_test_split(split, "line_no", [1] * folds, f"{seed}:folds", names, "fold").cache()
+    train, test = split.where(F.col("part") == "train"), split.where(F.col("part") == "test")
+    candidates = [(name, unit) for name in ("tokens", "lemmas") for unit in (False, True)]
+
+    def run(candidate: tuple[str, bool], fold: str | None):
+        fitted, held = (train, test) if fold is None else (
+            train.where(F.col("fold") != fold), train.where(F.col("fold") == fold))
+        result = classify_texts(fitted, held, review_regression(), tokens=candidate[0], l2=candidate[1])
+        return result, result.metrics.first()["accuracy"]
+
+    runs = [(c, fold) for c in candidates for fold in [*names, None]]
+    with ThreadPool(4) as pool:  # small fits leave most cores idle, so some run side by side
+        done = dict(zip(runs, pool.starmap(run, runs)))
+    validated = {c: sum(done[c, fold][1] for fold in names) / folds for c in candidates}
+    chosen = max(candidates, key=validated.get)
+    final = done[chosen, None][0]
+    final.model.save(f"{output}/model")
+    final.confusion.write.parquet(f"{output}/confusion")
+    sizes = train.count(), test.count()
+    split.unpersist()
+    return spark.createDataFrame(
+        [(name, unit, *sizes, validated[name, unit], (name, unit) == chosen, done[(name, unit), None][1])
+         for name, unit in candidates],
+        "preparation string, unit_length boolean, train_rows long, test_rows long, cv_accuracy double, "
+        "chosen boolean, test_accuracy double")
+
+
+def save_review_classifier(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Fit the review classifier on all parsed reviews and save it, term weights included, in a new folder."""
+    tokens = review_tokens(parsed_reviews(spark, data_dir))
+    fit_text_classifier(tokens, review_regression(), num_features=SERVED_FEATURES, compact=False).save(path)
+
+
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per text source (parsed reviews, distinct posts): tokens, tokens the lexicon scores
     positive or negative, and the matched share; a check of a lexicon before scoring."""
@@ -220,5 +294,5 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_classifier_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic-regression review job on normalised text (placeholders for emoticons,
     URLs, e-mails, currency and numbers), to measure what cleaning changes."""
-    return _review_classifier(spark, data_dir, LogisticRegression(maxIter=100, fitIntercept=False, regParam=0.0),
+    return _review_classifier(spark, data_dir, review_regression(),
                               "review_classifier_cleaned", clean=True)

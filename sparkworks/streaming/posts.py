@@ -16,13 +16,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkworks.functions.text import alpha_tokens
+from sparkworks.functions.text import alpha_tokens, content_tokens
 from sparkworks.operators.sizing import broadcast_if_small
 from sparkworks.operators.text import MAX_LEXICON_BROADCAST, polarity, sentiment_scores
+from sparkworks.plans.reviews import save_review_classifier
 from sparkworks.session import scratch_path
 from sparkworks.sources.lexicon import word_signs
 from sparkworks.sources.tables import POSTS_SCHEMA, read_table
@@ -46,6 +49,9 @@ ARRIVAL_SCHEMA = T.StructType([
     T.StructField("deliveries", T.LongType()), T.StructField("min_shares", T.IntegerType()),
     T.StructField("max_shares", T.IntegerType())])
 FIRST_SCHEMA = T.StructType([POSTS_SCHEMA["post_id"], POSTS_SCHEMA["received_at"]])
+CLASSIFIED_SCHEMA = T.StructType([
+    POSTS_SCHEMA["post_id"], POSTS_SCHEMA["account_id"], POSTS_SCHEMA["created_at"],
+    T.StructField("positive_probability", T.DoubleType()), T.StructField("prediction", T.IntegerType())])
 BATCH_COUNT_SCHEMA = T.StructType([T.StructField("posts", T.LongType())])
 
 TRACKED_KEYWORDS = ("great", "awful")
@@ -135,6 +141,35 @@ def post_sentiment_stream(spark: SparkSession, data_dir: str, **options) -> Data
     return job.result(spark)
 
 
+def build_classified(spark: SparkSession, data_dir: str, model_path: str, sink: str | None = None,
+                     checkpoint: str | None = None, file_glob: str | None = None,
+                     max_files_per_trigger: int = FILES_PER_BATCH) -> StreamJob:
+    """Classify each new post with the saved review classifier in ``model_path`` and append it."""
+    sink, checkpoint = _locations(spark, "classified_posts", sink, checkpoint)
+    model = PipelineModel.load(model_path)
+    posts = post_stream(spark, data_dir, file_glob, max_files_per_trigger)
+    fresh = posts.select("post_id", "account_id", "created_at", "text").dropDuplicates(["post_id"])
+
+    def classify(batch: DataFrame, batch_id: int) -> DataFrame:
+        return model.transform(batch.withColumn("tokens", content_tokens(F.col("text")))).select(
+            "post_id", "account_id", "created_at", vector_to_array("probability")[1].alias("positive_probability"),
+            F.col("prediction").cast("int").alias("prediction"))
+
+    table = BatchTable(sink, CLASSIFIED_SCHEMA)
+    return StreamJob(fresh.writeStream.outputMode("append").foreachBatch(table.writer(classify)), checkpoint, table)
+
+
+def classify_posts_stream(spark: SparkSession, data_dir: str, model_path: str | None = None, **options) -> DataFrame:
+    """How likely each distinct post is positive, by the classifier learnt from all labelled reviews.
+
+    A run that continues an earlier one names its ``model_path``; without it the model is fitted anew.
+    """
+    if model_path is None:
+        model_path = scratch_path(spark, "review_classifier")
+        save_review_classifier(spark, data_dir, model_path)
+    return build_classified(spark, data_dir, model_path, **options).run_available().result(spark)
+
+
 def build_window_stats(spark: SparkSession, data_dir: str, length: str = "5 hours", slide: str = "2 hours",
                        sink: str | None = None, checkpoint: str | None = None,
                        file_glob: str | None = None, max_files_per_trigger: int = FILES_PER_BATCH) -> StreamJob:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import scale_dir
+from sparkworks.functions.english import STOP_WORDS, dictionary_forms
 from sparkworks.plans import ratings, reviews
 
 
@@ -23,15 +24,14 @@ def test_hashed_features_count_every_token(spark, data_dir):
         assert sum(r["features"].values) == r["n_tokens"] == len(tokens[r["line_no"]])
 
 
-def test_lemmas_keep_length_and_map_only_attested_forms(spark, data_dir):
+def test_review_lemmas_are_content_words_in_their_dictionary_form(spark, data_dir):
     lemmas = {r["line_no"]: r["lemmas"] for r in reviews.review_lemmas(spark, data_dir).collect()}
     tokens = {r["line_no"]: r["tokens"] for r in reviews.review_content_tokens(spark, data_dir).collect()}
+    forms = dictionary_forms()
     assert set(lemmas) == set(tokens)
-    vocabulary = {t for ts in tokens.values() for t in ts}
-    for key, toks in tokens.items():
-        assert len(lemmas[key]) == len(toks)
-        for form, lemma in zip(toks, lemmas[key]):
-            assert lemma == form or lemma in vocabulary
+    for key, words in tokens.items():
+        based = [forms.get(w, w) for w in words]
+        assert lemmas[key] == [w for w in based if len(w) > 2 and w not in STOP_WORDS]
 
 
 def test_partition_profile_keeps_every_row(spark, data_dir):

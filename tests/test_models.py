@@ -186,7 +186,20 @@ def test_l2_scaled_text_features(spark):
     result = classify_texts(docs.where("part = 'train'"), docs.where("part = 'test'"),
                             LogisticRegression(maxIter=100, fitIntercept=False), l2=True)
     assert result.metrics.first()["accuracy"] > 0.7
-    result.release()
+
+
+def test_model_selection_saves_what_it_chose(spark, data_dir, tmp_path):
+    from pyspark.ml import PipelineModel
+    out = reviews.review_model_selection(spark, data_dir, output=str(tmp_path)).collect()
+    assert [(r["preparation"], r["unit_length"]) for r in out] == [
+        ("tokens", False), ("tokens", True), ("lemmas", False), ("lemmas", True)]
+    chosen = [r for r in out if r["chosen"]]
+    assert len(chosen) == 1 and chosen[0]["cv_accuracy"] == max(r["cv_accuracy"] for r in out)
+    parts = {r["part"]: r["count"] for r in reviews.split_reviews(spark, data_dir).groupBy("part").count().collect()}
+    assert {(r["train_rows"], r["test_rows"]) for r in out} == {(parts["train"], parts["test"])}
+    counted = spark.read.parquet(str(tmp_path / "confusion"))
+    assert counted.agg(F.sum(counted.columns[-1])).first()[0] == parts["test"]
+    assert PipelineModel.load(str(tmp_path / "model")).stages[0].getInputCol() == chosen[0]["preparation"]
 
 
 def test_fold_errors_cover_all_ratings(spark, data_dir):

@@ -12,10 +12,11 @@ from pyspark.sql import types as T
 
 from sparkworks.functions.text import EMAIL_PATTERN, EMAIL_PATTERN_PLAIN, alpha_tokens, clean_text, content_tokens
 from sparkworks.operators import bags, evaluation, graph, splits, tabular
+from sparkworks.functions.english import dictionary_forms
 from sparkworks.operators.classify import fit_naive_bayes, naive_bayes_parameters
 from sparkworks.operators.index import with_index
 from sparkworks.operators.ratings import latest_per_pair, merge_latest_ratings
-from sparkworks.operators.text import corpus_lemmas, lemmatize, sentiment_scores, term_frequencies, tf_idf, word_count
+from sparkworks.operators.text import lemmatize, sentiment_scores, term_frequencies, tf_idf, word_count
 from sparkworks.sources.lexicon import load_lexicon, word_signs
 from sparkworks.sources.mail import parse_labeled_vectors
 from sparkworks.sources.reviews import parse_labeled_lines
@@ -264,13 +265,19 @@ def test_word_count_is_case_sensitive(spark):
     assert counts == {"Film": 2, "film": 2, "film.": 1}
 
 
-def test_corpus_lemmas(spark):
-    docs = spark.createDataFrame([(1, ["films", "film", "watched", "watch", "riding"]), (2, ["cities", "city"])],
-                                 "id long, tokens array<string>")
-    table = {r["form"]: r["lemma"] for r in corpus_lemmas(docs).collect()}
-    assert table == {"films": "film", "watched": "watch", "cities": "city"}
-    out = {r["id"]: r["lemmas"] for r in lemmatize(docs, "id", "tokens", corpus_lemmas(docs)).collect()}
-    assert out[1] == ["film", "film", "watch", "watch", "riding"]
+def test_dictionary_forms():
+    forms = dictionary_forms()
+    expected = {"watched": "watch", "things": "thing", "was": "be", "stories": "story", "stopped": "stop", "loving": "love",
+                "worried": "worry", "dying": "die", "wives": "wife", "watches": "watch", "preferred": "prefer"}
+    assert {form: forms.get(form) for form in expected} == expected
+    assert "boring" not in forms and "film" not in forms
+
+
+def test_lemmas_keep_order_and_unknown_words(spark):
+    docs = spark.createDataFrame([(1, ["films", "zog", "was", "films"]), (2, []), (3, None)], "id long, tokens array<string>")
+    lemmas = spark.createDataFrame([("films", "film"), ("was", "be")], "form string, lemma string")
+    out = {r["id"]: r["lemmas"] for r in lemmatize(docs, "id", "tokens", lemmas).collect()}
+    assert out == {1: ["film", "zog", "be", "film"], 2: [], 3: []}
 
 
 def test_naive_bayes_example(spark):

@@ -36,7 +36,6 @@ JOBS = {
     "review_term_frequencies": reviews.review_term_frequencies,
     "review_tfidf": reviews.review_tfidf,
     "review_tfidf_l2": reviews.review_tfidf_l2,
-    "review_lemmas": reviews.review_lemmas,
     "load_lexicon": reviews.load_lexicon,
     "review_lexicon_sentiment": reviews.review_lexicon_sentiment,
     "lexicon_confusion_matrix": reviews.lexicon_confusion_matrix,

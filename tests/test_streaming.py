@@ -11,6 +11,7 @@ import pytest
 
 from helpers import assert_same_rows, duck, scale_dir
 from sparkworks.plans import checks
+from sparkworks.plans.reviews import save_review_classifier
 from sparkworks.streaming import posts as streams
 
 JOBS = {
@@ -56,6 +57,20 @@ def test_stream_restart_neither_loses_nor_repeats(spark, feed, name):
     assert_same_rows(df, duck(scale_dir("sf0.01")), checks.statement(name))
 
 
+def test_classified_posts_do_not_depend_on_batches(spark, feed, sf001, tmp_path):
+    save_review_classifier(spark, sf001, str(tmp_path / "model"))
+    run = lambda **options: {r["post_id"]: tuple(r) for r in streams.classify_posts_stream(
+        spark, str(feed), str(tmp_path / "model"), file_glob="posts-*.parquet", **options).collect()}
+    whole, cut = run(), run(max_files_per_trigger=1)
+    assert whole == cut
+    posts = {r["post_id"]: r["text"] for r in spark.read.parquet(f"{sf001}/posts.parquet").select("post_id", "text").collect()}
+    assert set(whole) == set(posts)
+    assert all(whole[p][3:] == (0.5, 0) for p, text in posts.items() if text is None)
+    assert all(row[4] == int(row[3] > 0.5) for row in whole.values())
+    by_text = {(posts[p], row[3]) for p, row in whole.items()}
+    assert len(by_text) == len(set(posts.values()))
+
+
 def test_batch_counts_log_every_batch(spark, feed):
     df = streams.post_batch_counts(spark, str(feed), file_glob="posts-*.parquet", max_files_per_trigger=1)
     rows = sorted((r["batch_id"], r["posts"]) for r in df.collect())
