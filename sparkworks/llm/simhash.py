@@ -96,7 +96,8 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     signed = stored(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
     distinct = stored(signed.groupBy("fingerprint").agg(F.min("id").alias("id")), "distinct-fingerprints")
     known = distinct.where(F.col("id").isNotNull())
-    groups = connected_components(known.select("id"), near_fingerprints(known, max_distance))
+    links = stored(near_fingerprints(known, max_distance), "fingerprint-links")
+    groups = connected_components(known.select("id"), links)
     labels = distinct.join(groups, "id", "left").select("fingerprint", F.col("component").alias("component_id"))
     return signed.join(labels, "fingerprint").select("id", "fingerprint", "component_id")
 
