@@ -6,7 +6,11 @@ case. Two lines are alike if their sets of shingles have a Jaccard similarity of
 * Signature: the five smallest shingle hashes of a line (bottom-k MinHash).
 * Bands: every pair out of the five. Lines as alike as 0.8 share a pair in 99 of 100 cases, at 0.9 nearly
   always. In each band a line is compared with the first and with the three before it, ordered by
-  signature, so small bands are compared in full and work never grows with the square of a band.
+  signature, so bands of up to five lines are compared in full.
+* Crowded bands: a passage that many lines share puts them all in the same few bands. The lines of larger
+  bands are therefore also matched by their rarest shingles. Lines that are alike must share one of
+  those, so none is missed, while a common passage brings no lines together. Lines that are linked already
+  are not compared again, so many copies of one line stay cheap.
 * Verification: exact Jaccard similarity of the whole sets.
 * Components of verified links keep their first line, by document id and place.
 
@@ -27,6 +31,7 @@ SHINGLE_CHARACTERS = 20
 MIN_SIMILARITY = 0.8
 SIGNATURE = 5
 NEIGHBOURS = 3  # lines before it in a band that a line is compared with, besides the first
+ROUNDING = 1e-6  # leeway where sizes are compared before the exact similarity is known
 
 
 def _shingles(line: Column) -> Column:
@@ -41,6 +46,86 @@ def _bands(signature: str) -> Column:
     return F.filter(F.array(*pairs), lambda h: h.isNotNull())
 
 
+def _ordered(pairs: DataFrame) -> DataFrame:
+    """``(line, other)`` as ``(src, dst)``, the larger hash first."""
+    return pairs.select(F.greatest("line", "other").alias("src"), F.least("line", "other").alias("dst"))
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """``(line, component)`` of every line that has a link."""
+    linked = links.select(F.col("src").alias("line")).union(links.select("dst")).distinct()
+    return connected_components(linked, links, "line")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
+    """Those of the ``(src, dst)`` pairs whose shingles in ``sets`` are alike."""
+    of = lambda end: sets.select(F.col("line").alias(end), F.col("shingles").alias(f"{end}_shingles"))
+    shared = F.size(F.array_intersect("src_shingles", "dst_shingles"))
+    either = F.size("src_shingles") + F.size("dst_shingles") - shared
+    return pairs.join(of("src"), "src").join(of("dst"), "dst").where(shared >= min_similarity * either).select("src", "dst")
+
+
+def _rare_shingles(sets: DataFrame, min_similarity: float) -> DataFrame:
+    """``(line, n, left, shingle)``: the rarest of each line's ``n`` shingles, ``left`` being those from there on.
+
+    They are so many that two alike lines share one of them at least: with shingles ordered from rare to common,
+    the first that both have must leave each line enough for the overlap they need.
+    """
+    each = sets.select("line", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    common = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("lines"))
+    ranked = each.join(common, "shingle").groupBy("line", "n").agg(
+        F.sort_array(F.collect_list(F.struct("lines", "shingle"))).alias("ranked"))
+    spare = F.floor(F.col("n") * (1 - min_similarity) + ROUNDING).cast("int")
+    return ranked.select("line", "n", F.posexplode(F.slice("ranked", F.lit(1), spare + 1)).alias("at", "rank")).where(
+        "rank.lines > 1").select("line", "n", (F.col("n") - F.col("at")).alias("left"), F.col("rank.shingle").alias("shingle"))
+
+
+def _of_mixed_shingles(rare: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rare`` with each line's component, where a shingle has lines of several; ``stray`` if not of its most common one."""
+    known = rare.join(groups, "line", "left").withColumn("component", F.coalesce("component", "line"))
+    mixed = known.groupBy("shingle").agg(F.mode("component").alias("main"), F.min("component").alias("least"),
+                                         F.max("component").alias("most")).where("least < most").select("shingle", "main")
+    return known.join(mixed, "shingle").withColumn("stray", F.col("component") != F.col("main")).drop("main")
+
+
+def _near_pairs(mixed: DataFrame) -> DataFrame:
+    """``(src, dst)``: lines of different components that stand next to each other under a shingle."""
+    under = Window.partitionBy("shingle").orderBy(F.xxhash64("line", "shingle"))
+    before = F.array(*[F.lag(F.struct("line", "component"), k).over(under) for k in range(1, NEIGHBOURS + 1)])
+    near = mixed.select("line", "component", before.alias("near")).select("line", "component", F.explode("near").alias("near"))
+    return _ordered(near.where(F.col("component") != F.col("near.component")).select(
+        "line", F.col("near.line").alias("other"))).distinct()
+
+
+def _all_pairs(mixed: DataFrame, min_similarity: float) -> DataFrame:
+    """``(src, dst)``: every pair of lines of different components that may be alike.
+
+    Under each shingle, the lines outside its most common component are joined with all, not all with all.
+    """
+    part = min_similarity / (1 + min_similarity)  # of both sizes together, that alike lines share at least
+    a, b = mixed.where(F.col("left") + ROUNDING >= 2 * part * F.col("n")).alias("a"), mixed.alias("b")
+    alike = ((F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component"))
+             & (F.struct("a.n", "a.line") < F.struct("b.n", "b.line"))
+             & (F.least("a.left", "b.left") + ROUNDING >= part * (F.col("a.n") + F.col("b.n"))))
+    met = lambda a, b: a.join(b, alike).select("a.line", F.col("b.line").alias("other"))
+    return _ordered(met(a.where("stray"), b).union(met(a.where("not stray"), b.where("stray")))).distinct()
+
+
+def _link_crowded(sets: DataFrame, groups: DataFrame, min_similarity: float) -> DataFrame:
+    """``groups`` with those joined that have alike lines in ``sets``.
+
+    Neighbours come first: they link most copies, so that few pairs are left for the full comparison.
+    """
+    rare = stored(_rare_shingles(sets, min_similarity), "rare-shingles")
+    for pairs_of in (_near_pairs, lambda mixed: _all_pairs(mixed, min_similarity)):
+        mixed = stored(_of_mixed_shingles(rare, groups), "mixed-shingles")
+        links = stored(_verified(stored(pairs_of(mixed), "unlinked-pairs"), sets, min_similarity), "crowded-links")
+        if not links.isEmpty():
+            groups = stored(_components(groups.select(F.col("line").alias("src"), F.col("component").alias("dst")).union(
+                links)), "line-groups")
+    return groups
+
+
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """``(id, places)``: for each document, the zero-based lines that another line stands for.
@@ -58,13 +143,15 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     band = Window.partitionBy("band").orderBy("order", "line")
     banded = distinct.select("line", F.xxhash64("signature").alias("order"), F.explode(_bands("signature")).alias("band"))
+    crowded = F.count(F.lit(1)).over(Window.partitionBy("band")) > NEIGHBOURS + 2
     near = {"first": F.first("line").over(band)} | {
         f"before{k}": F.lag("line", k).over(band) for k in range(1, NEIGHBOURS + 1)}
-    neighbours = banded.select("line", *[c.alias(n) for n, c in near.items()]).where(
+    neighbours = banded.select("line", crowded.alias("crowded"), *[c.alias(n) for n, c in near.items()]).where(
         (F.col("first") != F.col("line")) | F.col("before1").isNotNull()).select(
-        "line", F.explode(F.array_distinct(F.array(*near))).alias("other"))
+        "line", "crowded", F.explode(F.array_distinct(F.array(*near))).alias("other"))
     pairs = stored(neighbours.where(F.col("line") != F.col("other")).select(
-        F.greatest("line", "other").alias("src"), F.least("line", "other").alias("dst")).distinct(), "line-pairs")
+        F.greatest("line", "other").alias("src"), F.least("line", "other").alias("dst"), "crowded").groupBy("src", "dst").agg(
+        F.max("crowded").alias("crowded")), "line-pairs")
 
     wanted = pairs.select(F.col("src").alias("line")).union(pairs.select("dst")).distinct().join(distinct, "line").groupBy(
         F.col("first.id").alias("id")).agg(F.collect_list(F.struct("line", "first.place")).alias("wanted"))
@@ -72,14 +159,13 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.split("text", "\n").alias("contents"), F.explode("wanted").alias("wanted")).select(
         F.col("wanted.line").alias("line"), _shingles(F.element_at("contents", F.col("wanted.place") + 1)).alias("shingles")),
         "line-shingles")
-    of = lambda end: sets.select(F.col("line").alias(end), F.col("shingles").alias(f"{end}_shingles"))
-    shared = F.size(F.array_intersect("src_shingles", "dst_shingles"))
-    either = F.size("src_shingles") + F.size("dst_shingles") - shared
-    links = stored(pairs.join(of("src"), "src").join(of("dst"), "dst").where(shared >= min_similarity * either).select(
-        "src", "dst"), "line-links")
+    links = stored(_verified(pairs, sets, min_similarity), "line-links")
+    groups = _components(links)
 
-    linked = links.select(F.col("src").alias("line")).union(links.select("dst")).distinct()
-    groups = connected_components(linked.withColumnRenamed("line", "id"), links).withColumnRenamed("id", "line")
+    among = pairs.where("crowded")
+    among = stored(among.select(F.col("src").alias("line")).union(among.select("dst")).distinct(), "crowded-lines")
+    if not among.isEmpty():
+        groups = _link_crowded(sets.join(among, "line", "left_semi"), stored(groups, "line-groups"), min_similarity)
     kept = groups.join(distinct, "line").select("line", F.min("first").over(Window.partitionBy("component")).alias("kept"))
     standing = distinct.join(kept, "line", "left").select("line", F.coalesce("kept", "first").alias("kept"))
     return (lines.join(standing, "line").where(F.struct("id", "place") != F.col("kept"))

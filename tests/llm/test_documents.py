@@ -189,6 +189,17 @@ def test_like_lines_stay_once(spark, docs, empty):
     assert line_dedup.drop_repeated_lines(empty).columns == empty.columns and line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_like_lines_are_found_among_many_that_share_a_passage(spark):
+    rng = random.Random(5)
+    passage, lines = words(rng, 50, 100_000), []
+    for _ in range(1000):
+        own = words(rng, 20, 100_000).split()
+        lines += [f"{passage} {' '.join(own)}", f"{passage} {' '.join([*own[:10], 'changed', *own[11:]])}"]
+    rows = spark.createDataFrame([(k, text, "", 0) for k, text in enumerate(lines)], SCHEMA)
+    kept = {r["doc_id"] for r in line_dedup.drop_repeated_lines(rows).collect() if r["text"]}
+    assert kept == {*range(0, 2000, 2)}
+
+
 def test_quality_model_tells_held_out_junk(spark, docs, empty):
     rng = random.Random(8)
     good = lambda: ". ".join(words(rng, 12, 5000).capitalize() for _ in range(rng.randrange(3, 9)))
