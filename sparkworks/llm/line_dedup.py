@@ -1,7 +1,8 @@
 """Lines that repeat across a corpus, copied exactly or with small changes, kept once.
 
 A line is compared by its character shingles: the 20 characters from the start of each word, in lower
-case. Two lines are alike if their sets of shingles have a Jaccard similarity of 0.8 or more.
+case. Words longer than that, such as links or text in scripts without spaces, have more starts inside, so that every
+character counts. Two lines are alike if their sets of shingles have a Jaccard similarity of 0.8 or more.
 
 * Signature: the five smallest shingle hashes of a line (bottom-k MinHash).
 * Bands: every pair out of the five. Lines as alike as 0.8 share a pair in 99 of 100 cases, at 0.9 nearly
@@ -35,15 +36,21 @@ ROUNDING = 1e-6  # leeway where sizes are compared before the exact similarity i
 
 
 def _shingles(line: Column) -> Column:
-    starts = F.regexp_extract_all(F.lower(line), F.lit(rf"(?<!\S)(?=(\S.{{0,{SHINGLE_CHARACTERS - 1}}}))"), F.lit(1))
+    n = SHINGLE_CHARACTERS
+    lower = F.lower(line)
+    from_each = lambda start: F.regexp_extract_all(lower, F.lit(rf"{start}(?=(\S.{{0,{n - 1}}}))"), F.lit(1))
+    # Inside a long word: wherever it goes on for more than a shingle, or has done so.
+    starts = F.when(lower.rlike(rf"(?<!\S)\S{{{n + 1}}}"), from_each(rf"(?:(?<!\S)|(?<=\S{{{n}}})|(?=\S{{{n + 1}}}))")).otherwise(
+        from_each(r"(?<!\S)"))
     return F.array_distinct(F.transform(starts, lambda s: F.xxhash64(s)))
 
 
 def _bands(signature: str) -> Column:
-    """The hash of each pair out of the signature, or of the whole of one with a single shingle."""
+    """The hash of each pair out of the signature, or of the only shingle of a line that has one."""
     at = lambda k: F.get(F.col(signature), F.lit(k))
     pairs = [F.when(at(b).isNotNull(), F.xxhash64(at(a), at(b))) for a in range(SIGNATURE) for b in range(a + 1, SIGNATURE)]
-    return F.filter(F.array(*pairs), lambda h: h.isNotNull())
+    single = F.when(F.size(signature) == 1, F.xxhash64(at(0)))
+    return F.filter(F.array(single, *pairs), lambda h: h.isNotNull())
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
