@@ -1,8 +1,9 @@
 """Lines that repeat across a corpus, copied exactly or with small changes, kept once.
 
 A line is compared by its character shingles: the 20 characters from the start of each word, in lower
-case. Words longer than that, such as links or text in scripts without spaces, have more starts inside, so that every
-character counts. Two lines are alike if their sets of shingles have a Jaccard similarity of 0.8 or more.
+case. Longer words have more starts inside, so that every character counts: links at each of their parts,
+text in scripts without spaces at each character. A link thus weighs about as much as other text of its
+length. Two lines are alike if their sets of shingles have a Jaccard similarity of 0.8 or more.
 
 * Signature: the five smallest shingle hashes of a line (bottom-k MinHash).
 * Bands: every pair out of the five. Lines as alike as 0.8 share a pair in 99 of 100 cases, at 0.9 nearly
@@ -30,18 +31,18 @@ from sparkworks.operators.sizing import broadcast_if_small
 
 SHINGLE_CHARACTERS = 20
 MIN_SIMILARITY = 0.8
+UNSPACED = "".join(rf"\p{{Is{script}}}" for script in "Han Hiragana Katakana Thai Lao Khmer Myanmar Tibetan".split())
+LETTERS = r"\p{L}\p{M}\p{N}"
+# What a shingle starts at: a whole word of up to 20 characters, or a part of a longer one, which is no longer either.
+PIECE = (rf"(?<!\S)\S{{1,{SHINGLE_CHARACTERS}}}+(?!\S)|[{UNSPACED}]|"
+         rf"[{LETTERS}&&[^{UNSPACED}]]{{0,{SHINGLE_CHARACTERS - 5}}}+[^{LETTERS}\s]{{0,5}}+")
 SIGNATURE = 5
 NEIGHBOURS = 3  # lines before it in a band that a line is compared with, besides the first
 ROUNDING = 1e-6  # leeway where sizes are compared before the exact similarity is known
 
 
 def _shingles(line: Column) -> Column:
-    n = SHINGLE_CHARACTERS
-    lower = F.lower(line)
-    from_each = lambda start: F.regexp_extract_all(lower, F.lit(rf"{start}(?=(\S.{{0,{n - 1}}}))"), F.lit(1))
-    # Inside a long word: wherever it goes on for more than a shingle, or has done so.
-    starts = F.when(lower.rlike(rf"(?<!\S)\S{{{n + 1}}}"), from_each(rf"(?:(?<!\S)|(?<=\S{{{n}}})|(?=\S{{{n + 1}}}))")).otherwise(
-        from_each(r"(?<!\S)"))
+    starts = F.regexp_extract_all(F.lower(line), F.lit(rf"(?=(\S.{{0,{SHINGLE_CHARACTERS - 1}}}))(?:{PIECE})"), F.lit(1))
     return F.array_distinct(F.transform(starts, lambda s: F.xxhash64(s)))
 
 

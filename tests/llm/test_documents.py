@@ -204,13 +204,20 @@ def test_every_character_of_long_words_counts(spark):
     rng = random.Random(6)
     unspaced = "".join(chr(0x4E00 + rng.randrange(5000)) for _ in range(300))
     ends = ("2021/first-story", "2024/another-one", "2024/another-two")
-    lines = [*[f"Source: https://www.example.org/{end}" for end in ends], *[f"ftp://files.example.com/{end}" for end in ends], unspaced, f"{unspaced[:150]}x{unspaced[151:]}",
-             unspaced[:20] + unspaced[:19:-1], "Menu", "MENU", "Menus"]
+    lines = [*[f"Source: https://www.example.org/{end}" for end in ends], *[f"ftp://files.example.com/{end}" for end in ends],
+             unspaced, f"{unspaced[:150]}x{unspaced[151:]}", unspaced[:20] + unspaced[:19:-1], "Menu", "MENU", "Menus"]
     rows = spark.createDataFrame([(k, text, "", 0) for k, text in enumerate(lines)], SCHEMA)
     dropped = {r["doc_id"] for r in line_dedup.drop_repeated_lines(rows).collect() if not r["text"]}
     assert {lines[k] for k in dropped} == {lines[7], "MENU"}
 
 
+def test_a_long_link_does_not_make_lines_alike(spark):
+    link = "https://www.example.org/archive/2021/05/17/a-long-way-home/index.html"
+    lines = [f"Anna wrote of the old harbour in {link}", f"Prices of wheat fell again today, says {link}"]
+    rows = spark.createDataFrame([(k, text, "", 0) for k, text in enumerate(lines)], SCHEMA)
+    assert {r["text"] for r in line_dedup.drop_repeated_lines(rows).collect()} == {*lines}
+
+
 def test_quality_model_tells_held_out_junk(spark, docs, empty):
     rng = random.Random(8)
     good = lambda: ". ".join(words(rng, 12, 5000).capitalize() for _ in range(rng.randrange(3, 9)))
