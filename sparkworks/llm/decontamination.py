@@ -7,11 +7,15 @@ does no harm. Wherever two words in a run of 13 are changed, one of the two mask
 in it; the tests try every pair. Seeds of documents and items meet in a join on their hashes, and each hit
 is verified word by word along the item.
 
+Items of fewer than 11 words leave no room for changes: they overlap where all of their words stand in a row.
+
 Words are runs of letters and digits in lower case.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +23,6 @@ from sparkworks.llm.storage import stored
 from sparkworks.operators.sizing import broadcast_if_small
 
 MASKS = ((0, 1, 2, 3, 5, 6), (0, 1, 2, 4, 7, 8))
-SPAN = 9
 RUN_WORDS = 13
 MIN_EQUAL = 11
 
@@ -29,16 +32,30 @@ def _word_hashes(text: str) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _seeds(rows: DataFrame) -> DataFrame:
+def _seeds(rows: DataFrame, masks: Sequence[Sequence[int]] = MASKS) -> DataFrame:
     """Each position of ``words`` with the hash of every mask laid there; other columns stay.
 
     The array is padded, so a mask also fits at the end of a text; what it reads there is null.
     """
-    shifted = [F.slice("words", k + 1, F.greatest(F.size("words") - k, F.lit(0))).alias(f"w{k}") for k in range(SPAN)]
+    span = 1 + max(map(max, masks))
+    shifted = [F.slice("words", k + 1, F.greatest(F.size("words") - k, F.lit(0))).alias(f"w{k}") for k in range(span)]
     others = [c for c in rows.columns if c != "words"]
     laid = rows.select(*others, F.posexplode(F.arrays_zip(*shifted)).alias("position", "seed"))
     return laid.select(*others, "position", *[
-        F.xxhash64(*[F.col(f"seed.w{k}") for k in mask]).alias(f"mask{n}") for n, mask in enumerate(MASKS)])
+        F.xxhash64(*[F.col(f"seed.w{k}") for k in mask]).alias(f"mask{n}") for n, mask in enumerate(masks)])
+
+
+def _whole_items(words: DataFrame, items: DataFrame) -> DataFrame:
+    """The overlaps of ``(id, words)`` with short items, of which every word must stand in its place."""
+    sizes = [r[0] for r in items.select(F.size("item_hashes")).distinct().collect()]
+    runs = F.explode(F.array(*[F.struct(F.lit(size).alias("n_words"), F.col(f"mask{n}").alias("hash"))
+                               for n, size in enumerate(sizes)])).alias("run")
+    whole = items.select("item", F.struct(F.size("item_hashes").alias("n_words"), F.xxhash64(*[
+        F.get("item_hashes", F.lit(k)) for k in range(MIN_EQUAL - 1)]).alias("hash")).alias("run"))
+    n_words = F.col("run.n_words")
+    return _seeds(words, [range(size) for size in sizes]).select("id", "position", runs).join(
+        broadcast_if_small(whole), "run").select("id", "item", n_words.alias("equal_words"), n_words.alias("item_words"),
+                                                 F.col("position").alias("first_word"), n_words.alias("n_words"))
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -47,16 +64,18 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
     ``equal_words`` of the item's ``item_words`` stand in the document at the places where they should;
     the compared stretch is the document's ``n_words`` words from ``first_word``. An item that stands in a
-    document twice gives two rows. Items of fewer than 13 words must match in at least 11 of them. Items of
-    equal text are one, under the smallest id. Null and empty texts overlap nothing; rows without an id are
-    not reported.
+    document twice gives two rows. Items of fewer than 13 words must match in at least 11 of them, those
+    of fewer than 11 in all. Items of equal text are one, under the smallest id. Null and empty texts overlap
+    nothing; rows without an id are not reported.
     """
-    items = stored(benchmark.select(F.col(item_col).alias("item"), _word_hashes(item_text_col).alias("item_hashes"))
-                   .where(F.size("item_hashes") >= MIN_EQUAL).groupBy("item_hashes").agg(F.min("item").alias("item")),
-                   "benchmark-items")
+    known_items = stored(benchmark.select(F.col(item_col).alias("item"), _word_hashes(item_text_col).alias("item_hashes"))
+                         .where(F.size("item_hashes") > 0).groupBy("item_hashes").agg(F.min("item").alias("item")),
+                         "benchmark-items")
+    items, short = known_items.where(F.size("item_hashes") >= MIN_EQUAL), known_items.where(F.size("item_hashes") < MIN_EQUAL)
     item_seeds = stored(_seeds(items.select("item", F.col("item_hashes").alias("words"))), "benchmark-seeds")
     words = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    laid = _seeds(words.select("id", _word_hashes("text").alias("words")))
+    hashed = words.select("id", _word_hashes("text").alias("words"))
+    laid = _seeds(hashed)
     for n in range(len(MASKS)):
         known = item_seeds.select(f"mask{n}").distinct().withColumn(f"hit{n}", F.lit(True))
         laid = laid.join(broadcast_if_small(known), f"mask{n}", "left")
@@ -82,8 +101,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
                    lambda a, b: (a == b).cast("int")).alias("equal"))
     total = lambda bits: F.aggregate(bits, F.lit(0), lambda a, b: a + b)
     runs = F.sequence(F.lit(1), F.greatest(F.size("equal") - RUN_WORDS + 1, F.lit(1)))
-    return stretch.where(F.exists(runs, lambda k: total(F.slice("equal", k, RUN_WORDS)) >= MIN_EQUAL)).select(
+    overlaps = stretch.where(F.exists(runs, lambda k: total(F.slice("equal", k, RUN_WORDS)) >= MIN_EQUAL)).select(
         "id", "item", total("equal").alias("equal_words"), "item_words", "first_word", "n_words")
+    return overlaps if short.isEmpty() else overlaps.union(_whole_items(hashed, short))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -177,6 +177,16 @@ def test_benchmark_passages_are_found_despite_changes(spark, docs, empty):
     assert decontamination.benchmark_overlaps(rows, benchmark.limit(0)).isEmpty()
 
 
+def test_short_benchmark_items_are_found_whole(spark):
+    texts = ["He asked: who wrote Hamlet? Who wrote Hamlet!", "who wrote the play Hamlet", "they know who wrote", "Hamlet", None, ""]
+    rows = spark.createDataFrame([(k, text, "", 0) for k, text in enumerate(texts)], SCHEMA)
+    benchmark = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "who wrote hamlet"), (3, "know who wrote Hamlet"),
+                                       (4, "one two three four five six seven eight nine ten")], "item_id long, text string")
+    found = decontamination.benchmark_overlaps(rows, benchmark)
+    assert {tuple(r) for r in found.collect()} == {(0, 1, 3, 3, 2, 3), (0, 1, 3, 3, 5, 3)}
+    assert {r["doc_id"] for r in decontamination.drop_contaminated(rows, benchmark).collect()} == {*range(1, 6)}
+
+
 def test_like_lines_stay_once(spark, docs, empty):
     rng = random.Random(3)
     line, other = words(rng, 60, 100_000), words(rng, 60, 100_000)
