@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 
 from sparkworks.llm import chat_format, html_text, vector_search
@@ -68,3 +70,22 @@ def test_unmarked_pages_lose_the_lines_of_their_template(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert got == {0: "Alpha\n\nHome", 1: "Beta", 2: "Beta", 3: "Gamma", 9: "Home\n\nNews\n\nDelta\n\nImprint"}
+
+
+def test_pages_are_compared_across_tasks(spark):
+    rng = random.Random(7)
+    pages = []
+    for k in range(60):
+        own = pages[-1][2][1] if rng.random() < 0.4 and pages else f"text {k}"
+        pages.append((f"h{k // 6}.example", f"h{k // 6}.example/{k:02d}", ["Menu", own, "Footer"], k))
+    rows = [(k, f"https://{path}", "".join(f"<p>{line}</p>" for line in lines)) for _, path, lines, k in pages]
+    pages.sort(key=lambda page: page[:2])
+    expected = {k: "\n\n".join(lines) for k, lines in html_text.without_template(pages)}
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        df = spark.createDataFrame(rows, "page_id long, url string, html string")
+        assert {r["page_id"]: r["text"] for r in html_text.main_text(df).collect()} == expected
+    finally:
+        spark.conf.set(setting, before)
