@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+DEFAULT_PARTITION_BYTES = 128 << 20
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
@@ -21,3 +22,9 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+
+
+def partitions_for(df: DataFrame, text_col: str, partition_bytes: int = DEFAULT_PARTITION_BYTES) -> int:
+    """How many partitions keep the texts of ``text_col`` at ``partition_bytes`` each; the session's number at least."""
+    total = df.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // partition_bytes))
