@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkworks.llm import (
-    decontamination, html_text, line_dedup, packing, quality, sharding, simhash, token_files, vector_search)
+    decontamination, divergence, graph_search, html_text, line_dedup, packing, quality, sharding, simhash, token_files,
+    vector_search, whitening)
 from sparkworks.session import scratch_path
 from sparkworks.sources.tables import read_table
 
@@ -91,3 +92,24 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page and its length in characters."""
     return html_text.main_text(read_table(spark, data_dir, "pages")).withColumn(
         "n_chars", F.char_length("text").cast("long"))
+
+
+def source_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the vocabularies of all sources of a language lie apart, and the words that set each apart."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest other vectors for every twentieth one, by a search on pruned graphs."""
+    vectors = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = graph_search.nearest_neighbours(vectors.where(F.col("id") % 20 == 0), vectors, k=20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight strongest uncorrelated components of every vector, from whole 1024ths."""
+    vectors = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.transform(
+        vector_search.integer_components("embedding", 1024), lambda x: x + 100_000).alias("vector"))
+    return whitening.whiten(vectors).select(
+        F.col("id").alias("vec_id"), "component", "n", F.expr("try_cast(deviation AS long)").alias("deviation"), "whitened",
+        "explained", "identity_error")
