@@ -1,13 +1,13 @@
 """Lines that repeat across a corpus, copied exactly or with small changes, kept once.
 
-A line is compared by its character shingles: the 20 characters from the start of each word, in lower
-case. Longer words have more starts inside, so that every character counts: links at each of their parts,
+A line is compared by its character shingles: the seven characters from the start of each word, in lower
+case, so that a changed word spoils only its own shingle and that of a short word before it. Longer words have more starts inside, so that every character counts: links at each of their parts,
 text in scripts without spaces at each character. A link thus weighs about as much as other text of its
 length. Two lines are alike if their sets of shingles have a Jaccard similarity of 0.8 or more.
 
 * Signature: the five smallest shingle hashes of a line (bottom-k MinHash).
-* Bands: every pair out of the five. Lines as alike as 0.8 share a pair in 99 of 100 cases, at 0.9 nearly
-  always. In each band a line is compared with the first and with the three before it, ordered by
+* Bands: every three out of the five. Lines as alike as 0.8 have nine in ten shingles in common, and share three of
+  the five in 99 of 100 cases. In each band a line is compared with the first and with the three before it, ordered by
   signature, so bands of up to five lines are compared in full.
 * Crowded bands: a passage that many lines share puts them all in the same few bands. The lines of larger
   bands are therefore also matched by their rarest shingles. Lines that are alike must share one of
@@ -22,21 +22,25 @@ of all documents is one row in every later step.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkworks.llm.storage import stored
+from sparkworks.llm.rows import row_key
 from sparkworks.operators.graph import connected_components
 from sparkworks.operators.sizing import broadcast_if_small
+from sparkworks.storage import JobTables
 
-SHINGLE_CHARACTERS = 20
+SHINGLE_CHARACTERS = 7
 MIN_SIMILARITY = 0.8
 UNSPACED = "".join(rf"\p{{Is{script}}}" for script in "Han Hiragana Katakana Thai Lao Khmer Myanmar Tibetan".split())
-LETTERS = r"\p{L}\p{M}\p{N}"
-# What a shingle starts at: a whole word of up to 20 characters, or a part of a longer one, which is no longer either.
-PIECE = (rf"(?<!\S)\S{{1,{SHINGLE_CHARACTERS}}}+(?!\S)|[{UNSPACED}]|"
-         rf"[{LETTERS}&&[^{UNSPACED}]]{{0,{SHINGLE_CHARACTERS - 5}}}+[^{LETTERS}\s]{{0,5}}+")
+# What a shingle starts at, none longer than a shingle: a word or a part of one with marks behind it, a character of a
+# script without spaces, or other characters.
+PIECE = (rf"[0-9a-zÀ-ɏ]{{1,{SHINGLE_CHARACTERS}}}+[!-/:-@\[-`{{-~]{{0,2}}+|[{UNSPACED}]|\S{{1,{SHINGLE_CHARACTERS}}}+")
 SIGNATURE = 5
+BAND = 3  # shingles of a signature that alike lines must share
+MAX_FREQUENT_LINES = 1_000  # lines that hold more than a thousandth of all places each
 NEIGHBOURS = 3  # lines before it in a band that a line is compared with, besides the first
 ROUNDING = 1e-6  # leeway where sizes are compared before the exact similarity is known
 
@@ -47,11 +51,11 @@ def _shingles(line: Column) -> Column:
 
 
 def _bands(signature: str) -> Column:
-    """The hash of each pair out of the signature, or of the only shingle of a line that has one."""
+    """The hash of each three out of the signature, or of all shingles of a line that has fewer."""
     at = lambda k: F.get(F.col(signature), F.lit(k))
-    pairs = [F.when(at(b).isNotNull(), F.xxhash64(at(a), at(b))) for a in range(SIGNATURE) for b in range(a + 1, SIGNATURE)]
-    single = F.when(F.size(signature) == 1, F.xxhash64(at(0)))
-    return F.filter(F.array(single, *pairs), lambda h: h.isNotNull())
+    threes = [F.when(at(k[2]).isNotNull(), F.xxhash64(*map(at, k))) for k in combinations(range(SIGNATURE), BAND)]
+    few = F.when(F.size(signature) < BAND, F.xxhash64(signature))
+    return F.filter(F.array(few, *threes), lambda h: h.isNotNull())
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
@@ -119,36 +123,26 @@ def _all_pairs(mixed: DataFrame, min_similarity: float) -> DataFrame:
     return _ordered(met(a.where("stray"), b).union(met(a.where("not stray"), b.where("stray")))).distinct()
 
 
-def _link_crowded(sets: DataFrame, groups: DataFrame, min_similarity: float) -> DataFrame:
+def _link_crowded(tables: JobTables, sets: DataFrame, groups: DataFrame, min_similarity: float) -> DataFrame:
     """``groups`` with those joined that have alike lines in ``sets``.
 
     Neighbours come first: they link most copies, so that few pairs are left for the full comparison.
     """
-    rare = stored(_rare_shingles(sets, min_similarity), "rare-shingles")
+    rare = tables.store(_rare_shingles(sets, min_similarity), "rare-shingles")
     for pairs_of in (_near_pairs, lambda mixed: _all_pairs(mixed, min_similarity)):
-        mixed = stored(_of_mixed_shingles(rare, groups), "mixed-shingles")
-        links = stored(_verified(stored(pairs_of(mixed), "unlinked-pairs"), sets, min_similarity), "crowded-links")
+        mixed = tables.store(_of_mixed_shingles(rare, groups), "mixed-shingles")
+        pairs = tables.replace(pairs_of(mixed), "unlinked-pairs", mixed)
+        links = tables.replace(_verified(pairs, sets, min_similarity), "crowded-links", pairs)
         if not links.isEmpty():
-            groups = stored(_components(groups.select(F.col("line").alias("src"), F.col("component").alias("dst")).union(
-                links)), "line-groups")
+            groups = tables.replace(_components(groups.select(F.col("line").alias("src"), F.col("component").alias("dst")).union(
+                links)), "line-groups", groups)
+        tables.drop(links)
+    tables.drop(rare)
     return groups
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """``(id, places)``: for each document, the zero-based lines that another line stands for.
-
-    Blank lines are never counted as repeated. Documents without repeated lines, with null texts or without
-    an id are not listed. Rows that share an id and a text are one document.
-    """
-    text = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    places = text.select("id", F.posexplode(F.split("text", "\n")).alias("place", "content")).where(F.trim("content") != "")
-    lines = stored(places.select("id", "place", F.xxhash64("content").alias("line"),
-                                 F.slice(F.sort_array(_shingles(F.col("content"))), 1, SIGNATURE).alias("signature")),
-                   "line-signatures")
-    distinct = stored(lines.groupBy("line").agg(
-        F.min(F.struct("id", "place")).alias("first"), F.first("signature").alias("signature")), "distinct-lines")
-
+def _line_pairs(distinct: DataFrame) -> DataFrame:
+    """``(src, dst, crowded)``: lines that stand near each other in a band; ``crowded`` if it had more lines than that."""
     band = Window.partitionBy("band").orderBy("order", "line")
     banded = distinct.select("line", F.xxhash64("signature").alias("order"), F.explode(_bands("signature")).alias("band"))
     crowded = F.count(F.lit(1)).over(Window.partitionBy("band")) > NEIGHBOURS + 2
@@ -157,41 +151,71 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     neighbours = banded.select("line", crowded.alias("crowded"), *[c.alias(n) for n, c in near.items()]).where(
         (F.col("first") != F.col("line")) | F.col("before1").isNotNull()).select(
         "line", "crowded", F.explode(F.array_distinct(F.array(*near))).alias("other"))
-    pairs = stored(neighbours.where(F.col("line") != F.col("other")).select(
+    return neighbours.where(F.col("line") != F.col("other")).select(
         F.greatest("line", "other").alias("src"), F.least("line", "other").alias("dst"), "crowded").groupBy("src", "dst").agg(
-        F.max("crowded").alias("crowded")), "line-pairs")
+        F.max("crowded").alias("crowded"))
+
+
+def _with_standing(lines: DataFrame, standing: DataFrame) -> DataFrame:
+    """``lines`` with the place that each one is kept at. Lines that stand everywhere would crowd one task: they stay in theirs."""
+    frequent = F.broadcast(standing.where("frequent").select("line", "kept"))  # at most MAX_FREQUENT_LINES
+    others = lines.join(frequent.select("line"), "line", "left_anti").join(standing.select("line", "kept"), "line")
+    return lines.join(frequent, "line").unionByName(others)
+
+
+def repeated_lines(docs: DataFrame, row: str, text_col: str = "text", min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """``(row, places)``: for each document, the zero-based lines that another line stands for.
+
+    ``row`` names the column that tells documents apart and orders them; rows that are equal in it must have the
+    same text. Blank lines are never counted as repeated. Documents without repeated lines or with null texts are
+    not listed.
+    """
+    tables = JobTables(docs.sparkSession)
+    text = docs.select(F.col(row).alias("row"), F.col(text_col).alias("text"))
+    places = text.select("row", F.posexplode(F.split("text", "\n")).alias("place", "content")).where(F.trim("content") != "")
+    lines = tables.store(places.select("row", "place", F.xxhash64("content").alias("line"),
+                                       F.slice(F.sort_array(_shingles(F.col("content"))), 1, SIGNATURE).alias("signature")),
+                         "line-signatures")
+    most = lines.count() // MAX_FREQUENT_LINES
+    distinct = tables.store(lines.groupBy("line").agg(
+        F.min(F.struct("row", "place")).alias("first"), F.first("signature").alias("signature"),
+        (F.count(F.lit(1)) > most).alias("frequent")), "distinct-lines")
+    pairs = tables.store(_line_pairs(distinct), "line-pairs")
 
     wanted = pairs.select(F.col("src").alias("line")).union(pairs.select("dst")).distinct().join(distinct, "line").groupBy(
-        F.col("first.id").alias("id")).agg(F.collect_list(F.struct("line", "first.place")).alias("wanted"))
-    sets = stored(text.join(broadcast_if_small(wanted), "id").select(
+        F.col("first.row").alias("row")).agg(F.collect_list(F.struct("line", "first.place")).alias("wanted"))
+    sets = tables.store(text.join(broadcast_if_small(wanted), "row").select(
         F.split("text", "\n").alias("contents"), F.explode("wanted").alias("wanted")).select(
-        F.col("wanted.line").alias("line"), _shingles(F.element_at("contents", F.col("wanted.place") + 1)).alias("shingles")),
-        "line-shingles")
-    links = stored(_verified(pairs, sets, min_similarity), "line-links")
-    groups = _components(links)
+        F.col("wanted.line").alias("line"), _shingles(F.element_at("contents", F.col("wanted.place") + 1)).alias("shingles"))
+        .dropDuplicates(["line"]), "line-shingles")
+    links = tables.store(_verified(pairs, sets, min_similarity), "line-links")
+    groups = tables.replace(_components(links), "line-groups", links)
 
     among = pairs.where("crowded")
-    among = stored(among.select(F.col("src").alias("line")).union(among.select("dst")).distinct(), "crowded-lines")
+    among = tables.replace(among.select(F.col("src").alias("line")).union(among.select("dst")).distinct(), "crowded-lines", pairs)
     if not among.isEmpty():
-        groups = _link_crowded(sets.join(among, "line", "left_semi"), stored(groups, "line-groups"), min_similarity)
+        groups = _link_crowded(tables, sets.join(among, "line", "left_semi"), groups, min_similarity)
+    tables.drop(sets, among)
     kept = groups.join(distinct, "line").select("line", F.min("first").over(Window.partitionBy("component")).alias("kept"))
-    standing = distinct.join(kept, "line", "left").select("line", F.coalesce("kept", "first").alias("kept"))
-    return (lines.join(standing, "line").where(F.struct("id", "place") != F.col("kept"))
-            .groupBy("id").agg(F.collect_set("place").alias("places")))
+    standing = tables.replace(distinct.join(kept, "line", "left").select(
+        "line", F.coalesce("kept", "first").alias("kept"), "frequent"), "kept-lines", distinct, groups)
+    return (_with_standing(lines.select("row", "place", "line"), standing).where(F.struct("row", "place") != F.col("kept"))
+            .groupBy("row").agg(F.collect_set("place").alias("places")))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """``docs`` with every group of like lines kept at its first place only; no row is dropped.
+    """``docs`` with every group of like lines kept at its first place only, by id and place; no row is dropped.
 
     A text all of whose lines stand elsewhere becomes empty. Null texts, and texts of rows without an id, stay as
-    they are.
+    they are. Rows that share an id and a text are one document; rows that share only an id are several.
     """
-    repeated = repeated_lines(docs, id_col, text_col, min_similarity).select(
-        F.col("id").alias(id_col), F.struct("places").alias("__repeated"))
+    keyed = docs.withColumn("__row", row_key(id_col, text_col))
+    repeated = repeated_lines(keyed.where(F.col(id_col).isNotNull()), "__row", text_col, min_similarity).select(
+        F.col("row").alias("__row"), F.struct("places").alias("__repeated"))
     standing = lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__repeated.places"))
     # An array of one text, so that it is split once and not for every line.
     rebuilt = F.transform(F.array(F.split(F.col(text_col), "\n")), lambda lines: F.array_join(
         F.transform(standing(lines), lambda k: F.get(lines, k)), "\n"))
     text = F.when(F.col("__repeated").isNull(), F.col(text_col)).otherwise(F.get(rebuilt, F.lit(0)))
-    return docs.join(repeated, id_col, "left").withColumn(text_col, text).select(*docs.columns)
+    return keyed.join(repeated, "__row", "left").withColumn(text_col, text).select(*docs.columns)

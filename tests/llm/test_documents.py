@@ -199,6 +199,36 @@ def test_like_lines_stay_once(spark, docs, empty):
     assert line_dedup.drop_repeated_lines(empty).columns == empty.columns and line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def plain_line_groups(lines):
+    """The first line of each group of alike lines, by comparing all pairs."""
+    n = line_dedup.SHINGLE_CHARACTERS
+    sets = [{line.lower()[m.start():m.start() + n] for m in re.finditer(r"(?<!\S)\S", line)} for line in lines]
+    first = list(range(len(lines)))
+    for a, b in combinations(range(len(lines)), 2):
+        if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) and first[a] != first[b]:
+            first = [min(first[a], first[b]) if f in (first[a], first[b]) else f for f in first]
+    return {*first}
+
+
+def test_short_like_lines_equal_all_pairs(spark):
+    rng, lines = random.Random(11), []
+    for k in range(150):  # words of up to seven letters have one shingle each
+        own = words(rng, rng.randrange(8, 30), 300).split()
+        lines += [" ".join(own), " ".join([*own[:4], "other", *own[5:]])]
+    lines += [lines[0], "a", "A", "a b", "a  b"]
+    rows = spark.createDataFrame([(k, text, "", 0) for k, text in enumerate(lines)], SCHEMA)
+    kept = {r["doc_id"] for r in line_dedup.drop_repeated_lines(rows).collect() if r["text"]}
+    expected = plain_line_groups(lines)
+    assert len(kept ^ expected) <= 2 and len(expected) < 250  # banding may miss one pair in a hundred
+
+
+def test_rows_that_share_an_id_keep_their_own_lines(spark):
+    rows = spark.createDataFrame([(1, "one line\nsecond line", "", 0), (1, "another text", "", 0), (2, "second line\nthird", "", 0),
+                                  (None, "third", "", 0)], SCHEMA)
+    kept = sorted(r["text"] for r in line_dedup.drop_repeated_lines(rows).collect())
+    assert kept == ["another text", "one line\nsecond line", "third", "third"]
+
+
 def test_like_lines_are_found_among_many_that_share_a_passage(spark):
     rng = random.Random(5)
     passage, lines = words(rng, 50, 100_000), []
