@@ -14,6 +14,7 @@ Every task packs the documents it reads, so nothing is shuffled, and a task hold
 from __future__ import annotations
 
 import heapq
+from bisect import insort
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,24 +37,26 @@ _PIECES = pa.schema([("id", pa.int64()), ("start", pa.int64()), ("length", pa.in
 def balanced_windows(lengths: list[int], windows: int) -> list[int]:
     """The window of each piece when ``windows`` windows share the pieces as evenly as differencing can."""
     merged_into = list(range(len(lengths)))
-    partitions = []
-    for piece, length in enumerate(lengths):
-        sums, members = np.zeros(windows, dtype=np.int64), np.full(windows, -1)
-        sums[0], members[0] = length, piece
-        partitions.append((-length, piece, sums, members))
+    # A partition is its non-empty windows, ``(tokens, piece)`` in ascending order; one without empty windows has as many as there are.
+    partitions = [(-length, piece, [(length, piece)]) for piece, length in enumerate(lengths)]
     heapq.heapify(partitions)
     turn = len(lengths)
     while len(partitions) > 1:
-        (_, _, sums, members), (_, _, other_sums, others) = heapq.heappop(partitions), heapq.heappop(partitions)
-        sums, others = sums + other_sums[::-1], others[::-1]
-        for window in np.flatnonzero((members >= 0) & (others >= 0)):
-            merged_into[others[window]] = int(members[window])
-        members = np.where(members >= 0, members, others)
-        order = np.argsort(-sums, kind="stable")
-        sums, members = sums[order], members[order]
-        heapq.heappush(partitions, (int(sums[-1] - sums[0]), turn, sums, members))
+        one, other = sorted((heapq.heappop(partitions)[2], heapq.heappop(partitions)[2]), key=len)
+        both = max(0, len(one) + len(other) - windows)  # windows that get something from either
+        for (tokens, piece), (more, added) in zip(one[:both], other[both - 1::-1] if both else ()):
+            merged_into[added] = piece
+            insort(other, (tokens + more, piece), lo=both)
+        del other[:both]
+        if len(one) - both > 8:
+            other = sorted(other + one[both:])
+        else:
+            for window in one[both:]:
+                insort(other, window)
+        gap = other[-1][0] - (other[0][0] if len(other) == windows else 0)
+        heapq.heappush(partitions, (-gap, turn, other))
         turn += 1
-    window_of = {int(m): w for w, m in enumerate(partitions[0][3]) if m >= 0} if partitions else {}
+    window_of = {piece: w for w, (_, piece) in enumerate(partitions[0][2])} if partitions else {}
 
     def first(piece: int) -> int:
         while merged_into[piece] != piece:

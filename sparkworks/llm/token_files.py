@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkworks.llm.tokenizing import ID_BYTES, encoder_for
+from sparkworks.operators.sizing import partitions_for
 
 DICTIONARY_BYTES = 112_640
 SAMPLE_DOCUMENTS = 1_000  # documents that the dictionary is trained on
@@ -127,7 +128,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             yield block()
 
     (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-     .repartitionByRange("id").sortWithinPartitions("id")
+     .repartitionByRange(partitions_for(docs, text_col), "id").sortWithinPartitions("id")
      .mapInArrow(blocks, _BLOCKS_DDL).write.parquet(f"{path}/blocks"))
     totals = (spark.read.schema(_BLOCKS_DDL).parquet(f"{path}/blocks").groupBy("shard")
               .agg(F.sum("n_tokens").alias("n_tokens"), F.sum(F.size("ids")).alias("n_documents")))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import struct
+from functools import cache
 
 ID_BYTES = 4  # ids are held as little-endian unsigned 32-bit integers
 MAX_CACHED_WORDS = 1_000_000  # about 200 MB in each Python worker
@@ -17,6 +18,7 @@ MAX_CACHED_ENDINGS = 10_000  # short runs of punctuation and the like
 
 _LETTERS = re.compile(r" ?[^\W\d_]+")
 # Inside a word: before punctuation that follows a letter.
+_CLOSING = frozenset(",.!?;:%$&*#|)")
 _INNER_BOUNDARY = re.compile(r"(?<=[^\W\d_])(?=[,.!?;:%$&*#|)])")
 _SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
@@ -38,28 +40,46 @@ class _WordIds(dict):
     def __missing__(self, word: str) -> bytes | None:
         if len(self) >= MAX_CACHED_WORDS:
             self.clear()
-        edges = word[:1] + word[-1:]
-        ids = self[word] = None if not word or edges[0].isspace() or edges[-1].isspace() \
-            else self._encode(" " + word)
+        ids = self[word] = self._encode(word)
         return ids
 
 
 class TextEncoder:
     """Encodes texts with a byte-level BPE file of the ``tokenizers`` library.
 
-    Strings of special tokens inside a text are ordinary text.
+    Strings of special tokens inside a text become those tokens, as the library does it. With ``plain`` they
+    are ordinary text, so that no text can hold a token that marks structure.
     """
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, plain: bool = False):
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        special = [] if plain else [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
+        self._special_ids = {t: self._tokenizer.token_to_id(t).to_bytes(ID_BYTES, "little") for t in special}
         self._tokenizer.encode_special_tokens = True
         self._model = self._tokenizer.model
         self._alphabet = _byte_alphabet()
-        self._words = _WordIds(self._encode_word)
+        self._words = _WordIds(self._encode_new)
         self._endings: dict[str, bytes] = {}
         self.vocabulary_size = self._tokenizer.get_vocab_size()
 
+    def _encode_new(self, word: str) -> bytes | None:
+        """The ids of a word that follows a space. Most are letters alone, or with one mark behind them."""
+        if word.isalpha():
+            return self._encode_letters(" " + word)
+        if not word or word[0].isspace() or word[-1].isspace():
+            return None
+        if word[-1] in _CLOSING and word[:-1].isalpha():
+            return self._words[word[:-1]] + self._encode_part(word[-1])
+        return self._encode_word(" " + word)
+
+    def _encode_letters(self, part: str) -> bytes:
+        symbols = "\u0120" + part[1:] if part.isascii() and part[0] == " " else \
+            part.encode().decode("latin-1").translate(self._alphabet)
+        ids = [t.id for t in self._model.tokenize(symbols)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def _encode_word(self, word: str) -> bytes:
         letters, *rest = _INNER_BOUNDARY.split(word)
         if rest:  # the bare word is likely to come again, with other punctuation or none
@@ -71,9 +91,7 @@ class TextEncoder:
         if part in self._endings:
             return self._endings[part]
         if _LETTERS.fullmatch(part):
-            symbols = part.encode().decode("latin-1").translate(self._alphabet)
-            ids = [t.id for t in self._model.tokenize(symbols)]
-            return struct.pack(f"<{len(ids)}I", *ids)
+            return self._encode_letters(part)
         ids = self._tokenizer.encode(part, add_special_tokens=False).ids
         packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(part) < 5 and len(self._endings) < MAX_CACHED_ENDINGS:
@@ -82,23 +100,27 @@ class TextEncoder:
 
     def encode(self, text: str | None) -> bytes:
         """All ids of ``text``, four bytes each; nothing for a null or empty text."""
+        if not text:
+            return b""
+        if self._special and self._special.search(text):
+            return b"".join([self._special_ids.get(part) or self._encode_plain(part) for part in self._special.split(text)])
+        return self._encode_plain(text)
+
+    def _encode_plain(self, text: str) -> bytes:
         if not text:
             return b""
         first, *rest = text.split(" ")
         if first and not first[-1].isspace():
-            ids = list(map(self._words.__getitem__, rest))
-            if None not in ids:
-                return self._encode_word(first) + b"".join(ids)
+            try:
+                return self._encode_word(first) + b"".join(map(self._words.__getitem__, rest))
+            except TypeError:  # a word that can't stand alone
+                pass
         # White space beside a space belongs together: cut at the other spaces only.
         first, *rest = _SAFE_SPACE.split(text)
         return self._encode_word(first) + b"".join([self._words[w] or self._encode_word(" " + w) for w in rest])
 
 
-_encoders: dict[str, TextEncoder] = {}
-
-
-def encoder_for(tokenizer_file: str) -> TextEncoder:
+@cache
+def encoder_for(tokenizer_file: str, plain: bool = False) -> TextEncoder:
     """The encoder of this Python process, loaded once for each file."""
-    if tokenizer_file not in _encoders:
-        _encoders[tokenizer_file] = TextEncoder(tokenizer_file)
-    return _encoders[tokenizer_file]
+    return TextEncoder(tokenizer_file, plain)

@@ -42,22 +42,24 @@ def empty(spark):
 
 
 @cache
-def plain_tokenizer():
+def library_tokenizer(plain=False):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = plain
     return tokenizer
 
 
-def plain_ids(text, end):
-    return np.array([*plain_tokenizer().encode(text or "", add_special_tokens=False).ids, end], dtype="<u4").tobytes()
+def plain_ids(text, end, plain=False):
+    return np.array([*library_tokenizer(plain).encode(text or "", add_special_tokens=False).ids, end], dtype="<u4").tobytes()
 
 
 def test_word_by_word_encoding_equals_whole_texts():
     rng, encoder = random.Random(4), encoder_for(TOKENIZER)
-    parts = ["a", "b", " ", "  ", "\n", "\t", "é", "1", "'s", "'", ",", "|", "don't", "²", "中", " ", "​", "😀", "\x1c", "́"]
+    plain = encoder_for(TOKENIZER, plain=True)
+    parts = ["<|endoftext|>", "a", "b", " ", "  ", "\n", "\t", "é", "1", "'s", "'", ",", "|", "don't", "²", "中", " ", "​", "😀", "\x1c", "́"]
     for text in ("".join(rng.choices(parts, k=rng.randrange(9))) for _ in range(5000)):
         assert encoder.encode(text) == plain_ids(text, 0)[:-4], repr(text)
+        assert plain.encode(text) == plain_ids(text, 0, plain=True)[:-4], repr(text)
 
 
 def test_token_files_round_trip(spark, docs, empty, tmp_path):
