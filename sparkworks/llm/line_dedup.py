@@ -1,6 +1,6 @@
 """Lines that repeat across a corpus, copied exactly or with small changes, kept once.
 
-A line is compared by its character shingles: the seven characters from the start of each word, in lower
+A line is compared by its character shingles: the eight characters from the start of each word, in lower
 case, so that a changed word spoils only its own shingle and that of a short word before it. Longer words have more starts inside, so that every character counts: links at each of their parts,
 text in scripts without spaces at each character. A link thus weighs about as much as other text of its
 length. Two lines are alike if their sets of shingles have a Jaccard similarity of 0.8 or more.
@@ -32,7 +32,7 @@ from sparkworks.operators.graph import connected_components
 from sparkworks.operators.sizing import broadcast_if_small
 from sparkworks.storage import JobTables
 
-SHINGLE_CHARACTERS = 7
+SHINGLE_CHARACTERS = 8
 MIN_SIMILARITY = 0.8
 UNSPACED = "".join(rf"\p{{Is{script}}}" for script in "Han Hiragana Katakana Thai Lao Khmer Myanmar Tibetan".split())
 # What a shingle starts at, none longer than a shingle: a word or a part of one with marks behind it, a character of a
@@ -83,7 +83,7 @@ def _rare_shingles(sets: DataFrame, min_similarity: float) -> DataFrame:
     They are so many that two alike lines share one of them at least: with shingles ordered from rare to common,
     the first that both have must leave each line enough for the overlap they need.
     """
-    each = sets.select("line", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    each = sets.dropDuplicates(["line"]).select("line", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     common = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("lines"))
     ranked = each.join(common, "shingle").groupBy("line", "n").agg(
         F.sort_array(F.collect_list(F.struct("lines", "shingle"))).alias("ranked"))
@@ -186,8 +186,8 @@ def repeated_lines(docs: DataFrame, row: str, text_col: str = "text", min_simila
         F.col("first.row").alias("row")).agg(F.collect_list(F.struct("line", "first.place")).alias("wanted"))
     sets = tables.store(text.join(broadcast_if_small(wanted), "row").select(
         F.split("text", "\n").alias("contents"), F.explode("wanted").alias("wanted")).select(
-        F.col("wanted.line").alias("line"), _shingles(F.element_at("contents", F.col("wanted.place") + 1)).alias("shingles"))
-        .dropDuplicates(["line"]), "line-shingles")
+        F.col("wanted.line").alias("line"), _shingles(F.element_at("contents", F.col("wanted.place") + 1)).alias("shingles")),
+        "line-shingles")
     links = tables.store(_verified(pairs, sets, min_similarity), "line-links")
     groups = tables.replace(_components(links), "line-groups", links)
 
