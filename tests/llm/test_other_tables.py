@@ -89,3 +89,27 @@ def test_pages_are_compared_across_tasks(spark):
         assert {r["page_id"]: r["text"] for r in html_text.main_text(df).collect()} == expected
     finally:
         spark.conf.set(setting, before)
+
+
+def test_articles_in_elements_with_telling_names():
+    share = "<p class='share'>Share<p>Body<ul><li class=share>Tweet<li>Item</ul><ol><li class='ad'>Buy</ol><p>End"
+    pages = {"<article class='post category-social'><p>Body</article>": ["Body"],
+             "<div class='content no-sidebar'><article>Body</article></div>": ["Body"],
+             "<main class='has-sidebar'>Body</main>": ["Body"],
+             "<div class='widget'><article>Body</article></div>": ["Body"],
+             f"<article>{share}</article>": ["Body", "Item", "End"],
+             "<article>Body<div class='site-footer'>Imprint<p>more</div><div id='related-posts'>Next</div></article>": ["Body"]}
+    assert {html: html_text.page_blocks(html) for html in pages} == pages
+
+
+def test_shared_lines_are_a_longest_common_subsequence():
+    rng = random.Random(8)
+    for _ in range(300):
+        a, b = (rng.choices("ABCX", k=rng.randrange(12)) for _ in range(2))
+        longest = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                longest[i + 1][j + 1] = longest[i][j] + 1 if x == y else max(longest[i][j + 1], longest[i + 1][j])
+        shared = html_text.shared_lines(a, b)
+        rest = iter(b)
+        assert len(shared) == longest[-1][-1] and all(a[k] in rest for k in sorted(shared))
