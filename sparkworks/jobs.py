@@ -15,6 +15,7 @@ JOBS: dict[str, Job] = {
     # ratings and films
     "load_ratings": ratings.load_ratings_job,
     "latest_ratings": ratings.latest_ratings,
+    "rating_load_history": ratings.rating_load_history,
     "user_top_rated": ratings.user_top_rated,
     "most_rated_movies": ratings.most_rated_movies,
     "movie_rating_summary": ratings.movie_rating_summary,
@@ -42,6 +43,7 @@ JOBS: dict[str, Job] = {
     "review_tfidf_l2": reviews.review_tfidf_l2,
     "review_hashed_features": reviews.review_hashed_features,
     "review_lemmas": reviews.review_lemmas,
+    "derive_word_forms": reviews.derive_word_forms,
     "load_lexicon": reviews.load_lexicon,
     "review_lexicon_sentiment": reviews.review_lexicon_sentiment,
     "lexicon_confusion_matrix": reviews.lexicon_confusion_matrix,
@@ -59,6 +61,7 @@ JOBS: dict[str, Job] = {
     "spam_nb_parameters": mail.spam_nb_parameters,
     "spam_nb_scores": mail.spam_nb_scores,
     "spam_naive_bayes": mail.spam_naive_bayes,
+    "spam_filter_thresholds": mail.spam_filter_thresholds,
     # ledger
     "net_sales": patrons.net_sales,
     "patrons_in_state": patrons.patrons_in_state,
@@ -78,6 +81,7 @@ JOBS: dict[str, Job] = {
     "balanced_accounts": social.balanced_accounts,
     "account_influence": social.account_influence,
     "follow_suggestions": social.follow_suggestions,
+    "follow_distance": social.follow_distance,
     # post feed
     "post_tokens": posts.post_tokens,
     "index_posts": posts.index_posts,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sparkworks.operators.index import with_group_index
 from sparkworks.operators.sizing import broadcast_if_small
+from sparkworks.storage import JobTables
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -190,3 +191,42 @@ def average_precision_at_k(actual: Column, predicted: Column, k: int) -> Column:
             (acc["i"] + 1).alias("i")))
     return F.when(F.size(actual) == 0, F.lit(1.0)).otherwise(
         state["score"] / F.least(F.size(actual), F.lit(k)))
+
+
+def score_curve(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
+    """``(score, positives, negatives, caught, lost)`` for each distinct score, without null scores.
+
+    ``caught`` and ``lost`` are the rows of label 1 and of label 0 that reach the score. The running sums are taken
+    within ranges of scores and shifted by the sums of the ranges above, so no task sees all scores.
+    """
+    count = lambda value: F.count_if(F.col(label) == value)
+    points = scored.where(F.col(score).isNotNull()).groupBy(F.col(score).alias("score")).agg(
+        count(1).alias("positives"), count(0).alias("negatives"))
+    tables = JobTables(scored.sparkSession)
+    ranged = tables.store(points.repartitionByRange(F.desc("score")).withColumn("range", F.spark_partition_id()), "score-ranges")
+    above = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)  # one row for each range
+    sums = ranged.groupBy("range").agg(F.sum("positives").alias("p"), F.sum("negatives").alias("n")).select(
+        "range", *[F.coalesce(F.sum(c).over(above), F.lit(0)).alias(f"{c}_above") for c in ("p", "n")])
+    within = Window.partitionBy("range").orderBy(F.desc("score"))
+    return ranged.join(F.broadcast(sums), "range").select(
+        "score", "positives", "negatives", (F.col("p_above") + F.sum("positives").over(within)).alias("caught"),
+        (F.col("n_above") + F.sum("negatives").over(within)).alias("lost"))
+
+
+def curve_areas(curve: DataFrame) -> DataFrame:
+    """One row ``(positives, negatives, area_under_roc, area_under_pr)`` from a ``score_curve``.
+
+    The first area is the chance that a random row of label 1 outscores one of label 0, ties counting half. The
+    second lies under straight lines through precision by recall at every score, level up to the first. Both are null
+    if either label is missing.
+    """
+    ratio = lambda caught, lost: F.try_divide(caught, caught + lost)
+    higher, lower = F.col("caught") - F.col("positives"), F.col("lost") - F.col("negatives")
+    precision = ratio(F.col("caught"), F.col("lost"))
+    sums = curve.agg(
+        F.coalesce(F.sum("positives"), F.lit(0)).alias("positives"), F.coalesce(F.sum("negatives"), F.lit(0)).alias("negatives"),
+        F.sum(F.col("negatives") * (higher + F.col("positives") / 2)).alias("roc"),
+        F.sum(F.col("positives") * (precision + F.coalesce(ratio(higher, lower), precision)) / 2).alias("pr"))
+    both = (F.col("positives") > 0) & (F.col("negatives") > 0)
+    return sums.select("positives", "negatives", F.when(both, F.col("roc") / F.col("positives") / F.col("negatives")).alias("area_under_roc"),
+                       F.when(both, F.col("pr") / F.col("positives")).alias("area_under_pr"))

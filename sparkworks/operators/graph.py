@@ -61,9 +61,38 @@ def balanced_vertices(vertices: DataFrame, edges: DataFrame, id_col: str = "id")
     return with_degrees(vertices, edges, id_col).where(F.col("in_degree") == F.col("out_degree"))
 
 
-def map_vertices(vertices: DataFrame, exprs: dict[str, Column]) -> DataFrame:
-    """Rewrite vertex attributes; edges are unchanged."""
-    return vertices.withColumns(exprs)
+def spread(vertices: DataFrame, edges: DataFrame, message: Column, received: Column, rewrite: dict[str, Column]) -> DataFrame:
+    """Rewrite the attributes of ``vertices`` by messages from their neighbours until none changes.
+
+    In each turn the vertices that changed in the last one send ``message``, made of their columns, along their
+    edges from src to dst. ``received`` reduces what arrives, as ``msg``, at a vertex, and ``rewrite`` gives its new
+    attributes from its columns and ``received``. The first turn starts at the vertices where ``active`` is true.
+    """
+    tables = JobTables(vertices.sparkSession)
+    attributes = [c for c in vertices.columns if c not in ("id", "active")]
+    links = tables.store(edges.select("src", "dst").distinct(), "edges")
+    state = tables.store(vertices, "vertices")
+    while not state.where("active").isEmpty():
+        sent = state.where("active").select(F.col("id").alias("src"), message.alias("msg"))
+        arrived = links.join(sent, "src").groupBy(F.col("dst").alias("id")).agg(received.alias("received"))
+        told = state.drop("active").join(arrived, "id", "left")
+        new = {c: F.when(F.col("received").isNull(), F.col(c)).otherwise(rewrite[c]) if c in rewrite else F.col(c) for c in attributes}
+        changed = ~F.struct(*new.values()).eqNullSafe(F.struct(*attributes))
+        state = tables.replace(told.select("id", *[v.alias(c) for c, v in new.items()], changed.alias("active")), "vertices", state)
+    tables.drop(links)
+    return state.drop("active")
+
+
+def distances(ids: DataFrame, edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """``(id, steps, before)``: how many edges lead from the nearest of ``starts`` to each vertex, and the smallest
+    id before it on such a way. Both are null where none leads, ``before`` also at a start."""
+    first = starts.select("id").distinct().withColumn("active", F.lit(True))
+    vertices = vertex_ids(ids, edges).where(F.col("id").isNotNull()).join(first, "id", "left").select(
+        "id", F.when(F.col("active"), 0).alias("steps"), F.lit(None).cast("long").alias("before"),
+        F.coalesce("active", F.lit(False)).alias("active"))
+    nearer = F.col("steps").isNull()  # whoever is reached first is reached by a shortest way
+    return spread(vertices, edges, F.struct((F.col("steps") + 1).alias("steps"), F.col("id").alias("before")), F.min("msg"), {
+        c: F.when(nearer, F.col(f"received.{c}")).otherwise(F.col(c)) for c in ("steps", "before")})
 
 
 def filter_vertices(vertices: DataFrame, predicate: Column) -> DataFrame:

@@ -7,12 +7,15 @@ and no document or vocabulary is gathered in one place.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkworks.functions.text import whitespace_words
 from sparkworks.operators.index import with_index
 from sparkworks.operators.sizing import broadcast_if_small
+from sparkworks.storage import JobTables
 
 # The signed lexicon is fixed-size lookup data; above this many words it is joined
 # without a broadcast hint.
@@ -112,3 +115,33 @@ def lemmatize(docs: DataFrame, key: str, tokens: str, lemmas: DataFrame,
     pairs = F.collect_list(F.when(F.col("pos").isNotNull(), F.struct("pos", "lemma")))
     return mapped.groupBy(*cols).agg(
         F.transform(F.array_sort(pairs), lambda s: s["lemma"]).alias(out_col))
+
+
+def _base_candidates(word: Column) -> Column:
+    """What ``word`` may be a regular English form of, by its spelling alone."""
+    without = lambda n: F.left(word, F.length(word) - n)
+    ends = lambda stem, pattern: stem.rlike(pattern)
+    hissing = "(s|x|z|ch|sh)$"
+    bases = [F.when(word.endswith("s") & ~ends(without(1), hissing), without(1)),
+             F.when(word.endswith("es") & ends(without(2), f"{hissing}|o$"), without(2)),
+             F.when(ends(word, "[^aeiou]ie[sd]$"), F.concat(without(3), F.lit("y")))]
+    for ending in ("ed", "ing"):
+        stem = without(len(ending))
+        inflected = word.endswith(ending) & ends(stem, "[aeiouy]")
+        bases += [F.when(inflected, stem), F.when(inflected, F.concat(stem, F.lit("e"))),
+                  F.when(inflected & ends(stem, r"([^aeiou])\1$"), without(len(ending) + 1))]
+    return F.array_compact(F.array_distinct(F.array(*bases)))
+
+
+def derive_word_forms(docs: DataFrame, tokens: str, exceptions: Sequence[str] = ()) -> DataFrame:
+    """``(word, base, reviews, base_reviews)``: words of a corpus that are regular forms of others in it.
+
+    Spelling rules propose base words and the vocabulary confirms them; of several, the one in most documents
+    counts, then the first in order. The last two columns count the documents that hold either word.
+    """
+    known = docs.select(F.explode(F.array_distinct(tokens)).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("reviews"))
+    known = JobTables(docs.sparkSession).store(known, "vocabulary")
+    proposed = known.where(~F.col("word").isin(*exceptions)).select("word", "reviews", F.explode(_base_candidates(F.col("word"))).alias("base"))
+    confirmed = proposed.join(known.select(F.col("word").alias("base"), F.col("reviews").alias("base_reviews")), "base")
+    best = confirmed.groupBy("word", "reviews").agg(F.min(F.struct(-F.col("base_reviews"), "base", "base_reviews")).alias("best"))
+    return best.select("word", "best.base", "reviews", "best.base_reviews")

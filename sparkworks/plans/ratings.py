@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkworks.operators.evaluation import map_at_depths, map_for_shared_ranking, regression_metrics
-from sparkworks.operators.ratings import (film_stats, merge_latest_ratings,
-                                          most_active, popularity_ranking)
+from sparkworks.operators.ratings import (
+    current_ratings, current_ratings_table, film_stats, latest_per_pair, merge_ratings, most_active, popularity_ranking)
 from sparkworks.operators.sizing import broadcast_if_small
 from sparkworks.operators.splits import hash_partition_profile, k_fold, per_user_holdout, write_splits
 from sparkworks.operators.tabular import rank_within_group
 from sparkworks.session import scratch_path
-from sparkworks.sources.ratings import RATING_COLUMNS, load_ratings, valid_ratings
+from sparkworks.sources.ratings import RATING_COLUMNS, load_ratings, rejected_ratings, valid_ratings
 from sparkworks.sources.tables import read_table
 
 
@@ -45,12 +45,32 @@ def load_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_ratings(ratings_table(spark, data_dir), f"{base}/ratings", f"{base}/quarantine")
 
 
-def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current rating per (user, film), merged into a table keyed by the pair."""
-    merged, _ = merge_latest_ratings(None, None, ratings_table(spark, data_dir))
-    path = scratch_path(spark, "latest_ratings")
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def latest_ratings(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Current rating per (user, film), merged into the stored table at ``table_path`` (by default a new one)."""
+    table = current_ratings_table(spark, table_path or scratch_path(spark, "latest_ratings"))
+    merge_ratings(table, ratings_table(spark, data_dir))
+    return current_ratings(table)
+
+
+def rating_load_history(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Load the ratings month by month into one stored table, and what each load changed.
+
+    ``table_path`` holds the table with its log, and the rejected rows of each month in ``quarantine``. Months that
+    it has already are passed over, so a load that was stopped goes on where it was.
+    """
+    path = table_path or scratch_path(spark, "rating_load_history")
+    table, ratings = current_ratings_table(spark, path), ratings_table(spark, data_dir).select(*RATING_COLUMNS)
+    month = F.trunc("rated_at", "month")
+    for (first_day,) in ratings.select(month.alias("month")).distinct().orderBy("month").collect():
+        if str(first_day) not in table.reports:
+            rows = ratings.where((F.col("rated_at") >= F.lit(first_day)) & (F.col("rated_at") < F.add_months(F.lit(first_day), 1)))
+            rejected_ratings(rows).write.mode("overwrite").parquet(f"{path}/quarantine/month={first_day}")
+            merge_ratings(table, rows, str(first_day))
+    counts = ["received", "rejected", "repeated", "added", "replaced"]
+    log = spark.createDataFrame([(name, *(report[c] for c in counts)) for name, report in table.reports.items()],
+                                "month string, " + ", ".join(f"{c} long" for c in counts))
+    held = F.sum("added").over(Window.orderBy("month"))  # one row for each month
+    return log.select(F.to_date("month").alias("month"), *counts, held.alias("table_rows"))
 
 
 def user_top_rated(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -109,7 +129,7 @@ def genre_taste_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
     Each rater's latest rating of a film counts, once in each of the film's genres. Ratings are summed by
     rater and genre before they meet the occupations.
     """
-    latest, _ = merge_latest_ratings(None, None, ratings_table(spark, data_dir))
+    latest = latest_per_pair(clean_ratings(spark, data_dir))
     genres = movies_table(spark, data_dir).select(
         "item_id", F.explode(F.array_distinct(F.array_compact("genres"))).alias("genre"))
     per_rater = latest.select("user_id", "item_id", "rating").join(broadcast_if_small(genres), "item_id").groupBy(

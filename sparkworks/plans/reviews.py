@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from sparkworks.functions.text import (URL_PATTERN, EMAIL_PATTERN, alpha_tokens, clean_text, content_tokens,
                                        count_matches, letter_digit_runs, normalize_emails, normalize_urls)
-from sparkworks.functions.english import STOP_WORDS, dictionary_forms
+from sparkworks.functions.english import NO_FORMS, STOP_WORDS, dictionary_forms
 from sparkworks.operators.classify import classify_texts, fit_text_classifier, hashed_term_counts
 from sparkworks.operators.evaluation import binary_metrics, confusion_matrix
 from sparkworks.operators.splits import sample_rows, train_test_split
 from sparkworks.operators.sizing import broadcast_if_small
+from sparkworks.operators.text import derive_word_forms as forms_in_corpus
 from sparkworks.operators.text import (MAX_LEXICON_BROADCAST, frequent_words as keep_frequent, l2_normalize, lemmatize,
                                        rank_by_count, sentiment_scores, term_frequencies, tf_idf, word_count)
 from sparkworks.session import scratch_path
@@ -110,9 +111,25 @@ def review_hashed_features(spark: SparkSession, data_dir: str) -> DataFrame:
         "line_no", "label", F.size("tokens").alias("n_tokens"), "features")
 
 
-def lemma_table(spark: SparkSession) -> DataFrame:
-    """``(form, lemma)`` of common English words."""
-    return spark.createDataFrame(list(dictionary_forms().items()), "form string, lemma string")
+def derive_word_forms(spark: SparkSession, data_dir: str, exceptions: Sequence[str] = NO_FORMS,
+                      output: str | None = None) -> DataFrame:
+    """Regular English forms in the reviews with their base words, written to ``output`` for jobs that use dictionary forms."""
+    path = output or scratch_path(spark, "word_forms")
+    forms_in_corpus(review_tokens(parsed_reviews(spark, data_dir)), "tokens", exceptions).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def lemma_table(spark: SparkSession, forms: DataFrame) -> DataFrame:
+    """``(form, lemma)``: listed English words, and beyond them the derived ``forms`` ``(word, base)``.
+
+    The base of a derived form may be a form itself: "endings" leads to "end" by way of "ending".
+    """
+    listed = spark.createDataFrame(list(dictionary_forms().items()), "form string, lemma string")
+    derived = forms.select(F.col("word").alias("form"), F.col("base").alias("lemma")).join(
+        F.broadcast(listed.select("form")), "form", "left_anti")
+    known = listed.union(derived)
+    onward = known.select(F.col("form").alias("lemma"), F.col("lemma").alias("onward"))
+    return known.join(onward, "lemma", "left").select("form", F.coalesce("onward", "lemma").alias("lemma"))
 
 
 def content_lemmas(reviews: DataFrame, lemmas: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
@@ -129,7 +146,7 @@ def content_lemmas(reviews: DataFrame, lemmas: DataFrame, stop_words: Sequence[s
 def review_lemmas(spark: SparkSession, data_dir: str, lemmas: DataFrame | None = None,
                   stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """Each review as the dictionary forms of its content words."""
-    return content_lemmas(parsed_reviews(spark, data_dir), lemmas or lemma_table(spark), stop_words)
+    return content_lemmas(parsed_reviews(spark, data_dir), lemmas or lemma_table(spark, derive_word_forms(spark, data_dir)), stop_words)
 
 
 def load_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,7 +255,7 @@ def review_model_selection(spark: SparkSession, data_dir: str, output: str | Non
     output = output or scratch_path(spark, "review_model_selection")
     texts = parsed_reviews(spark, data_dir)
     prepared = review_tokens(texts).join(
-        content_lemmas(texts, lemmas or lemma_table(spark), stop_words).drop("label"), "line_no")
+        content_lemmas(texts, lemmas or lemma_table(spark, derive_word_forms(spark, data_dir)), stop_words).drop("label"), "line_no")
     split = train_test_split(prepared, "line_no", SPLIT_WEIGHTS, seed)
     names = [str(k) for k in range(folds)]
     split = train_test_split(split, "line_no", [1] * folds, f"{seed}:folds", names, "fold").cache()

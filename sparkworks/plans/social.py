@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkworks.operators.bags import intersection, reversed_pairs, subtract
-from sparkworks.operators.graph import (aggregate_neighbors, balanced_vertices, component_sizes, connected_components, degrees,
-                                        influence, subgraph, triplets, vertex_ids)
+from sparkworks.operators.graph import (
+    aggregate_neighbors, balanced_vertices, component_sizes, connected_components, degrees, distances,
+    in_degrees, influence, subgraph, triplets, vertex_ids)
 from sparkworks.operators.tabular import rank_within_group
 from sparkworks.sources.tables import read_table
 
@@ -140,6 +141,22 @@ def account_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.join(handles, "id", "left").select("id", "handle", "followers", "influence")
 
 
+def follow_distance(spark: SparkSession, data_dir: str, starts: list[int] | None = None) -> DataFrame:
+    """How many times a post must be passed on to followers to get from ``starts`` to each account, and by whom.
+
+    By default it starts at the account with the most followers.
+    """
+    ids = accounts(spark, data_dir).select(F.col("account_id").alias("id"))
+    links = follows(spark, data_dir).select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
+    if starts is None:
+        every = vertex_ids(ids, links)
+        first = every.join(in_degrees(links), "id", "left").orderBy(F.desc_nulls_last("in_degree"), "id").limit(1).select("id")
+    else:
+        first = spark.createDataFrame([(i,) for i in starts], "id long")
+    to_followers = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    return distances(ids, to_followers, first).withColumnRenamed("before", "passed_by")
+
+
 def follow_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` accounts that each account doesn't follow yet, but most of those it follows do.
 

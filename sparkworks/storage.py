@@ -1,11 +1,24 @@
-"""Intermediate tables that several steps of a job read, in the shared job folder."""
+"""Tables that jobs write: intermediate ones of a single job, and keyed ones that later runs merge into."""
 
 from __future__ import annotations
 
+import json
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkworks.session import scratch_path
 
+BUCKETS = 16
+
+
+def _located(spark: SparkSession, path: str):
+    """The file system of ``path`` and its path there."""
+    located = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), located
+
 
 class JobTables:
     """Tables that one job writes for itself, and deletes once their successors are written.
@@ -33,7 +46,67 @@ class JobTables:
 
     def drop(self, *tables: DataFrame) -> None:
         """Delete tables that this object has stored; nothing may read them afterwards."""
-        context = self._spark.sparkContext
         for table in tables:
-            path = context._jvm.org.apache.hadoop.fs.Path(self._paths.pop(id(table))[1])
-            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+            files, path = _located(self._spark, self._paths.pop(id(table))[1])
+            files.delete(path, True)
+
+
+class KeyedTable:
+    """A stored table with one row for each key, which batches are merged into.
+
+    Rows lie in buckets by the hash of their key, and a merge writes only the buckets that it touches anew. A
+    manifest lists the current folder of each bucket and the batches merged so far; it is one small file that
+    appears at once. A run that stops half-way thus leaves the table as it was, and a batch that comes again under
+    its name changes nothing. One run may merge at a time; any number may read.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: list[str], buckets: int = BUCKETS):
+        self._spark, self._path, self._schema, self._keys = spark, path.rstrip("/"), schema, keys
+        self._own: set[str] = set()  # folders that this object has written
+        self._version, self._folders, self._reports = 0, {}, {}
+        files, manifests = _located(spark, f"{self._path}/manifests/*/_SUCCESS")
+        versions = [int(found.getPath().getParent().getName()) for found in files.globStatus(manifests) or ()]
+        self._buckets = buckets
+        if versions:
+            self._version = max(versions)
+            manifest = json.loads(spark.read.text(f"{self._path}/manifests/{self._version}").first()[0])
+            self._folders, self._reports, self._buckets = manifest["folders"], manifest["reports"], manifest["buckets"]
+
+    @property
+    def reports(self) -> dict[str, dict]:
+        """What was noted of each named batch, in the order of merging."""
+        return dict(self._reports)
+
+    def _rows(self, buckets: list[str]) -> DataFrame:
+        folders = [f"{self._path}/{self._folders[b]}/bucket={b}" for b in buckets if b in self._folders]
+        return self._spark.read.schema(self._schema).parquet(*folders) if folders else self._spark.createDataFrame([], self._schema)
+
+    def read(self) -> DataFrame:
+        """The rows of the last merge. Read again after another merge, which deletes what it replaces."""
+        return self._rows(sorted(self._folders))
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: str | None = None,
+              notes: Callable[[DataFrame], dict] = lambda merged: {}) -> bool:
+        """Replace the rows of all touched buckets by ``combine(stored, rows)``; False if ``batch`` was merged before.
+
+        ``notes`` makes the report of the batch from the new rows of these buckets; it is kept in the same step.
+        """
+        if batch in self._reports:
+            return False
+        bucket = F.pmod(F.xxhash64(*self._keys), F.lit(self._buckets)).alias("bucket")
+        touched = sorted(str(r[0]) for r in rows.select(bucket).distinct().collect())  # as many as there are buckets, at most
+        folder = f"data/{self._version + 1}-{uuid.uuid4().hex[:8]}"
+        merged = combine(self._rows(touched), rows)
+        merged.select("*", bucket).repartition(bucket).write.partitionBy("bucket").parquet(f"{self._path}/{folder}")
+        replaced = {f"{self._folders[b]}/bucket={b}" for b in touched if b in self._folders}
+        self._folders |= dict.fromkeys(touched, folder)
+        if batch is not None:
+            self._reports[batch] = notes(self._rows(touched))
+        self._version += 1
+        manifest = json.dumps({"buckets": self._buckets, "folders": self._folders, "reports": self._reports})
+        self._spark.createDataFrame([(manifest,)], "manifest string").coalesce(1).write.text(f"{self._path}/manifests/{self._version}")
+        self._own |= {f"{folder}/bucket={b}" for b in touched}
+        for old in replaced & self._own:
+            files, path = _located(self._spark, f"{self._path}/{old}")
+            files.delete(path, True)
+        return True

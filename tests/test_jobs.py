@@ -27,7 +27,9 @@ def test_hashed_features_count_every_token(spark, data_dir):
 def test_review_lemmas_are_content_words_in_their_dictionary_form(spark, data_dir):
     lemmas = {r["line_no"]: r["lemmas"] for r in reviews.review_lemmas(spark, data_dir).collect()}
     tokens = {r["line_no"]: r["tokens"] for r in reviews.review_content_tokens(spark, data_dir).collect()}
-    forms = dictionary_forms()
+    derived = reviews.derive_word_forms(spark, data_dir)
+    forms = {r["form"]: r["lemma"] for r in reviews.lemma_table(spark, derived).collect()}
+    assert {form: forms[form] for form in dictionary_forms()}.items() >= {"films": "film", "better": "good"}.items()
     assert set(lemmas) == set(tokens)
     for key, words in tokens.items():
         based = [forms.get(w, w) for w in words]

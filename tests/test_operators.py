@@ -15,7 +15,6 @@ from sparkworks.operators import bags, evaluation, graph, splits, tabular
 from sparkworks.functions.english import dictionary_forms
 from sparkworks.operators.classify import fit_naive_bayes, naive_bayes_parameters
 from sparkworks.operators.index import with_index
-from sparkworks.operators.ratings import latest_per_pair, merge_latest_ratings
 from sparkworks.operators.text import lemmatize, sentiment_scores, term_frequencies, tf_idf, word_count
 from sparkworks.sources.lexicon import load_lexicon, word_signs
 from sparkworks.sources.mail import parse_labeled_vectors
@@ -371,24 +370,6 @@ def test_mail_vector_parsing(spark):
     assert parsed[0]["label"] == 1.0 and len(parsed[0]["features"]) == 57 and parsed[7]["features"][0] == -1.0
 
 
-def test_latest_rating_merge_is_order_free_and_idempotent(spark):
-    import datetime as dt
-    t = [dt.datetime(2024, 1, d) for d in range(1, 6)]
-    rows = [(1, 10, 3.0, t[0]), (1, 10, 4.0, t[2]), (1, 10, 2.0, t[2]), (1, 10, 4.0, t[2]), (2, 10, None, t[1]),
-            (2, 10, 6.0, t[3]), (2, 10, 1.0, t[1]), (1, 11, 5.0, t[4])]
-    schema = "user_id long, item_id long, rating double, rated_at timestamp"
-    whole = spark.createDataFrame(rows, schema)
-    expected = sorted(tuple(r) for r in latest_per_pair(whole.where("rating between 1 and 5").distinct()).collect())
-    b1 = spark.createDataFrame(rows[4:], schema)
-    b2 = spark.createDataFrame(rows[:4], schema)
-    table, seen = merge_latest_ratings(None, None, b1)
-    table, seen = merge_latest_ratings(table, seen, b2)
-    again, _ = merge_latest_ratings(table, seen, b2)
-    assert sorted(tuple(r) for r in table.collect()) == expected
-    assert sorted(tuple(r) for r in again.collect()) == expected
-    assert (1, 10, 4.0, t[2], 3) in expected
-
-
 def test_table_builders(spark):
     df = table_from_tuples(spark, [(1, "x"), (2, None)], ["id", "name"])
     assert df.columns == ["id", "name"] and df.count() == 2
