@@ -5,12 +5,12 @@ Parallel edges and self-loops are kept. Degrees and neighbour aggregates are
 grouped sums with map-side combining, so a vertex that is the target of a large
 share of all edges sends one partial row per partition through the shuffle.
 
-Connected components use randomised contraction (H. Bögeholz et al., "In-database
-connected component analysis", ICDE 2020). In each turn every vertex hooks onto whichever
-of itself and its neighbours comes first in a random order, and vertices with a
-common hook become one. A group of copies that all link to each other is one vertex
-after a turn or two, and chains shrink by half on average, so the links that are left fall
-quickly; each turn's table is deleted once the next is written.
+Connected components use the alternating large-star / small-star rounds of
+Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). Each
+round is two grouped minimums and two joins, the number of rounds grows with the
+logarithm of the graph size rather than its diameter, and every round is
+written as a table, so the plan stays short, and deleted once the next is there. The loop ends when every edge points from a
+vertex to the smallest id of its component.
 """
 
 from __future__ import annotations
@@ -136,14 +136,33 @@ def _undirected(edges: DataFrame) -> DataFrame:
     ).where(F.col("hi") != F.col("lo")).distinct()
 
 
-def _hooks(links: DataFrame, turn: int) -> DataFrame:
-    """``(id, root)``: of each vertex and its neighbours, the one that comes first in this turn's random order."""
-    order = lambda c: F.struct(F.xxhash64(F.lit(turn), c).alias("order"), F.col(c).alias("root"))
-    ends = links.select(F.col("hi").alias("id"), order("lo").alias("first")).union(
-        links.select(F.col("lo").alias("id"), order("hi").alias("first")))
-    nearest = ends.groupBy("id").agg(F.min("first").alias("first"))
-    return nearest.select("id", F.least("first", F.struct(
-        F.xxhash64(F.lit(turn), "id").alias("order"), F.col("id").alias("root")))["root"].alias("root"))
+def _min_lower(e: DataFrame) -> DataFrame:
+    """``(v, m)``: for every ``hi`` vertex, the smallest of its lower neighbours."""
+    return e.groupBy(F.col("hi").alias("v")).agg(F.min("lo").alias("m"))
+
+
+def _large_star(e: DataFrame) -> DataFrame:
+    """Link every larger neighbour of ``u`` to the minimum of ``u``'s closed neighbourhood."""
+    m = _min_lower(e)
+    joined = e.join(m, e["lo"] == m["v"], "left")
+    return joined.select(F.col("hi"), F.least(F.col("lo"), F.coalesce(F.col("m"), F.col("lo"))).alias("lo")).distinct()
+
+
+def _small_star(e: DataFrame) -> DataFrame:
+    """Link ``u`` and its smaller neighbours to the smallest of them."""
+    m = _min_lower(e)
+    joined = e.join(m, e["hi"] == m["v"])
+    moved = joined.where(F.col("lo") != F.col("m")).select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+    return moved.union(m.select(F.col("v").alias("hi"), F.col("m").alias("lo"))).distinct()
+
+
+def _converged(e: DataFrame) -> bool:
+    """True when each vertex points to one root and no root points anywhere."""
+    multi = e.groupBy("hi").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).limit(1).count()
+    if multi:
+        return False
+    chained = e.join(e.select(F.col("hi").alias("lo")).distinct(), "lo", "left_semi").limit(1).count()
+    return chained == 0
 
 
 def connected_components(ids: DataFrame, edges: DataFrame, id_col: str = "id") -> DataFrame:
@@ -153,25 +172,12 @@ def connected_components(ids: DataFrame, edges: DataFrame, id_col: str = "id") -
     mention ids outside it, which then join the result.
     """
     tables = JobTables(edges.sparkSession)
-    links, turns = tables.store(_undirected(edges), "links"), []
-    while not links.isEmpty():
-        hooks = tables.store(_hooks(links, len(turns)), "hooks")
-        end = lambda name: hooks.select(F.col("id").alias(name), F.col("root").alias(f"{name}_root"))
-        moved = links.join(end("hi"), "hi").join(end("lo"), "lo").select(
-            F.col("hi_root").alias("src"), F.col("lo_root").alias("dst"))
-        links = tables.replace(_undirected(moved), "links", links)
-        turns.append(hooks)
+    e = tables.store(_undirected(edges), "component-links")
+    while not _converged(e):
+        e = tables.replace(_small_star(_large_star(e)), "component-links", e)
+    parents = e.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
     every = ids.select(F.col(id_col).alias("id")).union(
         edges.select(F.col("src").alias("id"))).union(edges.select(F.col("dst").alias("id"))).distinct()
-    tables.drop(links)
-    if not turns:
-        return every.select(F.col("id").alias(id_col), F.col("id").alias("component"))
-    while len(turns) > 1:  # the last turns are the smallest, so their roots are followed up first
-        later = turns.pop()
-        onward = turns[-1].join(later.select(F.col("id").alias("root"), F.col("root").alias("onward")), "root", "left")
-        turns.append(tables.replace(onward.select("id", F.coalesce("onward", "root").alias("root")), "hooks", turns.pop(), later))
-    smallest = turns[0].groupBy("root").agg(F.min("id").alias("component"))
-    parents = tables.replace(turns[0].join(smallest, "root").select("id", "component"), "components", turns[0])
     return every.join(parents, "id", "left").select(
         F.col("id").alias(id_col), F.coalesce("component", "id").alias("component"))
 
