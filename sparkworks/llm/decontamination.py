@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkworks.llm.rows import row_key, without_rows
 from sparkworks.llm.storage import stored
 from sparkworks.operators.sizing import broadcast_if_small
 
@@ -108,7 +109,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """``docs`` without those that overlap a benchmark item; rows without an id stay."""
-    found = benchmark_overlaps(docs, benchmark, id_col, text_col, item_col, item_text_col)
-    dropped = stored(found.select(F.col("id").alias(id_col)).distinct(), "contaminated")
-    return docs.join(broadcast_if_small(dropped), id_col, "left_anti").select(*docs.columns)
+    """``docs`` without those that overlap a benchmark item; rows without an id stay, and so do others that only share an id."""
+    keyed = docs.where(F.col(id_col).isNotNull()).select(row_key(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
+    found = benchmark_overlaps(keyed, benchmark, "row", "text", item_col, item_text_col)
+    dropped = stored(found.select(F.col("id").alias("row")).distinct(), "contaminated")
+    return without_rows(docs, dropped, id_col, text_col)

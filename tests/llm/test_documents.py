@@ -179,6 +179,13 @@ def test_benchmark_passages_are_found_despite_changes(spark, docs, empty):
     assert decontamination.benchmark_overlaps(rows, benchmark.limit(0)).isEmpty()
 
 
+def test_contaminated_rows_leave_others_with_their_id(spark):
+    rows = spark.createDataFrame([(1, "who wrote hamlet", "", 0), (1, "a clean text", "", 0), (None, "who wrote hamlet", "", 0)], SCHEMA)
+    benchmark = spark.createDataFrame([(1, "Who wrote Hamlet?")], "item_id long, text string")
+    kept = decontamination.drop_contaminated(rows, benchmark).collect()
+    assert {(r["doc_id"], r["text"]) for r in kept} == {(1, "a clean text"), (None, "who wrote hamlet")}
+
+
 def test_short_benchmark_items_are_found_whole(spark):
     texts = ["He asked: who wrote Hamlet? Who wrote Hamlet!", "who wrote the play Hamlet", "they know who wrote", "Hamlet", None, ""]
     rows = spark.createDataFrame([(k, text, "", 0) for k, text in enumerate(texts)], SCHEMA)
