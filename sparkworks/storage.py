@@ -6,8 +6,9 @@ import json
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkworks.session import scratch_path
 
@@ -54,19 +55,22 @@ class JobTables:
 class KeyedTable:
     """A stored table with one row for each key, which batches are merged into.
 
-    Rows lie in buckets by the hash of their key, and a merge writes only the buckets that it touches anew. A
+    Rows lie in buckets by the hash of their key, or by ``bucket``, a whole number made from the key that groups
+    rows which change together. A merge writes only the buckets that it touches anew. A
     manifest lists the current folder of each bucket and the batches merged so far; it is one small file that
     appears at once. A run that stops half-way thus leaves the table as it was, and a batch that comes again under
-    its name changes nothing. One run may merge at a time; any number may read.
+    its name changes nothing, as long as it is among the last ``remembered`` ones (by default, all are remembered).
+    One run may merge at a time; any number may read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: list[str], buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, schema: str | T.StructType, keys: list[str], buckets: int = BUCKETS,
+                 bucket: Column | None = None, remembered: int | None = None):
         self._spark, self._path, self._schema, self._keys = spark, path.rstrip("/"), schema, keys
         self._own: set[str] = set()  # folders that this object has written
         self._version, self._folders, self._reports = 0, {}, {}
         files, manifests = _located(spark, f"{self._path}/manifests/*/_SUCCESS")
         versions = [int(found.getPath().getParent().getName()) for found in files.globStatus(manifests) or ()]
-        self._buckets = buckets
+        self._buckets, self._bucket, self._remembered = buckets, bucket, remembered
         if versions:
             self._version = max(versions)
             manifest = json.loads(spark.read.text(f"{self._path}/manifests/{self._version}").first()[0])
@@ -93,15 +97,18 @@ class KeyedTable:
         """
         if batch in self._reports:
             return False
-        bucket = F.pmod(F.xxhash64(*self._keys), F.lit(self._buckets)).alias("bucket")
-        touched = sorted(str(r[0]) for r in rows.select(bucket).distinct().collect())  # as many as there are buckets, at most
+        by_hash = F.pmod(F.xxhash64(*self._keys), F.lit(self._buckets))
+        bucket = (by_hash if self._bucket is None else F.coalesce(self._bucket, F.lit(0))).alias("bucket")
+        touched = sorted(str(r[0]) for r in rows.select(bucket).distinct().collect())  # one small number for each bucket
         folder = f"data/{self._version + 1}-{uuid.uuid4().hex[:8]}"
         merged = combine(self._rows(touched), rows)
-        merged.select("*", bucket).repartition(bucket).write.partitionBy("bucket").parquet(f"{self._path}/{folder}")
+        merged.select("*", bucket).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{self._path}/{folder}")
         replaced = {f"{self._folders[b]}/bucket={b}" for b in touched if b in self._folders}
         self._folders |= dict.fromkeys(touched, folder)
         if batch is not None:
             self._reports[batch] = notes(self._rows(touched))
+            if self._remembered:
+                self._reports = dict(list(self._reports.items())[-self._remembered:])
         self._version += 1
         manifest = json.dumps({"buckets": self._buckets, "folders": self._folders, "reports": self._reports})
         self._spark.createDataFrame([(manifest,)], "manifest string").coalesce(1).write.text(f"{self._path}/manifests/{self._version}")

@@ -2,14 +2,15 @@
 
 Posts arrive as files; a post can be delivered more than once (exact repeats or
 later redeliveries) and arbitrarily late. Every job keeps its progress and its
-per-post state in a checkpoint, so a stop and restart at any point neither loses
+place in the feed in a checkpoint, so a stop and restart at any point neither loses
 nor repeats a post, and writes through an idempotent per-batch sink.
 
-Redeliveries are dropped with keyed streaming state (one entry per post id). No
-watermark is set, because late posts must count however late they are; the state
-grows with the number of distinct posts, which a RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``) keeps on local disk and in the
-checkpoint rather than in executor memory.
+Late posts must count however late they are, so no watermark could ever free streaming
+state. Jobs with one row for each post therefore hold none: they merge each batch into a
+stored table keyed by post, where a redelivery meets the post's row. Post ids grow with
+time, so the table is cut by ranges of ids: a batch rewrites the latest range and those
+of its late posts. Only the window totals keep an entry per post id in the state store
+(RocksDB, on local disk and in the checkpoint rather than in executor memory).
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,7 +30,8 @@ from sparkworks.plans.reviews import save_review_classifier
 from sparkworks.session import scratch_path
 from sparkworks.sources.lexicon import word_signs
 from sparkworks.sources.tables import POSTS_SCHEMA, read_table
-from sparkworks.streaming.sinks import BatchTable, StreamJob
+from sparkworks.storage import KeyedTable
+from sparkworks.streaming.sinks import BatchTable, MergedTable, StreamJob
 from sparkworks.streaming.sources import FILES_PER_BATCH, post_stream
 from sparkworks.streaming.windows import sliding_window_stats, with_empty_windows
 
@@ -55,6 +57,7 @@ CLASSIFIED_SCHEMA = T.StructType([
 BATCH_COUNT_SCHEMA = T.StructType([T.StructField("posts", T.LongType())])
 
 TRACKED_KEYWORDS = ("great", "awful")
+POST_ID_RANGE_BITS = 51  # post ids that differ only in so many low bits lie together: about six days of posts
 
 
 def _locations(spark: SparkSession, name: str, sink: str | None, checkpoint: str | None) -> tuple[str, str]:
@@ -64,24 +67,32 @@ def _locations(spark: SparkSession, name: str, sink: str | None, checkpoint: str
     return sink or f"{base}/table", checkpoint or f"{base}/checkpoint"
 
 
+def _post_table(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str] = ("post_id",)) -> KeyedTable:
+    return KeyedTable(spark, path, schema, list(keys), bucket=F.shiftright("post_id", POST_ID_RANGE_BITS), remembered=1)
+
+
+def _once(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """One row for each post; all deliveries of a post give the same one."""
+    return stored.unionByName(new).dropDuplicates(["post_id"])
+
+
+def _first_delivery(rows: DataFrame, deliveries: Column) -> DataFrame:
+    """Each post as it was delivered first, with the total of ``deliveries``."""
+    first = rows.groupBy("post_id").agg(
+        F.min_by(F.struct(*POST_VALUE_COLUMNS), "received_at").alias("_first"), F.sum(deliveries).alias("deliveries"))
+    return first.select("post_id", *[F.col(f"_first.{c}").alias(c) for c in POST_VALUE_COLUMNS], "deliveries")
+
+
 def build_ingest(spark: SparkSession, data_dir: str, sink: str | None = None,
                  checkpoint: str | None = None, file_glob: str | None = None,
                  max_files_per_trigger: int = FILES_PER_BATCH) -> StreamJob:
-    """Upsert the feed into a table keyed by post_id: earliest delivery, delivery count.
-
-    A streaming aggregation by post_id holds each post's earliest delivery and its
-    count; in update mode every batch emits the posts it touched, and the sink keeps
-    the newest version of each post.
-    """
+    """Upsert the feed into a table keyed by post_id: earliest delivery, delivery count."""
     sink, checkpoint = _locations(spark, "ingest_posts", sink, checkpoint)
     posts = post_stream(spark, data_dir, file_glob, max_files_per_trigger)
-    state = posts.groupBy("post_id").agg(
-        F.min_by(F.struct(*POST_VALUE_COLUMNS), "received_at").alias("_first"),
-        F.count(F.lit(1)).alias("deliveries"))
-    updates = state.select("post_id", *[F.col(f"_first.{c}").alias(c) for c in POST_VALUE_COLUMNS], "deliveries")
-    table = BatchTable(sink, INGEST_SCHEMA)
-    return StreamJob(updates.writeStream.outputMode("update").foreachBatch(table.writer()), checkpoint,
-                     table, ["post_id"])
+    table = MergedTable(_post_table(spark, sink, INGEST_SCHEMA),
+                        lambda stored, new: _first_delivery(stored.unionByName(new), F.col("deliveries")))
+    count = lambda batch, batch_id: _first_delivery(batch, F.lit(1))
+    return StreamJob(posts.writeStream.foreachBatch(table.writer(count)), checkpoint, table)
 
 
 def ingest_posts_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -98,9 +109,9 @@ def build_keyword_filter(spark: SparkSession, data_dir: str, keywords: Sequence[
     if keywords:
         tracked = F.array(*[F.lit(k) for k in keywords])
         posts = posts.where(F.arrays_overlap(alpha_tokens(F.col("text")), tracked))
-    matches = posts.select("post_id", "account_id", "created_at", "text").dropDuplicates(["post_id"])
-    table = BatchTable(sink, MATCH_SCHEMA)
-    return StreamJob(matches.writeStream.outputMode("append").foreachBatch(table.writer()), checkpoint, table)
+    table = MergedTable(_post_table(spark, sink, MATCH_SCHEMA), _once)
+    matches = posts.select(*MATCH_SCHEMA.fieldNames())
+    return StreamJob(matches.writeStream.foreachBatch(table.writer()), checkpoint, table)
 
 
 def post_keyword_filter(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -111,25 +122,24 @@ def post_keyword_filter(spark: SparkSession, data_dir: str, **options) -> DataFr
 def build_sentiment(spark: SparkSession, data_dir: str, sink: str | None = None,
                     checkpoint: str | None = None, file_glob: str | None = None,
                     max_files_per_trigger: int = FILES_PER_BATCH) -> StreamJob:
-    """Score each new post by the lexicon (positive minus negative tokens) and append it.
+    """Score each post by the lexicon (positive minus negative tokens) and keep it once.
 
     The lexicon is loaded once, checked for size and cached as the signed word table;
-    each micro-batch joins its new posts against it.
+    each micro-batch joins its posts against it.
     """
     sink, checkpoint = _locations(spark, "post_sentiment", sink, checkpoint)
     cached_signs = word_signs(read_table(spark, data_dir, "lexicon")).cache()
     signs = broadcast_if_small(cached_signs, MAX_LEXICON_BROADCAST)
     posts = post_stream(spark, data_dir, file_glob, max_files_per_trigger)
-    fresh = posts.select("post_id", "account_id", "created_at", "text").dropDuplicates(["post_id"])
 
     def score(batch: DataFrame, batch_id: int) -> DataFrame:
-        scores = sentiment_scores(batch, "post_id", alpha_tokens(F.col("text")), signs, check_size=False,
+        scores = sentiment_scores(batch.dropDuplicates(["post_id"]), "post_id", alpha_tokens(F.col("text")), signs, check_size=False,
                                   keep=["account_id", "created_at"])
         return scores.select(
             "post_id", "account_id", "created_at", "score", polarity(F.col("score")).alias("polarity"))
 
-    table = BatchTable(sink, SCORED_SCHEMA)
-    job = StreamJob(fresh.writeStream.outputMode("append").foreachBatch(table.writer(score)), checkpoint, table)
+    table = MergedTable(_post_table(spark, sink, SCORED_SCHEMA), _once)
+    job = StreamJob(posts.writeStream.foreachBatch(table.writer(score)), checkpoint, table)
     job.cached.append(cached_signs)
     return job
 
@@ -144,19 +154,18 @@ def post_sentiment_stream(spark: SparkSession, data_dir: str, **options) -> Data
 def build_classified(spark: SparkSession, data_dir: str, model_path: str, sink: str | None = None,
                      checkpoint: str | None = None, file_glob: str | None = None,
                      max_files_per_trigger: int = FILES_PER_BATCH) -> StreamJob:
-    """Classify each new post with the saved review classifier in ``model_path`` and append it."""
+    """Classify each post with the saved review classifier in ``model_path`` and keep it once."""
     sink, checkpoint = _locations(spark, "classified_posts", sink, checkpoint)
     model = PipelineModel.load(model_path)
     posts = post_stream(spark, data_dir, file_glob, max_files_per_trigger)
-    fresh = posts.select("post_id", "account_id", "created_at", "text").dropDuplicates(["post_id"])
 
     def classify(batch: DataFrame, batch_id: int) -> DataFrame:
-        return model.transform(batch.withColumn("tokens", content_tokens(F.col("text")))).select(
+        return model.transform(batch.dropDuplicates(["post_id"]).withColumn("tokens", content_tokens(F.col("text")))).select(
             "post_id", "account_id", "created_at", vector_to_array("probability")[1].alias("positive_probability"),
             F.col("prediction").cast("int").alias("prediction"))
 
-    table = BatchTable(sink, CLASSIFIED_SCHEMA)
-    return StreamJob(fresh.writeStream.outputMode("append").foreachBatch(table.writer(classify)), checkpoint, table)
+    table = MergedTable(_post_table(spark, sink, CLASSIFIED_SCHEMA), _once)
+    return StreamJob(posts.writeStream.foreachBatch(table.writer(classify)), checkpoint, table)
 
 
 def classify_posts_stream(spark: SparkSession, data_dir: str, model_path: str | None = None, **options) -> DataFrame:

@@ -6,6 +6,10 @@ never duplicates it; together with the checkpointed offsets and state this gives
 exactly-once results. Reading the table unions the batch folders (partition
 discovery supplies ``batch_id``); for upserted tables the newest version of each
 key wins.
+
+Jobs that keep one row for each key merge their batches into a stored table instead.
+The table remembers the last batch, so a replay changes nothing, and it takes the place
+of streaming state: a key can come again after years without being held in memory.
 """
 
 from __future__ import annotations
@@ -17,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from sparkworks.storage import KeyedTable
+
 
 class BatchTable:
     """A table made of per-batch folders under ``path``."""
@@ -58,6 +64,30 @@ class BatchTable:
             *self.schema.fieldNames())
 
 
+class MergedTable:
+    """A stored table that micro-batches are merged into, each once, by ``combine(stored, new)``.
+
+    It belongs to one stream checkpoint, as it tells batches apart by their numbers.
+    """
+
+    def __init__(self, table: KeyedTable, combine: Callable[[DataFrame, DataFrame], DataFrame]):
+        self._table, self._combine = table, combine
+
+    def writer(self, transform: Callable[[DataFrame, int], DataFrame] | None = None):
+        """A ``foreachBatch`` function, optionally transforming each batch first."""
+        def write(batch: DataFrame, batch_id: int) -> None:
+            rows = (transform(batch, batch_id) if transform else batch).persist()
+            try:
+                self._table.merge(rows, self._combine, str(batch_id))
+            finally:
+                rows.unpersist()
+        return write
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """One row for each key, as of the last batch."""
+        return self._table.read()
+
+
 class StreamJob:
     """A configured stream writer, its checkpoint and its sink table.
 
@@ -66,7 +96,7 @@ class StreamJob:
     trigger. Both resume from the same checkpoint, so the two modes can alternate.
     """
 
-    def __init__(self, writer, checkpoint: str, table: BatchTable, keys: Sequence[str] | None = None):
+    def __init__(self, writer, checkpoint: str, table: BatchTable | MergedTable, keys: Sequence[str] | None = None):
         self.writer = writer.option("checkpointLocation", checkpoint)
         self.checkpoint = checkpoint
         self.table = table
