@@ -121,6 +121,13 @@ def letter_digit_runs(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[\p{L}\p{Nd}]+"), 0)
 
 
+def title_phrase(title: Column) -> Column:
+    """The words of a film title as people write it: "Vale, The (1972)" gives "the vale"; empty without words."""
+    name = F.regexp_replace(F.regexp_replace(title, r"\s+\z", ""), r"\s*\(\d{4}\)\z", "")
+    name = F.regexp_replace(name, r"(?s)\A(.*), The\z", "The $1")
+    return F.array_join(F.transform(letter_digit_runs(name), F.lower), " ")
+
+
 def content_tokens(text: Column, stop_words: Sequence[str] = (), min_length: int = 3) -> Column:
     """Letter-only runs of at least ``min_length`` characters, not stop words, lower-cased.
 

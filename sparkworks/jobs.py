@@ -44,6 +44,7 @@ JOBS: dict[str, Job] = {
     "review_hashed_features": reviews.review_hashed_features,
     "review_lemmas": reviews.review_lemmas,
     "derive_word_forms": reviews.derive_word_forms,
+    "learn_opinion_words": reviews.learn_opinion_words,
     "load_lexicon": reviews.load_lexicon,
     "review_lexicon_sentiment": reviews.review_lexicon_sentiment,
     "lexicon_confusion_matrix": reviews.lexicon_confusion_matrix,
@@ -82,6 +83,7 @@ JOBS: dict[str, Job] = {
     "account_influence": social.account_influence,
     "follow_suggestions": social.follow_suggestions,
     "follow_distance": social.follow_distance,
+    "account_circles": social.account_circles,
     # post feed
     "post_tokens": posts.post_tokens,
     "index_posts": posts.index_posts,
@@ -94,6 +96,7 @@ JOBS: dict[str, Job] = {
     "post_batch_counts": post_streams.post_batch_counts,
     "post_feed_monitor": post_streams.post_feed_monitor,
     "classify_posts_stream": post_streams.classify_posts_stream,
+    "film_buzz": post_streams.film_buzz,
     # recommendations
     "als_factors": recommender.als_factors,
     "predict_ratings": recommender.predict_ratings,
@@ -104,5 +107,6 @@ JOBS: dict[str, Job] = {
     "movie_recommender": recommender.movie_recommender,
     "als_mean_average_precision": recommender.als_mean_average_precision,
     "rating_kfold_error": recommender.rating_kfold_error,
+    "recommender_tuning": recommender.recommender_tuning,
     "recommender_holdout_ranking": recommender.recommender_holdout_ranking,
 }

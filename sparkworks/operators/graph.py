@@ -182,6 +182,36 @@ def connected_components(ids: DataFrame, edges: DataFrame, id_col: str = "id") -
         F.col("id").alias(id_col), F.coalesce("component", "id").alias("component"))
 
 
+def circles(ids: DataFrame, edges: DataFrame, id_col: str = "id") -> DataFrame:
+    """``(id, contacts, triangles, closeness)``: how many neighbours of each vertex are neighbours themselves.
+
+    ``closeness`` is the part of all pairs of neighbours that are, null with fewer than two. Direction, parallel
+    edges and self-loops don't matter. Every edge is kept at the end with fewer neighbours, so no vertex holds more
+    than the square root of twice the number of edges, however many neighbours it has; a triangle is found once, in
+    what both ends of its first edge hold.
+    """
+    tables = JobTables(edges.sparkSession)
+    links = tables.store(_undirected(edges), "contact-links")
+    contacts = tables.store(links.select(F.explode(F.array("hi", "lo")).alias("id")).groupBy("id").agg(
+        F.count(F.lit(1)).alias("contacts")), "contacts")
+    order = lambda end: contacts.select(F.col("id").alias(end), F.struct("contacts", "id").alias(f"{end}_order"))
+    outward = tables.replace(links.join(order("hi"), "hi").join(order("lo"), "lo").select(
+        F.least("hi_order", "lo_order")["id"].alias("few"), F.greatest("hi_order", "lo_order")["id"].alias("many")),
+        "contact-links", links)
+    held = outward.groupBy("few").agg(F.collect_list("many").alias("held"))
+    shared = outward.join(held, "few").join(held.select(F.col("few").alias("many"), F.col("held").alias("others")), "many").select(
+        "few", "many", F.array_intersect("held", "others").alias("third")).where(F.size("third") > 0)
+    corner = lambda vertex, n: F.struct(vertex.alias("id"), n.cast("long").alias("n"))
+    found = shared.select(F.explode(F.concat(
+        F.array(corner(F.col("few"), F.size("third")), corner(F.col("many"), F.size("third"))),
+        F.transform("third", lambda v: corner(v, F.lit(1))))).alias("corner"))
+    triangles = found.groupBy("corner.id").agg(F.sum("corner.n").alias("triangles"))
+    n, closed = F.coalesce("contacts", F.lit(0)).cast("long"), F.coalesce("triangles", F.lit(0)).cast("long")
+    return vertex_ids(ids, edges, id_col).where(F.col("id").isNotNull()).join(contacts, "id", "left").join(
+        triangles, "id", "left").select(F.col("id").alias(id_col), n.alias("contacts"), closed.alias("triangles"),
+                                        F.when(n > 1, closed / (n * (n - 1) / 2)).alias("closeness"))
+
+
 def component_sizes(components: DataFrame, id_col: str = "id") -> DataFrame:
     """Components with the number of vertices in each: ``(id, component, size)``."""
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))

@@ -74,6 +74,45 @@ def polarity(score: Column) -> Column:
             .when(score < 0, F.lit("negative")).otherwise(F.lit("neutral")))
 
 
+def phrase_index(phrases: DataFrame, phrase: str = "phrase") -> DataFrame:
+    """``(phrase, anchor)``: each distinct phrase of words with a single space between, and the word to look it up by.
+
+    That is its rarest word among all phrases, so that "the", however many phrases start with it, brings up few.
+    """
+    distinct = phrases.where(F.col(phrase) != "").select(F.col(phrase).alias("phrase")).distinct()
+    words = distinct.select("phrase", F.explode(F.array_distinct(F.split("phrase", " "))).alias("word"))
+    common = words.groupBy("word").agg(F.count(F.lit(1)).alias("phrases"))
+    return words.join(common, "word").groupBy("phrase").agg(F.min_by("word", F.struct("phrases", "word")).alias("anchor"))
+
+
+def phrase_mentions(docs: DataFrame, key: str, words: Column, index: DataFrame) -> DataFrame:
+    """``(key, phrase)`` once for each phrase of ``index`` whose words stand next to each other in the document."""
+    each = docs.select(key, words.alias("words")).select(
+        key, F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("line"),
+        F.explode(F.array_distinct("words")).alias("anchor"))
+    inside = F.contains(F.col("line"), F.concat(F.lit(" "), F.col("phrase"), F.lit(" ")))
+    return each.join(index, "anchor").where(inside).select(key, "phrase").distinct()
+
+
+def opinion_words(docs: DataFrame, label: str, tokens: str, above: int = 20, errors: float = 3.0) -> DataFrame:
+    """Words in more than ``above`` documents, and which of the labels 1 and 0 they mark.
+
+    ``log_odds`` compares the odds of the word in documents of label 1 with those in documents of label 0, half a
+    document being added to each count. ``learned`` is "neutral" within ``errors`` standard errors of no difference.
+    """
+    is_positive = F.col(label) == 1
+    total = docs.agg(F.count_if(is_positive), F.count_if(~is_positive)).first()
+    counted = docs.select(label, F.explode(F.array_distinct(tokens)).alias("word")).groupBy("word").agg(
+        F.count_if(is_positive).alias("positive"), F.count_if(~is_positive).alias("negative")).where(
+        F.col("positive") + F.col("negative") > above)
+    a, b = F.col("positive") + 0.5, F.col("negative") + 0.5
+    c, d = F.lit(total[0]) - F.col("positive") + 0.5, F.lit(total[1]) - F.col("negative") + 0.5
+    scored = counted.select("*", F.log(a * d / (b * c)).alias("log_odds"), F.sqrt(1 / a + 1 / b + 1 / c + 1 / d).alias("error"))
+    learned = F.when(F.col("log_odds") > errors * F.col("error"), "positive").when(
+        F.col("log_odds") < -errors * F.col("error"), "negative").otherwise("neutral")
+    return scored.select("word", "positive", "negative", "log_odds", learned.alias("learned"))
+
+
 def term_frequencies(docs: DataFrame, key: str, tokens: str = "tokens") -> DataFrame:
     """``(key, term, tf)``: how often each distinct token occurs in each document."""
     return (docs.select(key, F.explode(tokens).alias("term"))

@@ -23,7 +23,7 @@ from sparkworks.operators.splits import sample_rows, train_test_split
 from sparkworks.operators.sizing import broadcast_if_small
 from sparkworks.operators.text import derive_word_forms as forms_in_corpus
 from sparkworks.operators.text import (MAX_LEXICON_BROADCAST, frequent_words as keep_frequent, l2_normalize, lemmatize,
-                                       rank_by_count, sentiment_scores, term_frequencies, tf_idf, word_count)
+                                       opinion_words, rank_by_count, sentiment_scores, term_frequencies, tf_idf, word_count)
 from sparkworks.session import scratch_path
 from sparkworks.sources.lexicon import load_lexicon as lexicon_pairs
 from sparkworks.sources.lexicon import word_signs
@@ -291,6 +291,25 @@ def save_review_classifier(spark: SparkSession, data_dir: str, path: str) -> Non
     fit_text_classifier(tokens, review_regression(), num_features=SERVED_FEATURES, compact=False).save(path)
 
 
+def learn_opinion_words(spark: SparkSession, data_dir: str, above: int = 20, output: str | None = None) -> DataFrame:
+    """Words that mark positive or negative reviews, beside their polarity in the given lexicon.
+
+    Writes two tables to the folder ``output`` (by default a new one): ``words``, which is returned, and
+    ``lexicon.parquet``, the learned positive and negative words as the sentiment jobs read them.
+    """
+    output = output or scratch_path(spark, "opinion_words")
+    labelled = parsed_reviews(spark, data_dir).where(F.col("label").isin(0, 1)).select("label", "text").distinct()
+    words = opinion_words(labelled.select("label", alpha_tokens(F.col("text")).alias("tokens")), "label", "tokens", above)
+    listed = read_table(spark, data_dir, "lexicon").where(F.col("polarity").isin("positive", "negative")).groupBy("word").agg(
+        F.max("polarity").alias("listed"))  # "positive" if it has both
+    words.join(listed, "word", "left").select(
+        "word", F.col("positive").alias("positive_reviews"), F.col("negative").alias("negative_reviews"),
+        "log_odds", "learned", "listed").write.parquet(f"{output}/words")
+    learned = spark.read.parquet(f"{output}/words")
+    learned.where("learned != 'neutral'").select("word", F.col("learned").alias("polarity")).write.parquet(f"{output}/lexicon.parquet")
+    return learned
+
+
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per text source (parsed reviews, distinct posts): tokens, tokens the lexicon scores
     positive or negative, and the matched share; a check of a lexicon before scoring."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sparkworks.operators.bags import intersection, reversed_pairs, subtract
 from sparkworks.operators.graph import (
-    aggregate_neighbors, balanced_vertices, component_sizes, connected_components, degrees, distances,
+    aggregate_neighbors, balanced_vertices, circles, component_sizes, connected_components, degrees, distances,
     in_degrees, influence, subgraph, triplets, vertex_ids)
 from sparkworks.operators.tabular import rank_within_group
 from sparkworks.sources.tables import read_table
@@ -141,6 +141,11 @@ def account_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.join(handles, "id", "left").select("id", "handle", "followers", "influence")
 
 
+def account_circles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely knit each account's circle is: how many of its contacts are in contact with each other."""
+    return circles(accounts(spark, data_dir).select(F.col("account_id").alias("id")), follows(spark, data_dir))
+
+
 def follow_distance(spark: SparkSession, data_dir: str, starts: list[int] | None = None) -> DataFrame:
     """How many times a post must be passed on to followers to get from ``starts`` to each account, and by whom.
 

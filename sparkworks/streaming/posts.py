@@ -23,9 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkworks.functions.text import alpha_tokens, content_tokens
+from sparkworks.functions.text import alpha_tokens, content_tokens, letter_digit_runs, title_phrase
 from sparkworks.operators.sizing import broadcast_if_small
-from sparkworks.operators.text import MAX_LEXICON_BROADCAST, polarity, sentiment_scores
+from sparkworks.operators.text import MAX_LEXICON_BROADCAST, phrase_index, phrase_mentions, polarity, sentiment_scores
 from sparkworks.plans.reviews import save_review_classifier
 from sparkworks.session import scratch_path
 from sparkworks.sources.lexicon import word_signs
@@ -42,6 +42,7 @@ MATCH_SCHEMA = T.StructType([POSTS_SCHEMA["post_id"], POSTS_SCHEMA["account_id"]
                              POSTS_SCHEMA["created_at"], POSTS_SCHEMA["text"]])
 SCORED_SCHEMA = T.StructType([POSTS_SCHEMA["post_id"], POSTS_SCHEMA["account_id"], POSTS_SCHEMA["created_at"],
                               T.StructField("score", T.IntegerType()), T.StructField("polarity", T.StringType())])
+MENTION_SCHEMA = T.StructType([*SCORED_SCHEMA.fields[:4], T.StructField("phrases", T.ArrayType(T.StringType()))])
 WINDOW_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
     T.StructField("posts", T.LongType()), T.StructField("min_shares", T.IntegerType()),
@@ -151,6 +152,43 @@ def post_sentiment_stream(spark: SparkSession, data_dir: str, **options) -> Data
     return job.result(spark)
 
 
+def build_film_mentions(spark: SparkSession, data_dir: str, sink: str | None = None, checkpoint: str | None = None,
+                        file_glob: str | None = None, max_files_per_trigger: int = FILES_PER_BATCH) -> StreamJob:
+    """Keep each post that mentions a film's title, with its lexicon score and the titles as phrases of words.
+
+    Titles are looked up by their rarest word, so their number doesn't matter.
+    """
+    sink, checkpoint = _locations(spark, "film_mentions", sink, checkpoint)
+    titles = phrase_index(read_table(spark, data_dir, "movies").select(title_phrase(F.col("title")).alias("phrase"))).cache()
+    cached_signs = word_signs(read_table(spark, data_dir, "lexicon")).cache()
+    index, signs = broadcast_if_small(titles), broadcast_if_small(cached_signs, MAX_LEXICON_BROADCAST)
+
+    def find(batch: DataFrame, batch_id: int) -> DataFrame:
+        posts = batch.dropDuplicates(["post_id"])
+        words = F.transform(letter_digit_runs(F.col("text")), F.lower)
+        found = phrase_mentions(posts, "post_id", words, index).groupBy("post_id").agg(F.collect_list("phrase").alias("phrases"))
+        return sentiment_scores(posts.join(found, "post_id"), "post_id", alpha_tokens(F.col("text")), signs, check_size=False,
+                                keep=["account_id", "created_at", "phrases"]).select(*MENTION_SCHEMA.fieldNames())
+
+    table = MergedTable(_post_table(spark, sink, MENTION_SCHEMA), _once)
+    posts = post_stream(spark, data_dir, file_glob, max_files_per_trigger)
+    job = StreamJob(posts.writeStream.foreachBatch(table.writer(find)), checkpoint, table)
+    job.cached += [titles, cached_signs]
+    return job
+
+
+def film_buzz(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Each UTC day's posts that mention a film's title, with their authors and mean lexicon score."""
+    job = build_film_mentions(spark, data_dir, **options).run_available()
+    job.release()
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("created_at") / 86400).cast("int"))
+    daily = job.result(spark).select(day.alias("day"), "account_id", "score", F.explode("phrases").alias("phrase")).groupBy(
+        "day", "phrase").agg(F.count(F.lit(1)).alias("posts"), F.count_distinct("account_id").alias("authors"),
+                             F.avg("score").alias("mean_score"))
+    films = read_table(spark, data_dir, "movies").select("item_id", title_phrase(F.col("title")).alias("phrase")).distinct()
+    return daily.join(films, "phrase").select("day", "item_id", "posts", "authors", "mean_score")
+
+
 def build_classified(spark: SparkSession, data_dir: str, model_path: str, sink: str | None = None,
                      checkpoint: str | None = None, file_glob: str | None = None,
                      max_files_per_trigger: int = FILES_PER_BATCH) -> StreamJob:

@@ -234,3 +234,20 @@ def test_held_out_rankings_match_plain_lists(spark, data_dir):
             precisions.append(sum(hit / n for hit, n in enumerate(places, 1)) / min(len(actual), k))
         assert result["users"] == len(precisions)
         assert result["map"] == pytest.approx(np.mean(precisions), rel=1e-4)
+
+
+def test_tuning_chooses_by_validation_and_tests_on_later_ratings(spark, data_dir, tmp_path):
+    rows = recommender.recommender_tuning(spark, data_dir, output=str(tmp_path / "chosen")).collect()
+    assert [(r["factor_count"], r["regularisation"]) for r in rows] == [(10, 0.01), (10, 0.1), (50, 0.01), (50, 0.1)]
+    best = min(rows, key=lambda r: r["validation_rmse"])
+    assert [r for r in rows if r["chosen"]] == [best]
+    factors = spark.read.parquet(str(tmp_path / "chosen" / "item_factors")).first()["factors"]
+    assert len(factors) == best["factor_count"]
+    valid = sorted(ratings.clean_ratings(spark, data_dir).select("rated_at", "user_id", "item_id", "rating").collect())
+    cut = next(i for i in range(len(valid)) if i * 5 // len(valid) == 4)
+    users, films = {r["user_id"] for r in valid[:cut]}, {}
+    for r in valid[:cut]:
+        films.setdefault(r["item_id"], []).append(r["rating"])
+    misses = [(r["rating"] - np.mean(films[r["item_id"]])) ** 2 for r in valid[cut:] if r["user_id"] in users and r["item_id"] in films]
+    assert {r["test_rows"] for r in rows} == {len(misses)}
+    assert all(r["baseline_rmse"] == pytest.approx(np.sqrt(np.mean(misses))) for r in rows)

@@ -41,6 +41,7 @@ JOBS = {
     "lexicon_confusion_matrix": reviews.lexicon_confusion_matrix,
     "lexicon_classifier_metrics": reviews.lexicon_classifier_metrics,
     "lexicon_coverage": reviews.lexicon_coverage,
+    "learn_opinion_words": reviews.learn_opinion_words,
     "sample_reviews": reviews.sample_reviews,
     "split_reviews": reviews.split_reviews,
     "parse_mail_vectors": mail.parse_mail_vectors,
@@ -63,6 +64,7 @@ JOBS = {
     "social_graph_report": social.social_graph_report,
     "balanced_accounts": social.balanced_accounts,
     "follow_suggestions": social.follow_suggestions,
+    "account_circles": social.account_circles,
     "post_tokens": posts.post_tokens,
     "index_posts": posts.index_posts,
     "account_sentiment_summary": posts.account_sentiment_summary,
@@ -72,6 +74,7 @@ JOBS = {
     "post_sentiment_stream": post_streams.post_sentiment_stream,
     "post_window_stats": post_streams.post_window_stats,
     "post_feed_monitor": post_streams.post_feed_monitor,
+    "film_buzz": post_streams.film_buzz,
 }
 
 

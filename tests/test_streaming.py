@@ -20,6 +20,7 @@ JOBS = {
     "post_sentiment_stream": streams.post_sentiment_stream,
     "post_window_stats": streams.post_window_stats,
     "post_feed_monitor": streams.post_feed_monitor,
+    "film_buzz": streams.film_buzz,
 }
 
 
@@ -33,7 +34,8 @@ def feed():
     cuts = [0, n // 3, 2 * n // 3, n]
     for i in range(3):
         pq.write_table(table.slice(cuts[i], cuts[i + 1] - cuts[i]), folder / f"posts-{i + 1}.parquet")
-    shutil.copy(source / "lexicon.parquet", folder / "lexicon.parquet")
+    for table in ("lexicon", "movies"):
+        shutil.copy(source / f"{table}.parquet", folder / f"{table}.parquet")
     return folder
 
 
@@ -46,7 +48,8 @@ def test_stream_over_three_batches_equals_batch_result(spark, feed, name):
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_stream_restart_neither_loses_nor_repeats(spark, feed, name):
     partial = Path(tempfile.mkdtemp(prefix="feed-part-"))
-    shutil.copy(feed / "lexicon.parquet", partial / "lexicon.parquet")
+    for table in ("lexicon", "movies"):
+        shutil.copy(feed / f"{table}.parquet", partial / f"{table}.parquet")
     for i in (1, 2):
         shutil.copy(feed / f"posts-{i}.parquet", partial / f"posts-{i}.parquet")
     state = Path(tempfile.mkdtemp(prefix="stream-state-"))
