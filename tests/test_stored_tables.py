@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import subprocess
+import sys
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -152,3 +155,20 @@ def test_word_forms_come_from_the_vocabulary(spark):
                    "endings": ("ending", 1, 1), "thes": ("the", 1, 1)}
     lemmas = {r["form"]: r["lemma"] for r in lemma_table(spark, derive_word_forms(df, "tokens", ["boring", "news"])).collect()}
     assert lemmas["villains"] == "villain" and lemmas["endings"] == "end" and lemmas["better"] == "good" and "boring" not in lemmas
+
+
+def test_stored_tables_leave_no_shuffle_files(tmp_path):
+    program = """
+import sys
+from pathlib import Path
+from sparkworks.session import build_session
+from sparkworks.storage import JobTables
+folder = Path(sys.argv[1])
+spark = build_session("local[2]", "shuffles", 2, {"spark.local.dir": f"{folder}/local", "spark.checkpoint.dir": f"{folder}/shared"})
+counts = JobTables(spark).store(spark.range(1000).selectExpr("id % 7 AS k").groupBy("k").count(), "counts")
+left = len([*folder.glob("local/**/shuffle_*")])
+print("files left:", left, "rows:", counts.count())
+"""
+    run = subprocess.run([sys.executable, "-c", program, str(tmp_path)], cwd=Path(__file__).parent.parent,
+                         capture_output=True, text=True, check=True, timeout=120)
+    assert "files left: 0 rows: 7" in run.stdout
