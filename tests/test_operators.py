@@ -444,3 +444,9 @@ def test_ranking_positions_without_films(spark):
     positions = spark.createDataFrame([(1, 10, 2), (1, 20, 5), (1, 30, 7), (2, 10, 4)], "user_id long, item_id long, pos long")
     out = spark.createDataFrame([(1, 10), (1, 20), (1, 20)], "user_id long, item_id long")
     assert sorted(map(tuple, positions_without(positions, out).collect())) == [(1, 30, 5), (2, 10, 4)]
+
+
+def test_users_are_sent_to_few_blocks_of_films():
+    from sparkworks.operators.recommend import _block_counts
+    assert _block_counts(500_000, 203_000, 12) == (12, 2)
+    assert _block_counts(10, 0, 4) == (4, 1)
