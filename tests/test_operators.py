@@ -450,3 +450,23 @@ def test_users_are_sent_to_few_blocks_of_films():
     from sparkworks.operators.recommend import _block_counts
     assert _block_counts(500_000, 203_000, 12) == (12, 2)
     assert _block_counts(10, 0, 4) == (4, 1)
+
+
+def test_factorisation_deletes_what_it_has_sent(tmp_path):
+    import subprocess
+    import sys
+    from pathlib import Path
+    program = """
+import sys
+from pathlib import Path
+from sparkworks.operators.recommend import fit_factors
+from sparkworks.session import build_session
+folder = Path(sys.argv[1])
+spark = build_session("local[2]", "factors", 2, {"spark.local.dir": f"{folder}/local", "spark.checkpoint.dir": f"{folder}/shared"})
+ratings = spark.range(400).selectExpr("id % 20 AS user_id", "id % 33 AS item_id", "1.0 + id % 5 AS rating")
+model = fit_factors(ratings, rank=4, iterations=10, path=f"{folder}/factors")
+print("shuffles left:", len({f.name.split("_")[1] for f in folder.glob("local/**/shuffle_*")}))
+"""
+    run = subprocess.run([sys.executable, "-c", program, str(tmp_path)], cwd=Path(__file__).parent.parent,
+                         capture_output=True, text=True, check=True, timeout=180)
+    assert int(run.stdout.rsplit("shuffles left:")[1]) < 20  # each of the ten iterations has two
