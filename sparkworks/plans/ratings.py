@@ -245,9 +245,9 @@ def rating_kfold_splits(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
     table = spark.read.parquet(f"{path}/table")
     cols = ["user_id", "item_id", "rating", "rated_at"]
     # Every row is the test row of its own fold and a base row of the other k - 1.
-    tagged = table.select("*", F.explode(F.sequence(F.lit(1), F.lit(k))).alias("fold_set")).withColumn(
-        "split", F.when(F.col("fold") == F.col("fold_set"), "test").otherwise("base"))
-    write_splits(tagged, f"{path}/tsv", ["fold_set", "split"], ("user_id", "item_id"), cols)
+    members = F.transform(F.sequence(F.lit(1), F.lit(k)), lambda n: F.struct(
+        n.alias("fold_set"), F.when(F.col("fold") == n, "test").otherwise("base").alias("split")))
+    write_splits(table, f"{path}/tsv", ["fold_set", "split"], ("user_id", "item_id"), cols, members)
     return table
 
 

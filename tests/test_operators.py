@@ -470,3 +470,16 @@ print("shuffles left:", len({f.name.split("_")[1] for f in folder.glob("local/**
     run = subprocess.run([sys.executable, "-c", program, str(tmp_path)], cwd=Path(__file__).parent.parent,
                          capture_output=True, text=True, check=True, timeout=180)
     assert int(run.stdout.rsplit("shuffles left:")[1]) < 20  # each of the ten iterations has two
+
+
+def test_rows_in_several_splits_are_sorted_in_each(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(splits, "ROWS_PER_FILE", 30)
+    rows = spark.range(100).selectExpr("id * 37 % 101 AS user_id", "id AS item_id", "id % 3 AS fold")
+    members = F.transform(F.sequence(F.lit(0), F.lit(2)), lambda n: F.struct(
+        n.alias("fold_set"), F.when(F.col("fold") == n, "test").otherwise("base").alias("split")))
+    splits.write_splits(rows, str(tmp_path / "out"), ["fold_set", "split"], columns=["user_id", "item_id"], members=members)
+    for fold in range(3):
+        for split in ("test", "base"):
+            files = sorted((tmp_path / "out" / f"fold_set={fold}" / f"split={split}").glob("part-*"))
+            read = [tuple(map(int, line.split("\t"))) for f in files for line in f.read_text().splitlines()]
+            assert read == sorted((i * 37 % 101, i) for i in range(100) if (i % 3 == fold) == (split == "test"))
