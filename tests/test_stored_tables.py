@@ -17,6 +17,7 @@ from sparkworks.operators.text import derive_word_forms
 from sparkworks.plans import mail, social
 from sparkworks.plans import ratings as rating_jobs
 from sparkworks.plans.reviews import lemma_table
+from sparkworks.storage import KeyedTable
 
 SCHEMA = "user_id long, item_id long, rating double, rated_at timestamp"
 
@@ -76,6 +77,32 @@ def test_monthly_loads(spark, rating_rows, tmp_path):
     assert quarantined.count() == sum(r[2] for r in expected) and quarantined.where("reason is null").count() == 0
 
 
+def test_a_monthly_load_writes_its_own_rows_and_goes_on_after_a_stop(spark, rating_rows, tmp_path, monkeypatch):
+    spark.createDataFrame(rating_rows, SCHEMA).write.parquet(f"{tmp_path}/ratings.parquet")
+    months = [{r[:2] for r in rating_rows if r[3].month == m and r[2] is not None and 1 <= r[2] <= 5} for m in (1, 2, 4, 12)]
+    written, write = [], KeyedTable._write
+
+    def counted(table, rows):
+        written.append(rows.count())
+        if len(written) == 3:
+            raise KeyboardInterrupt
+        return write(table, rows)
+
+    monkeypatch.setattr(KeyedTable, "_write", counted)
+    with pytest.raises(KeyboardInterrupt):
+        rating_jobs.rating_load_history(spark, str(tmp_path), f"{tmp_path}/t")
+    stopped = ratings.current_ratings_table(spark, f"{tmp_path}/t")
+    assert {tuple(r) for r in ratings.current_ratings(stopped).collect()} == plain_latest([r for r in rating_rows if r[3].month < 3])
+    log = rating_jobs.rating_load_history(spark, str(tmp_path), f"{tmp_path}/t")
+    pairs = len(set().union(*months))
+    assert written[:5] == [len(months[k]) for k in (0, 1, 2, 2, 3)] and written[5] <= pairs and len(written) == 6
+    assert log.orderBy("month").collect()[-1]["table_rows"] == pairs
+    assert log.orderBy("month").collect()[2]["replaced"] == len(months[2] & (months[0] | months[1]))
+    table = ratings.current_ratings_table(spark, f"{tmp_path}/t")
+    assert not table.unsettled and table.read().count() == pairs
+    assert {tuple(r) for r in ratings.current_ratings(table).collect()} == plain_latest(rating_rows)
+
+
 def test_follow_distance_equals_breadth_first_search(spark, tmp_path):
     rng = random.Random(4)
     follows = [(rng.randrange(40), rng.randrange(40)) for _ in range(60)] + [(k + 100, k + 99) for k in range(1, 12)] + [(100, 5), (7, 7)]
