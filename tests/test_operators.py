@@ -5,13 +5,15 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkworks.functions.text import EMAIL_PATTERN, EMAIL_PATTERN_PLAIN, alpha_tokens, clean_text, content_tokens
-from sparkworks.operators import bags, evaluation, graph, splits, tabular
+from sparkworks.operators import bags, evaluation, graph, recommend, splits, tabular
 from sparkworks.functions.english import dictionary_forms
 from sparkworks.operators.classify import fit_naive_bayes, naive_bayes_parameters
 from sparkworks.operators.index import with_index
@@ -483,3 +485,15 @@ def test_rows_in_several_splits_are_sorted_in_each(spark, tmp_path, monkeypatch)
             files = sorted((tmp_path / "out" / f"fold_set={fold}" / f"split={split}").glob("part-*"))
             read = [tuple(map(int, line.split("\t"))) for f in files for line in f.read_text().splitlines()]
             assert read == sorted((i * 37 % 101, i) for i in range(100) if (i % 3 == fold) == (split == "test"))
+
+
+@pytest.mark.parametrize("users,films,k", [(40, 9000, 10), (300, 5000, 3), (7, 20, 50), (3, 0, 5), (0, 9, 5)])
+def test_best_films_of_a_block_are_those_of_all_scores(users, films, k):
+    rng = np.random.default_rng(films)
+    u, v = rng.normal(size=(users, 8)).astype("float32"), rng.normal(size=(films, 8)).astype("float32")
+    v[films // 2:films // 2 + 4] = v[:4][:films]  # equal scores go to the smaller id
+    found = recommend._best_in_block(pd.DataFrame({"user_id": np.arange(users), "factors": list(u)}),
+                                     pd.DataFrame({"item_id": np.arange(films)[::-1], "factors": list(v[::-1])}), k)
+    scores = np.einsum("uj,ij->ui", u.astype(float), v.astype(float))
+    expected = [(a, i) for a in range(users) for i in np.lexsort((np.arange(films), -scores[a].round(12)))[:k]]
+    assert list(zip(found["user_id"], found["item_id"])) == expected
