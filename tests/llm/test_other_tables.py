@@ -72,6 +72,20 @@ def test_unmarked_pages_lose_the_lines_of_their_template(spark):
     assert got == {0: "Alpha\n\nHome", 1: "Beta", 2: "Beta", 3: "Gamma", 9: "Home\n\nNews\n\nDelta\n\nImprint"}
 
 
+def test_marked_pages_are_compared_too(spark):
+    page = lambda advert, *articles: f"<div>Home</div><div>{advert}</div>" + "".join(
+        f"<article>{''.join(f'<p>{line}' for line in lines)}</article>" for lines in articles)
+    teaser = ["Read next", "A teaser"]
+    rows = [(1, "http://c.example/1", page("Buy one", ["Alpha", "Same"], teaser)),
+            (2, "http://c.example/2", page("Buy two", ["Beta", "Same"], teaser)),
+            (3, "http://d.example/1", page("Buy one", ["Copied"])), (4, "http://d.example/2", page("Buy two", ["Copied"])),
+            (5, "http://d.example/3", "<div>Home</div><div>Unmarked</div>"), (None, None, page("Buy", ["Alone"], teaser))]
+    df = spark.createDataFrame(rows + rows[:1], "page_id long, url string, html string")
+    got = sorted(((r["page_id"] or 0, r["text"]) for r in html_text.main_text(df).collect()))
+    assert got == [(0, "Alone\n\nRead next\n\nA teaser"), (1, "Alpha\n\nSame"), (1, "Alpha\n\nSame"), (2, "Beta\n\nSame"),
+                   (3, "Copied"), (4, "Copied"), (5, "Unmarked")]
+
+
 def test_pages_are_compared_across_tasks(spark):
     rng = random.Random(7)
     pages = []
