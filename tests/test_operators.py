@@ -410,6 +410,20 @@ def test_escapes_in_quoted_and_unquoted_fields(spark):
     assert got == {0: ("a_1", 1, 'say "yes" or \\no'), 1: ("b_9", 0, 'tab\tinside "x"')}
 
 
+def test_influence_keeps_its_edges_in_place(spark, monkeypatch):
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (4, 1)], "src long, dst long")
+    kept, join = [], type(edges).join
+
+    def watched(self, other, *args, **kwargs):
+        if self.columns == ["src", "dst"]:
+            kept.append(self.storageLevel.useMemory)
+        return join(self, other, *args, **kwargs)
+
+    monkeypatch.setattr(type(edges), "join", watched)
+    graph.influence(edges.select(F.col("src").alias("id")), edges).collect()
+    assert kept and all(kept)
+
+
 def test_influence_of_a_small_graph(spark):
     # Made up for the test: 2 and 3 follow 1, once twice over; 1 follows 2; 4 follows only itself.
     edges = spark.createDataFrame([(2, 1), (3, 1), (3, 1), (1, 2), (4, 4)], "src long, dst long")
