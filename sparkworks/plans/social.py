@@ -17,6 +17,7 @@ from sparkworks.sources.tables import read_table
 
 EDGE_COLUMNS = ["src", "dst", "weight", "followed_at"]
 TRIPLET_COLUMNS = ["src", "src_handle", "src_age", "dst", "dst_handle", "dst_age", "weight", "followed_at"]
+PAIRS_PER_TASK = 2_000_000  # accounts and their suggestions that one task counts
 
 
 def accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,17 +163,28 @@ def follow_distance(spark: SparkSession, data_dir: str, starts: list[int] | None
     return distances(ids, to_followers, first).withColumnRenamed("before", "passed_by")
 
 
+def _tasks_for_pairs(own: DataFrame, theirs: DataFrame) -> int:
+    """How many tasks keep the pairs that ``own`` and ``theirs`` form at ``PAIRS_PER_TASK`` each; the session's number at least.
+
+    With fewer than that, Spark would deal the counted pairs again for the join after it.
+    """
+    sizes = [side.groupBy("between").agg(F.count(F.lit(1)).alias(name)) for side, name in ((own, "before"), (theirs, "after"))]
+    pairs = sizes[0].join(sizes[1], "between").agg(F.sum(F.col("before") * F.col("after"))).first()[0] or 0
+    return max(int(own.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-pairs // PAIRS_PER_TASK))
+
+
 def follow_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` accounts that each account doesn't follow yet, but most of those it follows do.
 
-    Pairs are counted where they arise, so the shuffle carries one partial count for each pair and task.
+    There are far more pairs than links, so their number decides into how many tasks the counting is split.
     """
     known = accounts(spark, data_dir).select("account_id").distinct()
     links = follows(spark, data_dir).select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
     own = links.select(F.col("src").alias("account_id"), F.col("dst").alias("between")).join(known, "account_id", "left_semi")
     theirs = links.select(F.col("src").alias("between"), F.col("dst").alias("suggested_id")).join(
         known.withColumnRenamed("account_id", "suggested_id"), "suggested_id", "left_semi")
-    shared = own.join(theirs, "between").where(F.col("account_id") != F.col("suggested_id")).groupBy(
+    pairs = own.join(theirs, "between").where(F.col("account_id") != F.col("suggested_id")).select("account_id", "suggested_id")
+    shared = pairs.repartition(_tasks_for_pairs(own, theirs), "account_id", "suggested_id").groupBy(
         "account_id", "suggested_id").agg(F.count(F.lit(1)).alias("via"))
     followed = links.select(F.col("src").alias("account_id"), F.col("dst").alias("suggested_id"))
     fresh = shared.join(followed, ["account_id", "suggested_id"], "left_anti")

@@ -120,6 +120,26 @@ def test_follow_distance_equals_breadth_first_search(spark, tmp_path):
         assert sorted(map(tuple, got.collect())) == sorted((i, steps.get(i), by.get(i)) for i in ids)
 
 
+def test_suggestions_are_counted_in_more_tasks_when_there_are_more_pairs(spark, tmp_path, monkeypatch):
+    rng = random.Random(5)
+    edges = {(a, b) for a, b in ((rng.randrange(30), rng.randrange(30)) for _ in range(200)) if a != b}
+    spark.createDataFrame([(k,) for k in range(25)], "account_id long").write.parquet(f"{tmp_path}/accounts.parquet")
+    spark.createDataFrame(sorted(edges) * 2 + [(1, 1)], "src long, dst long").selectExpr(
+        "*", "1 AS weight", "current_timestamp() AS followed_at").write.parquet(f"{tmp_path}/follows.parquet")
+    via = defaultdict(int)
+    for a, between in edges:
+        for c in (c for b, c in edges if b == between and c != a and (a, c) not in edges and max(a, c) < 25):
+            via[a, c] += 1
+    expected = [(a, k, c, via[a, c]) for a in range(25) for k, c in enumerate(
+        sorted((c for b, c in via if b == a), key=lambda c: (-via[a, c], c))[:10], 1)]
+    pairs = sum(a < 25 and c < 25 and b == d for a, b in edges for d, c in edges)
+    monkeypatch.setattr(social, "PAIRS_PER_TASK", 50)
+    dealt, tasks = [], social._tasks_for_pairs
+    monkeypatch.setattr(social, "_tasks_for_pairs", lambda *sides: dealt.append(tasks(*sides)) or dealt[0])
+    assert sorted(map(tuple, social.follow_suggestions(spark, str(tmp_path)).collect())) == expected
+    assert dealt == [max(-(-pairs // 50), int(spark.conf.get("spark.sql.shuffle.partitions")))] and pairs > 500
+
+
 def test_posts_start_at_the_most_followed_account(spark, sf001):
     found = social.follow_distance(spark, sf001)
     start = [r["id"] for r in found.where("steps = 0").collect()]
