@@ -8,6 +8,7 @@ import re
 import zlib
 from functools import cache
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sparkworks.llm import decontamination, line_dedup, packing, quality, sharding, simhash, token_files
 from sparkworks.llm.tokenizing import encoder_for
+from sparkworks.session import checkpoint_root
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 # Made-up words: long, short, repeated and blank texts, control strings and none at all.
@@ -260,6 +262,14 @@ def test_every_character_of_long_words_counts(spark):
     assert {lines[k] for k in dropped} == {lines[7], "MENU"}
 
 
+def test_tables_of_all_lines_are_gone_before_texts_are_joined(spark):
+    jobs = Path(checkpoint_root(spark)) / "sparkworks-jobs"
+    before = {*jobs.glob("*")}
+    rows = spark.createDataFrame([(1, "one line\nsecond line", "", 0), (2, "second line\nthird", "", 0)], SCHEMA)
+    line_dedup.drop_repeated_lines(rows)
+    assert [p.name.rsplit("-", 1)[0] for p in {*jobs.glob("*")} - before if "line" in p.name] == ["repeated-lines"]
+
+
 def test_a_long_link_does_not_make_lines_alike(spark):
     link = "https://www.example.org/archive/2021/05/17/a-long-way-home/index.html"
     lines = [f"Anna wrote of the old harbour in {link}", f"Prices of wheat fell again today, says {link}"]
